@@ -27,7 +27,6 @@ STATS_ROUTE = "/recommendations/stats"
 DEFAULT_LIST_LIMIT = 100
 DEFAULT_STATS_SAMPLE = 10
 
-_EMPTY_ENTRIES = F.array().cast(ENTRY_LIST)
 _POPULAR = T.StructType(
     [
         T.StructField("rank", T.IntegerType()),
@@ -37,6 +36,10 @@ _POPULAR = T.StructType(
 )
 
 
+def _empty_entries() -> Column:
+    return F.array().cast(ENTRY_LIST)
+
+
 def conformed_entries(recs: Column | str = "recommendations") -> Column:
     """Entries reduced to ``(product_id int, score double)``; a null list becomes []."""
     recs = F.col(recs) if isinstance(recs, str) else recs
@@ -46,7 +49,7 @@ def conformed_entries(recs: Column | str = "recommendations") -> Column:
             e["product_id"].cast("int").alias("product_id"), e["score"].cast("double").alias("score")
         ),
     )
-    return F.coalesce(shaped, _EMPTY_ENTRIES)
+    return F.coalesce(shaped, _empty_entries())
 
 
 def conform_documents(docs: DataFrame) -> DataFrame:
@@ -177,7 +180,7 @@ def list_recommendations(docs: DataFrame, limit: int = DEFAULT_LIST_LIMIT) -> Da
 def _entry_stats(recs: Column) -> tuple[Column, Column]:
     n_entries = F.coalesce(F.size(recs), F.lit(0))
     score_sum = F.aggregate(
-        F.coalesce(recs, _EMPTY_ENTRIES),
+        F.coalesce(recs, _empty_entries()),
         F.lit(0.0).cast("double"),
         lambda acc, e: acc + F.coalesce(e["score"].cast("double"), F.lit(0.0)),
     )
@@ -346,7 +349,7 @@ def audit_recommendations(docs: DataFrame, seen: DataFrame, item_factors: DataFr
         F.count_if(recs.isNull()).alias("null_list"),
         F.count_if(F.size(recs) == 0).alias("empty_list"),
         F.coalesce(
-            F.sum(F.size(F.filter(F.coalesce(recs, _EMPTY_ENTRIES), lambda e: e["score"].isNull()))), F.lit(0)
+            F.sum(F.size(F.filter(F.coalesce(recs, _empty_entries()), lambda e: e["score"].isNull()))), F.lit(0)
         ).cast("long").alias("null_score"),
         F.count_if(F.coalesce(unsorted, F.lit(False))).alias("unsorted_list"),
         F.count_if(F.coalesce(repeated, F.lit(False))).alias("repeated_product"),

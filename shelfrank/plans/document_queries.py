@@ -96,7 +96,7 @@ FROM rec_documents
 """
 
 PUBLISH_SNAPSHOT_SQL = """
-SELECT user_id, coalesce(arg_max(recommendations, _id), []) AS recommendations
+SELECT user_id, coalesce(arg_max_null(recommendations, _id), []) AS recommendations
 FROM rec_documents GROUP BY user_id
 """
 
@@ -105,7 +105,7 @@ WITH req AS (
   SELECT DISTINCT request_id, TRY_CAST(trim(user_id) AS BIGINT) AS user_id FROM user_requests
   WHERE route = '/recommendations/{user_id}' AND regexp_full_match(trim(user_id), '[+-]?[0-9]+')
     AND TRY_CAST(trim(user_id) AS BIGINT) IS NOT NULL),
-first AS (SELECT user_id, arg_min(recommendations, _id) AS recs FROM rec_documents GROUP BY user_id)
+first AS (SELECT user_id, arg_min_null(recommendations, _id) AS recs FROM rec_documents GROUP BY user_id)
 SELECT r.request_id, r.user_id, coalesce(f.recs, []) AS recommendations
 FROM req r JOIN first f ON f.user_id = r.user_id
 """
@@ -157,6 +157,43 @@ UNION ALL SELECT 'unknown_product', (SELECT count(*) FROM ent x WHERE x.e.produc
     (SELECT id FROM item_factors))::BIGINT
 """
 
+# Each distinct request's outcome; prefix answers read running entry totals.
+ANSWER_REQUESTS_SQL = """
+WITH req AS (SELECT DISTINCT request_id, route, user_id, limit_param FROM user_requests),
+pos AS (SELECT row_number() OVER (ORDER BY user_id, _id) AS position,
+               sum(coalesce(len(recommendations), 0))
+                 OVER (ORDER BY user_id, _id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+        FROM rec_documents),
+first AS (SELECT user_id, coalesce(len(arg_min_null(recommendations, _id)), 0) AS len
+          FROM rec_documents GROUP BY user_id),
+parsed AS (
+  SELECT r.*,
+         CASE WHEN regexp_full_match(trim(r.user_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.user_id) AS BIGINT) END AS uid,
+         coalesce(r.limit_param, 100) AS lim,
+         (SELECT count(*) FROM rec_documents) AS n
+  FROM req r)
+SELECT request_id, route,
+  CASE WHEN route = '/recommendations/{user_id}' THEN
+         CASE WHEN uid IS NULL THEN 'invalid' WHEN f.len IS NULL THEN 'not_found' ELSE 'ok' END
+       WHEN route = '/recommendations' THEN CASE WHEN lim < 0 THEN 'invalid' ELSE 'ok' END
+       WHEN route = '/recommendations/stats' THEN 'ok'
+       ELSE 'unknown_route' END AS status,
+  (CASE WHEN route = '/recommendations/{user_id}' THEN
+          CASE WHEN uid IS NULL THEN NULL WHEN f.len IS NULL THEN 0 ELSE 1 END
+        WHEN route = '/recommendations' THEN
+          CASE WHEN lim < 0 THEN NULL WHEN lim = 0 THEN n ELSE least(lim, n) END
+        WHEN route = '/recommendations/stats' THEN n END)::BIGINT AS n_documents,
+  (CASE WHEN route = '/recommendations/{user_id}' THEN
+          CASE WHEN uid IS NULL THEN NULL ELSE coalesce(f.len, 0) END
+        WHEN route = '/recommendations' THEN
+          CASE WHEN lim < 0 THEN NULL
+               ELSE coalesce((SELECT cum FROM pos WHERE position = CASE WHEN lim = 0 THEN n ELSE least(lim, n) END), 0)
+          END
+        WHEN route = '/recommendations/stats' THEN
+          coalesce((SELECT cum FROM pos WHERE position = least(10, n)), 0) END)::BIGINT AS n_entries
+FROM parsed p LEFT JOIN first f ON f.user_id = p.uid
+"""
+
 
 # --------------------------------------------------------------- queries
 

@@ -66,10 +66,10 @@ def prepare_ratings(raw: DataFrame) -> PreparedRatings:
     ).dropna()
     matrix = average_pairs(valid).persist(StorageLevel.MEMORY_AND_DISK)
     n_pairs = matrix.count()
-    metrics = seen.get
-    if metrics["n_valid"] == 0:
+    if n_pairs == 0:
         matrix.unpersist()
         raise ValueError("no valid rating row: every row lacks a usable user, product or rating")
+    metrics = seen.get
     return PreparedRatings(matrix, int(metrics["n_read"]), int(metrics["n_valid"]), int(n_pairs))
 
 
