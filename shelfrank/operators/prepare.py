@@ -18,6 +18,7 @@ from shelfrank.functions.parsing import parse_finite_float, parse_integer
 from shelfrank.operators.ordering import dense_codes
 from shelfrank.operators.skew import HEAVY_KEY_LIMIT, heavy_keys, salted_join
 from shelfrank.schemas import RATING_COLUMNS
+from shelfrank.session import cut_lineage
 
 # ---------------------------------------------------------------- ratings feed
 
@@ -100,8 +101,11 @@ def review_interactions(reviews: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null (or NaN) in any of ``cols`` (default: all)."""
-    return df.dropna(subset=list(cols) if cols else None)
+    """Drop rows with a null in any of ``cols`` (default: all columns)."""
+    condition = F.lit(True)
+    for c in cols or df.columns:
+        condition = condition & F.col(c).isNotNull()
+    return df.where(condition)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -131,14 +135,21 @@ def support_filter(
     """One pass: keep active users first, then products supported by what is left.
 
     Not repeated until stable, so a kept user may end below ``min_user`` rows.
+    Each level reads its input twice (count, then filter), so the users' level
+    is materialized to the shared checkpoint folder before the products' level
+    counts it; the caller materializes ``triples`` the same way.
     """
-    active = filter_by_support(triples, user_col, min_user)
+    active = cut_lineage(filter_by_support(triples, user_col, min_user))
     return filter_by_support(active, product_col, min_product)
 
 
 def clean_reviews(reviews: DataFrame, min_user: int = 5, min_product: int = 5) -> DataFrame:
-    """Reviews to complete, distinct, supported ``(reviewer_id, asin, overall)``."""
-    triples = distinct_rows(drop_incomplete(review_interactions(reviews)))
+    """Reviews to complete, distinct, supported ``(reviewer_id, asin, overall)``.
+
+    The raw reviews are scanned once: the distinct triples are materialized
+    before the support filter reads them twice.
+    """
+    triples = cut_lineage(distinct_rows(drop_incomplete(review_interactions(reviews))))
     return support_filter(triples, min_user=min_user, min_product=min_product)
 
 

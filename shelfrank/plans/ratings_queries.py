@@ -17,7 +17,7 @@ from shelfrank.operators import prepare as prep
 from shelfrank.operators import profile
 from shelfrank.operators import recommend as rec
 from shelfrank.operators.serving import lookup_requests
-from shelfrank.session import new_run_dir
+from shelfrank.session import cut_lineage, new_run_dir
 from shelfrank.sources import tables
 from shelfrank.sources import files as io_files
 from shelfrank.sources import model_store
@@ -173,8 +173,10 @@ WRITE_RATINGS_CSV_SQL = RATING_MATRIX_SQL
 # --------------------------------------------------------------- helpers
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.rating_matrix(tables.ratings_feed(spark, data_dir))
+def _matrix(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """The rating matrix; materialized once when the query reads it several times."""
+    matrix = prep.rating_matrix(tables.ratings_feed(spark, data_dir))
+    return cut_lineage(matrix) if reused else matrix
 
 
 def _model(spark: SparkSession, data_dir: str) -> model_ops.FactorModel:
@@ -231,14 +233,14 @@ def candidate_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted rating of every rated pair whose user and product have factors."""
-    return model_ops.predict(_matrix(spark, data_dir), _model(spark, data_dir)).select(
+    return model_ops.predict(_matrix(spark, data_dir, reused=True), _model(spark, data_dir)).select(
         "user_id", "product_id", "rating", "prediction"
     )
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the given model over every rated pair it can score."""
-    matrix = _matrix(spark, data_dir)
+    matrix = _matrix(spark, data_dir, reused=True)
     scored = model_ops.rmse(model_ops.predict(matrix, _model(spark, data_dir)))
     n_pairs = matrix.agg(F.count(F.lit(1)).alias("n_pairs"))
     return scored.select("rmse", "n_scored", n_pairs.scalar().alias("n_pairs"))
@@ -246,7 +248,7 @@ def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_fixed_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE of the given model on the hashed 20% test split."""
-    return model_ops.evaluate_fixed_factors(_matrix(spark, data_dir), _model(spark, data_dir), 0.2, 42)
+    return model_ops.evaluate_fixed_factors(_matrix(spark, data_dir, reused=True), _model(spark, data_dir), 0.2, 42)
 
 
 def model_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +282,10 @@ def generate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: each rated user's five best-scoring products they have not rated."""
     return rec.recommend_unseen(
-        _matrix(spark, data_dir), tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir), 5
+        _matrix(spark, data_dir, reused=True),
+        tables.user_factors(spark, data_dir),
+        tables.item_factors(spark, data_dir),
+        5,
     )
 
 
@@ -291,7 +296,7 @@ def nest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated user with their unseen top five, or an empty list."""
-    matrix = _matrix(spark, data_dir)
+    matrix = _matrix(spark, data_dir, reused=True)
     ranked = rec.recommend_unseen(
         matrix, tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir), 5
     )
@@ -317,7 +322,7 @@ def approx_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfrank.operators.approximate import recommend_unseen_pruned
 
     return recommend_unseen_pruned(
-        _matrix(spark, data_dir), tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir), 5
+        _matrix(spark, data_dir, reused=True), tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir), 5
     )
 
 
@@ -326,7 +331,7 @@ def approx_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit non-negative ALS (rank 10, 10 iterations, reg 0.1, seed 42) to the matrix."""
-    model = model_ops.fit_als(_matrix(spark, data_dir).persist())
+    model = model_ops.fit_als(_matrix(spark, data_dir, reused=True))
     return model_ops.factor_rows(model_ops.FactorModel.from_als(model)).select(
         "side", F.col("id").cast("int").alias("id"), "features"
     )
@@ -334,7 +339,7 @@ def fit_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE and pair counts; the job's model is refit on all pairs."""
-    _, metrics = model_ops.evaluate_and_refit(_matrix(spark, data_dir).persist())
+    _, metrics = model_ops.evaluate_and_refit(_matrix(spark, data_dir, reused=True))
     return metrics
 
 
@@ -342,4 +347,4 @@ def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE of every als_grid setting on one shared split."""
     # The grid is a small fixed parameter table: its rows configure the fits.
     grid = [row.asDict() for row in tables.als_grid(spark, data_dir).collect()]
-    return model_ops.tune_als(_matrix(spark, data_dir).persist(), grid)
+    return model_ops.tune_als(_matrix(spark, data_dir, reused=True), grid)

@@ -15,7 +15,7 @@ from shelfrank.operators import prepare as prep
 from shelfrank.operators import profile
 from shelfrank.operators.ordering import sorted_positions
 from shelfrank.plans import jobs
-from shelfrank.session import new_run_dir
+from shelfrank.session import cut_lineage, new_run_dir
 from shelfrank.sources import files as io_files
 from shelfrank.sources import tables
 
@@ -188,27 +188,42 @@ def write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows surviving each stage of review preparation and of ratings preparation."""
+    """Rows surviving each stage of review preparation and of ratings preparation.
+
+    Each raw table is scanned once: rows read and complete (or valid) rows are
+    counted in one aggregation; later stages count materialized intermediates.
+    """
     reviews = _reviews(spark, data_dir)
-    complete = prep.drop_incomplete(prep.review_interactions(reviews))
-    distinct = prep.distinct_rows(complete)
-    active = prep.filter_by_support(distinct, "reviewer_id", 5)
+    triples = prep.review_interactions(reviews)
+    complete = F.col("reviewer_id").isNotNull() & F.col("asin").isNotNull() & F.col("overall").isNotNull()
+    review_head = triples.agg(F.count(F.lit(1)).alias("read"), F.count_if(complete).alias("complete"))
+    distinct = cut_lineage(prep.distinct_rows(prep.drop_incomplete(triples)))
+    active = cut_lineage(prep.filter_by_support(distinct, "reviewer_id", 5))
     supported = prep.filter_by_support(active, "asin", 5)
-    feed = tables.ratings_feed(spark, data_dir)
-    valid = prep.valid_ratings(feed)
-    pairs = valid.select("user_id", "product_id").distinct()
-    return profile.stage_counts(
+
+    typed = prep.coerce_ratings(tables.ratings_feed(spark, data_dir))
+    ratings_head = typed.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("valid"))
+    pairs = typed.where(F.col("reason").isNull()).select("user_id", "product_id").distinct()
+
+    def heads(job: str, head: DataFrame, stages: list[str]) -> DataFrame:
+        pairs_expr = ", ".join(f"'{s}', `{s}`" for s in stages)
+        return head.selectExpr(f"stack({len(stages)}, {pairs_expr}) as (stage, n_rows)").select(
+            F.lit(job).alias("job"), "stage", F.col("n_rows").cast("long").alias("n_rows")
+        )
+
+    later = profile.stage_counts(
         [
-            ("prepare_reviews", "read", reviews),
-            ("prepare_reviews", "complete", complete),
             ("prepare_reviews", "distinct", distinct),
             ("prepare_reviews", "active_users", active),
             ("prepare_reviews", "supported_products", supported),
-            ("prepare_ratings", "read", feed),
-            ("prepare_ratings", "valid", valid),
             ("prepare_ratings", "pairs", pairs),
         ]
     )
+    return (
+        heads("prepare_reviews", review_head, ["read", "complete"])
+        .unionByName(heads("prepare_ratings", ratings_head, ["read", "valid"]))
+        .unionByName(later)
+    )
 
 
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
