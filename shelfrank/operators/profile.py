@@ -123,3 +123,39 @@ def stage_counts(stages: list[tuple[str, str, DataFrame]]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def history_length_distribution(matrix: DataFrame) -> DataFrame:
+    """Users per history length (rated pairs per user) and their share of all users.
+
+    The longest histories set the candidate budget of every user, so this is
+    the table to read before choosing scoring block sizes.
+    """
+    per_user = matrix.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_pairs"))
+    total = per_user.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return (
+        per_user.groupBy("n_pairs")
+        .agg(F.count(F.lit(1)).alias("n_users"))
+        .withColumn("share_of_users", F.col("n_users") / total)
+    )
+
+
+def review_date(unix_seconds: str = "unix_review_time"):
+    """Calendar date (UTC) of an epoch-seconds column, by day arithmetic."""
+    return F.date_from_unix_date(F.floor(F.col(unix_seconds) / F.lit(86400)).cast("int"))
+
+
+def monthly_review_activity(reviews: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per review month: reviews, distinct reviewers, mean rating and late arrivals.
+
+    A review is late when it arrived (``loaded_at``) more than ``late_days``
+    days after its review date.  Rows without a review time are skipped.
+    """
+    dated = reviews.where(F.col("unix_review_time").isNotNull()).withColumn("_date", review_date())
+    late = F.datediff(F.to_date("loaded_at"), F.col("_date")) > F.lit(late_days)
+    return dated.groupBy(F.date_format("_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_distinct("reviewer_id").alias("n_reviewers"),
+        F.avg("overall").alias("mean_rating"),
+        F.count_if(late).alias("n_late"),
+    )

@@ -388,3 +388,31 @@ def audit_recommendations(docs: DataFrame, seen: DataFrame, item_factors: DataFr
     return row.selectExpr(f"stack({len(rules)}, {stacked}) as (rule, n_violations)").select(
         "rule", F.col("n_violations").cast("long").alias("n_violations")
     )
+
+
+def recommendation_coverage(docs: DataFrame, item_factors: DataFrame, top: int = 10) -> DataFrame:
+    """How much of the catalog the served lists reach, and how concentrated they are.
+
+    One row: ``n_catalog`` products with factors, ``n_recommended`` distinct
+    listed products, ``n_in_catalog`` of those with factors, ``coverage``
+    (``n_in_catalog / n_catalog``), ``n_entries`` and ``top_share``, the share
+    of entries taken by the ``top`` most-listed products.
+    """
+    per_product = document_entries(docs).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    catalog = item_factors.select(F.col("id").cast("int").alias("product_id")).distinct()
+    n_catalog = catalog.agg(F.count(F.lit(1)).alias("n")).scalar()
+    in_catalog = per_product.join(catalog, "product_id", "left_semi").agg(F.count(F.lit(1)).alias("n")).scalar()
+    top_entries = (
+        per_product.orderBy(F.desc("n"), F.asc("product_id")).limit(top).agg(F.sum("n").alias("s")).scalar()
+    )
+    return per_product.agg(
+        F.count(F.lit(1)).alias("n_recommended"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_entries"),
+    ).select(
+        n_catalog.alias("n_catalog"),
+        "n_recommended",
+        in_catalog.alias("n_in_catalog"),
+        F.try_divide(in_catalog.cast("double"), n_catalog).alias("coverage"),
+        "n_entries",
+        F.try_divide(F.coalesce(top_entries, F.lit(0)).cast("double"), F.col("n_entries")).alias("top_share"),
+    )

@@ -156,6 +156,19 @@ UNION ALL SELECT 'seen_product', (SELECT count(*) FROM ent x JOIN seen s
 UNION ALL SELECT 'unknown_product', (SELECT count(*) FROM ent x WHERE x.e.product_id NOT IN
     (SELECT id FROM item_factors))::BIGINT
 """
+RECOMMENDATION_COVERAGE_SQL = """
+WITH e AS (SELECT unnest(recommendations).product_id AS product_id FROM rec_documents),
+per AS (SELECT product_id, count(*) AS n FROM e GROUP BY product_id),
+cat AS (SELECT DISTINCT id::INTEGER AS product_id FROM item_factors),
+top AS (SELECT n FROM per ORDER BY n DESC, product_id LIMIT 10)
+SELECT (SELECT count(*) FROM cat)::BIGINT AS n_catalog,
+       (SELECT count(*) FROM per)::BIGINT AS n_recommended,
+       (SELECT count(*) FROM per WHERE product_id IN (SELECT product_id FROM cat))::BIGINT AS n_in_catalog,
+       (SELECT count(*) FROM per WHERE product_id IN (SELECT product_id FROM cat))
+         / nullif((SELECT count(*) FROM cat), 0)::DOUBLE AS coverage,
+       coalesce((SELECT sum(n) FROM per), 0)::BIGINT AS n_entries,
+       coalesce((SELECT sum(n) FROM top), 0) / nullif((SELECT sum(n) FROM per), 0)::DOUBLE AS top_share
+"""
 
 # Each distinct request's outcome; prefix answers read running entry totals.
 ANSWER_REQUESTS_SQL = """
@@ -280,6 +293,11 @@ def audit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.audit_recommendations(_docs(spark, data_dir), seen, tables.item_factors(spark, data_dir))
 
 
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog coverage and top-10 concentration of the stored recommendation lists."""
+    return serving.recommendation_coverage(_docs(spark, data_dir), tables.item_factors(spark, data_dir), 10)
+
+
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each user's latest document as the served table; quarantine the rest."""
     docs = _docs(spark, data_dir)

@@ -169,6 +169,13 @@ SELECT 'product' AS side, id, features FROM item_factors
 
 WRITE_RATINGS_CSV_SQL = RATING_MATRIX_SQL
 
+HISTORY_LENGTH_DISTRIBUTION_SQL = f"""
+WITH per_user AS (SELECT user_id, count(*) AS n_pairs FROM ({RATING_MATRIX_SQL}) m GROUP BY user_id)
+SELECT n_pairs::BIGINT AS n_pairs, count(*)::BIGINT AS n_users,
+       count(*) / (SELECT count(*) FROM per_user) AS share_of_users
+FROM per_user GROUP BY n_pairs
+"""
+
 
 # --------------------------------------------------------------- helpers
 
@@ -223,6 +230,11 @@ def write_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return io_files.read_rating_matrix_csv(spark, path)
 
 
+def history_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per history length of the rating matrix, with their share of users."""
+    return profile.history_length_distribution(_matrix(spark, data_dir))
+
+
 # --------------------------------------------------------------- given model
 
 

@@ -109,6 +109,15 @@ FROM (SELECT asin, count(*)::BIGINT AS est_rows FROM reviews WHERE asin IS NOT N
 QUALIFY rank <= 10
 """
 
+MONTHLY_REVIEW_ACTIVITY_SQL = """
+WITH d AS (SELECT *, DATE '1970-01-01' + CAST(floor(unix_review_time / 86400) AS INTEGER) AS review_date
+           FROM reviews WHERE unix_review_time IS NOT NULL)
+SELECT strftime(review_date, '%Y-%m') AS month, count(*)::BIGINT AS n_reviews,
+       count(DISTINCT reviewer_id)::BIGINT AS n_reviewers, avg(overall) AS mean_rating,
+       count(*) FILTER (WHERE date_diff('day', review_date, loaded_at::DATE) > 30)::BIGINT AS n_late
+FROM d GROUP BY 1
+"""
+
 
 # --------------------------------------------------------------- queries
 
@@ -226,6 +235,11 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, reviewers, mean rating and late arrivals per review month."""
+    return profile.monthly_review_activity(_reviews(spark, data_dir))
+
+
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-estimated distinct reviewers, products and pairs of raw reviews."""
     return profile.approx_entity_counts(_reviews(spark, data_dir))

@@ -62,7 +62,7 @@ def review_triples(reviews: DataFrame) -> DataFrame:
     """Complete ``(reviewer_id, asin, overall)`` with the earliest ``loaded_at``, per batch or stream."""
     return (
         reviews.select("reviewer_id", "asin", F.col("overall").cast("double").alias("overall"), "loaded_at")
-        .dropna(subset=REVIEW_KEY)
+        .where(F.col("reviewer_id").isNotNull() & F.col("asin").isNotNull() & F.col("overall").isNotNull())
         .groupBy(*REVIEW_KEY)
         .agg(F.min("loaded_at").alias("first_loaded_at"))
     )

@@ -57,6 +57,9 @@ WITH_SQL = [
     (dq.popular_fallback, dq.POPULAR_FALLBACK_SQL),
     (dq.audit_recommendations, dq.AUDIT_RECOMMENDATIONS_SQL),
     (dq.answer_requests, dq.ANSWER_REQUESTS_SQL),
+    (rq.history_length_distribution, rq.HISTORY_LENGTH_DISTRIBUTION_SQL),
+    (vq.monthly_review_activity, vq.MONTHLY_REVIEW_ACTIVITY_SQL),
+    (dq.recommendation_coverage, dq.RECOMMENDATION_COVERAGE_SQL),
 ]
 
 
