@@ -95,6 +95,16 @@ def seen_pairs(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reviews feed
 
 
+def concat_batches(frames: Sequence[DataFrame]) -> DataFrame:
+    """UNION ALL of input chunks aligned by column name; missing columns become null."""
+    if not frames:
+        raise ValueError("no input batches")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def review_interactions(reviews: DataFrame) -> DataFrame:
     """Project reviews onto ``(reviewer_id, asin, overall)``."""
     return reviews.select("reviewer_id", "asin", F.col("overall").cast("double").alias("overall"))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from shelfrank.functions.parsing import parse_integer
 from shelfrank.operators.ordering import sorted_positions
+from shelfrank.operators.skew import salted_join
 from shelfrank.schemas import ENTRY_LIST
 
 LOOKUP_ROUTE = "/recommendations/{user_id}"
@@ -221,7 +222,10 @@ def lookup_user(requests: DataFrame, docs: DataFrame) -> DataFrame:
     Unknown users and malformed ids get no row.
     """
     first = first_documents(docs).select("user_id", conformed_entries().alias("recommendations"))
-    return lookup_requests(requests).join(first, "user_id").select("request_id", "user_id", "recommendations")
+    # One user may be requested far more than others: salt the heaviest ids.
+    return salted_join(lookup_requests(requests), first, ["user_id"]).select(
+        "request_id", "user_id", "recommendations"
+    )
 
 
 def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
@@ -242,10 +246,9 @@ def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
     first = first_documents(docs).select(
         F.col("user_id").alias("_uid"), F.coalesce(F.size("recommendations"), F.lit(0)).cast("long").alias("_first_len")
     )
+    lookup_rows = distinct.where(F.col("route") == LOOKUP_ROUTE).withColumn("_uid", parse_integer("user_id", 64))
     lookups = (
-        distinct.where(F.col("route") == LOOKUP_ROUTE)
-        .withColumn("_uid", parse_integer("user_id", 64))
-        .join(first, "_uid", "left")
+        salted_join(lookup_rows, first, ["_uid"], "left")
         .select(
             "request_id",
             "route",
@@ -273,11 +276,16 @@ def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
         .when(limit == 0, total)
         .otherwise(F.least(limit, total))
     )
-    prefixed = (
+    prefix_rows = (
         distinct.where(F.col("route").isin(LISTING_ROUTE, STATS_ROUTE))
-        .withColumn("_wanted", wanted)
+        .withColumn("position", wanted)
         .withColumn("_invalid", (F.col("route") == LISTING_ROUTE) & (limit < 0))
-        .join(prefix, F.col("_wanted") == F.col("position"), "left")
+    )
+    # Most listings use the default limit, so one prefix length is requested
+    # far more than others: salt the heaviest ones.
+    prefixed = (
+        salted_join(prefix_rows, prefix, ["position"], "left")
+        .withColumnRenamed("position", "_wanted")
         .select(
             "request_id",
             "route",
@@ -363,7 +371,10 @@ def audit_recommendations(docs: DataFrame, seen: DataFrame, item_factors: DataFr
         F.count(F.lit(1)).alias("seen_product")
     )
     known = item_factors.select(F.col("id").cast("int").alias("product_id"))
-    unknown_count = entries.join(known, "product_id", "left_anti").agg(F.count(F.lit(1)).alias("unknown_product"))
+    # A product listed for most users is a hot key of this anti join.
+    unknown_count = salted_join(entries, known.distinct(), ["product_id"], "left_anti").agg(
+        F.count(F.lit(1)).alias("unknown_product")
+    )
     row = per_doc.select(
         duplicates.scalar().alias("duplicate_user"),
         "null_list",

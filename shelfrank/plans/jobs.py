@@ -162,6 +162,23 @@ def train_and_recommend(
     return TrainingRun(exported, metrics, model, export_path, model_path, n_written)
 
 
+def run_recommender(
+    spark: SparkSession, ratings_path: str, out_dir: str, config: RecommenderConfig = RecommenderConfig()
+) -> TrainingRun:
+    """Ratings file to exported documents, saved model and metrics in one call.
+
+    Reads the headed CSV at ``ratings_path`` (local path or storage URI),
+    prepares the rating matrix and runs ``train_and_recommend``.
+    """
+    from shelfrank.sources.files import read_ratings_csv
+
+    prepared = prepare_ratings(read_ratings_csv(spark, ratings_path))
+    try:
+        return train_and_recommend(prepared.matrix, out_dir, config)
+    finally:
+        prepared.matrix.unpersist()
+
+
 def refresh_recommendations(
     matrix: DataFrame, model: FactorModel, out_dir: str, top_n: int = 5
 ) -> tuple[DataFrame, int, str]:

@@ -256,9 +256,11 @@ def cap_rows(spark: SparkSession, data_dir: str, limit: int = 1_000_000) -> Data
     Positions come from a distributed ordering on ``loaded_at`` (no single
     task holds the rows); rows arriving at the same instant are interchangeable.
     """
-    reviews = _reviews(spark, data_dir)
-    positioned = sorted_positions(reviews, ["loaded_at"], position_col="_arrival")
-    return positioned.where(F.col("_arrival") <= limit).drop("_arrival")
+    reviews = _reviews(spark, data_dir).withColumn("_seq", F.monotonically_increasing_id())
+    # The scan-order id breaks ties, so rows sharing one arrival instant (or
+    # repeated copies) still spread over the range partitions.
+    positioned = sorted_positions(reviews, ["loaded_at", "_seq"], position_col="_arrival")
+    return positioned.where(F.col("_arrival") <= limit).drop("_arrival", "_seq")
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

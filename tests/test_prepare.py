@@ -129,3 +129,26 @@ def test_prepare_reviews_job_writes_outputs(spark, scratch, sf001):
     summary = spark.read.text(prepared.summary_path).collect()
     assert [r.value.split(": ")[0] for r in summary] == ["users", "products", "interactions", "mean_rating"]
     assert spark.read.parquet(prepared.user_codes_path).count() > 0
+
+
+def test_concat_batches_aligns_by_name(spark):
+    a = spark.createDataFrame([("1", "x")], "user_id string, asin string")
+    b = spark.createDataFrame([("y", "2", 4.0)], "asin string, user_id string, overall double")
+    rows = prep.concat_batches([a, b]).collect()
+    assert [tuple(r) for r in rows] == [("1", "x", None), ("2", "y", 4.0)]
+    with pytest.raises(ValueError):
+        prep.concat_batches([])
+
+
+def test_run_recommender_from_a_ratings_file(spark, scratch):
+    from shelfrank.config import RecommenderConfig
+
+    # Small made-up ratings file: 30 users x 12 products, a few pairs left unrated.
+    lines = ["user_id,product_id,rating"] + [
+        f"{u},{p},{1 + (u * p) % 5}" for u in range(30) for p in range(12) if (u + p) % 4
+    ]
+    path = _write(scratch, "ratings.csv", "\n".join(lines) + "\n")
+    run = jobs.run_recommender(spark, path, f"{scratch}/out", RecommenderConfig(max_iter=5, save_model=False))
+    assert run.n_written == 30 and run.model_path is None
+    docs = run.documents.collect()
+    assert all(len(d.recommendations) == 3 for d in docs)
