@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.scoring import top_k_products
 
 # Products scored per step before re-checking which users can retire.
-SLICE = 256
+SLICE = 2048
 # Relative margin covering float32 rounding of a score against its bound.
 _MARGIN = 1e-6
 
@@ -38,6 +38,32 @@ def _empty() -> pd.DataFrame:
     )
 
 
+def _merge_top(best_s, best_p, scores, pids, kk):
+    """Per row, the kk best of (current best, new slice) by score desc, then id asc."""
+    n_rows, width = scores.shape
+    if width > kk:
+        kth = np.partition(scores, width - kk, axis=1)[:, width - kk]
+    else:
+        kth = scores.min(axis=1)
+    # A slice cell can only enter a row's list if it reaches the row's current
+    # k-th best and the slice's own k-th best.
+    floor = np.maximum(kth, best_s[:, kk - 1])
+    rows, cols = np.nonzero(scores >= floor[:, None])
+    cand_rows = np.concatenate([np.repeat(np.arange(n_rows), kk), rows])
+    cand_s = np.concatenate([best_s.ravel(), scores[rows, cols]])
+    cand_p = np.concatenate([best_p.ravel(), pids[cols]])
+    order = np.lexsort((cand_p, -cand_s, cand_rows))
+    cand_rows, cand_s, cand_p = cand_rows[order], cand_s[order], cand_p[order]
+    first = np.r_[0, np.flatnonzero(np.diff(cand_rows)) + 1]
+    rank = np.arange(len(cand_rows)) - np.repeat(first, np.diff(np.r_[first, len(cand_rows)]))
+    take = rank < kk
+    new_s = np.full_like(best_s, -np.inf)
+    new_p = np.full_like(best_p, np.iinfo(np.int64).max)
+    new_s[cand_rows[take], rank[take]] = cand_s[take]
+    new_p[cand_rows[take], rank[take]] = cand_p[take]
+    return new_s, new_p
+
+
 def _top_k_block_pruned(key, users: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
     if users.empty or others.empty:
         return _empty()
@@ -58,14 +84,14 @@ def _top_k_block_pruned(key, users: pd.DataFrame, others: pd.DataFrame, k: int)
     n_users, n_items = len(user_ids), len(item_ids)
     kk = min(k, n_items)
 
-    seen_set = None
+    seen_rows = seen_cols = None
     if not seen.empty:
         user_pos = pd.Series(np.arange(n_users), index=user_ids)
         item_pos = pd.Series(np.arange(n_items), index=item_ids)
         r = user_pos.reindex(seen["user_id"].to_numpy(dtype=np.int64)).to_numpy()
         c = item_pos.reindex(seen["product_id"].to_numpy(dtype=np.int64)).to_numpy()
         ok = ~(np.isnan(r) | np.isnan(c))
-        seen_set = (r[ok].astype(np.int64), c[ok].astype(np.int64))
+        seen_rows, seen_cols = r[ok].astype(np.int64), c[ok].astype(np.int64)
 
     best_s = np.full((n_users, kk), -np.inf, dtype=np.float32)
     best_p = np.full((n_users, kk), np.iinfo(np.int64).max, dtype=np.int64)
@@ -73,22 +99,15 @@ def _top_k_block_pruned(key, users: pd.DataFrame, others: pd.DataFrame, k: int)
     for start in range(0, n_items, SLICE):
         stop = min(start + SLICE, n_items)
         scores = (user_matrix[active] @ item_matrix[start:stop].T).astype(np.float32)
-        if seen_set is not None:
+        if seen_rows is not None:
             row_of = np.full(n_users, -1, dtype=np.int64)
             row_of[active] = np.arange(len(active))
-            rr, cc = row_of[seen_set[0]], seen_set[1]
-            sel = (rr >= 0) & (cc >= start) & (cc < stop)
-            scores[rr[sel], cc[sel] - start] = -np.inf
-        cand_s = np.concatenate([best_s[active], scores], axis=1)
-        cand_p = np.concatenate(
-            [best_p[active], np.broadcast_to(item_ids[start:stop], scores.shape)], axis=1
+            rr = row_of[seen_rows]
+            sel = (rr >= 0) & (seen_cols >= start) & (seen_cols < stop)
+            scores[rr[sel], seen_cols[sel] - start] = -np.inf
+        best_s[active], best_p[active] = _merge_top(
+            best_s[active], best_p[active], scores, item_ids[start:stop], kk
         )
-        by_id = np.argsort(cand_p, axis=1, kind="stable")
-        cand_s = np.take_along_axis(cand_s, by_id, axis=1)
-        cand_p = np.take_along_axis(cand_p, by_id, axis=1)
-        by_score = np.argsort(-cand_s, axis=1, kind="stable")[:, :kk]
-        best_s[active] = np.take_along_axis(cand_s, by_score, axis=1)
-        best_p[active] = np.take_along_axis(cand_p, by_score, axis=1)
         if stop < n_items:
             bound = user_norms[active] * item_norms[stop] * (1 + _MARGIN)
             active = active[~(best_s[active][:, kk - 1] > bound)]
