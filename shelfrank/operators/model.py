@@ -174,14 +174,22 @@ def evaluate_and_refit(
         nonnegative=config.nonnegative,
         seed=config.seed,
     )
-    held_out = FactorModel.from_als(fit_als(train, **params))
-    scored = rmse(predict(test, held_out)).first()
+
+    def evaluate():
+        held_out = FactorModel.from_als(fit_als(train, **params))
+        return rmse(predict(test, held_out)).first()
+
+    # The hold-out fit and the final fit on all pairs are independent Spark
+    # jobs; submitting both at once lets the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        scored_future = pool.submit(evaluate)
+        final_future = pool.submit(fit_als, matrix, **params)
+        scored, final = scored_future.result(), final_future.result()
     spark = matrix.sparkSession
     metrics = spark.createDataFrame(
         [(scored["rmse"], counts["n_train"], counts["n_test"], scored["n_scored"])],
         "rmse double, n_train long, n_test long, n_scored long",
     )
-    final = fit_als(matrix, **params)
     split.unpersist()
     return final, metrics
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from shelfrank.operators import recommend as rec
-from shelfrank.operators.approximate import recommend_unseen_pruned
+from shelfrank.operators.approximate import _top_k_block_pruned, recommend_unseen_pruned
 from shelfrank.operators.scoring import top_k_products
 
 FACTORS = "id bigint, features array<float>"
@@ -71,6 +71,10 @@ def test_blocked_scoring_matches_brute_force(spark):
     expected = _brute_force(user_rows, item_rows, seen, 5)
     got = top_k_products(users, items, 5, seen=seen_df, max_user_block=40, max_item_block=32)
     assert sorted(tuple(r) for r in got.collect()) == expected
+    pruned = top_k_products(
+        users, items, 5, seen=seen_df, max_user_block=40, max_item_block=32, block_scorer=_top_k_block_pruned
+    )
+    assert sorted(tuple(r) for r in pruned.collect()) == expected
 
 
 def test_pruned_scoring_equals_exact(spark):
