@@ -34,15 +34,21 @@ def sorted_positions(
     running_sums: Mapping[str, Column] | None = None,
     n_partitions: int | None = None,
     start: int = 1,
+    group_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``position_col``: the row's place in ascending ``order_by`` order.
 
     Positions start at ``start`` and have no gaps; ``order_by`` must identify
-    rows uniquely for the result to be deterministic.  ``running_sums`` maps new
-    column names to numeric expressions whose running total (this row
-    included) in that order is added as well.
+    rows uniquely for the result to be deterministic.  With ``group_by``
+    (leading columns of ``order_by``, few distinct values), positions restart
+    in every group.  ``running_sums`` maps new column names to numeric
+    expressions whose running total (this row included, within the group) in
+    that order is added as well.
     """
     order_by = list(order_by)
+    group_by = list(group_by)
+    if order_by[: len(group_by)] != group_by:
+        raise ValueError("group_by must be the leading columns of order_by")
     running_sums = dict(running_sums or {})
     n = _partition_count(df, n_partitions)
     base = df
@@ -58,29 +64,34 @@ def sorted_positions(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
 
-    sums = [F.count(F.lit(1)).alias("_rows")] + [
-        F.coalesce(F.sum(f"_v_{name}"), F.lit(0)).alias(f"_s_{name}") for name in running_sums
-    ]
-    per_part = ranged.groupBy("_part").agg(*sums)
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
+    # One row per (range partition, group): bounded by partitions x groups.
+    stats = ranged.groupBy("_part", *group_by).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("_local").alias("_first"),
+        *[F.coalesce(F.sum(f"_v_{name}"), F.lit(0)).alias(f"_s_{name}") for name in running_sums],
+    )
+    before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
         "_part",
+        *group_by,
+        "_first",
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_offset"),
         *[
             F.coalesce(F.sum(f"_s_{name}").over(before), F.lit(0)).alias(f"_o_{name}")
             for name in running_sums
         ],
     )
-    # One row per range partition: bounded by n, safe to broadcast.
-    out = ranged.join(F.broadcast(offsets), "_part")
-    out = out.withColumn(position_col, (F.col("_row_offset") + F.col("_local") + start).cast("long"))
+    out = ranged.join(F.broadcast(offsets), ["_part", *group_by])
+    out = out.withColumn(
+        position_col, (F.col("_row_offset") + F.col("_local") - F.col("_first") + start).cast("long")
+    )
     if running_sums:
-        within = Window.partitionBy("_part").orderBy("_local").rowsBetween(
+        within = Window.partitionBy("_part", *group_by).orderBy("_local").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
         for name in running_sums:
             out = out.withColumn(name, F.col(f"_o_{name}") + F.sum(f"_v_{name}").over(within))
-    drop = ["_mid", "_part", "_local", "_row_offset"] + [
+    drop = ["_mid", "_part", "_local", "_first", "_row_offset"] + [
         c for name in running_sums for c in (f"_v_{name}", f"_o_{name}")
     ]
     return out.drop(*drop)
@@ -97,3 +108,20 @@ def dense_codes(
     distinct = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
     coded = sorted_positions(distinct, [key_col], position_col=code_col, n_partitions=n_partitions, start=0)
     return coded.select(key_col, F.col(code_col).cast("int").alias(code_col))
+
+
+def dense_codes_by_kind(
+    keys: DataFrame, kind_col: str = "kind", key_col: str = "key", code_col: str = "code",
+    n_partitions: int | None = None,
+) -> DataFrame:
+    """Like ``dense_codes``, for several key kinds at once: codes restart per kind.
+
+    One range partitioning and one materialization serve every kind.
+    Returns ``(kind_col, key_col, code_col int)``.
+    """
+    distinct = keys.select(kind_col, key_col).where(F.col(key_col).isNotNull()).distinct()
+    coded = sorted_positions(
+        distinct, [kind_col, key_col], position_col=code_col, n_partitions=n_partitions, start=0,
+        group_by=[kind_col],
+    )
+    return coded.select(kind_col, key_col, F.col(code_col).cast("int").alias(code_col))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.parsing import parse_finite_float, parse_integer
-from shelfrank.operators.ordering import dense_codes
+from shelfrank.operators.ordering import dense_codes_by_kind
 from shelfrank.operators.skew import HEAVY_KEY_LIMIT, heavy_keys, salted_join
 from shelfrank.schemas import RATING_COLUMNS
 from shelfrank.session import cut_lineage
@@ -171,12 +171,15 @@ def encode_ids(
 ) -> tuple[DataFrame, DataFrame]:
     """Dense 0-based codes, in code-point order, for users and for products.
 
-    Returns ``(user_codes(key, code), product_codes(key, code))``.
+    Both dictionaries come out of one distributed ordering pass.  Returns
+    ``(user_codes(key, code), product_codes(key, code))``.
     """
-    users = dense_codes(interactions.select(F.col(user_col).alias("key")), "key", n_partitions=n_partitions)
-    products = dense_codes(
-        interactions.select(F.col(product_col).alias("key")), "key", n_partitions=n_partitions
+    keys = interactions.select(F.lit("user").alias("kind"), F.col(user_col).alias("key")).unionByName(
+        interactions.select(F.lit("product").alias("kind"), F.col(product_col).alias("key"))
     )
+    coded = dense_codes_by_kind(keys, n_partitions=n_partitions)
+    users = coded.where(F.col("kind") == "user").select("key", "code")
+    products = coded.where(F.col("kind") == "product").select("key", "code")
     return users, products
 
 

@@ -152,7 +152,7 @@ def support_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense code-point-ordered codes of every reviewer and product key, persisted."""
     raw = _reviews(spark, data_dir)
-    users, products = prep.encode_ids(raw)
+    users, products = prep.encode_ids(raw.select("reviewer_id", "asin"))
     out = new_run_dir(spark, "code_dictionaries")
     users.write.mode("errorifexists").parquet(f"{out}/user_codes")
     products.write.mode("errorifexists").parquet(f"{out}/product_codes")
