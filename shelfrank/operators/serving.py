@@ -216,6 +216,18 @@ def lookup_requests(requests: DataFrame, bits: int = 64) -> DataFrame:
     )
 
 
+def user_document(served: DataFrame, user_id: int) -> DataFrame:
+    """One user's served document: a point lookup the Parquet scan answers.
+
+    The equality filter is pushed into the scan; the served table is sorted by
+    ``user_id``, so row-group statistics skip nearly all of it.  An unknown user
+    gives no row; a user with nothing to recommend gives one row with ``[]``.
+    """
+    return served.where(F.col("user_id") == F.lit(user_id)).select(
+        "user_id", conformed_entries().alias("recommendations")
+    )
+
+
 def lookup_user(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """Each logged lookup's answer: the user's first stored document, [] for an empty list.
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from shelfrank.config import RecommenderConfig
 from shelfrank.functions.parsing import parse_finite_float, parse_integer
 from shelfrank.operators.model import FactorModel, evaluate_and_refit
-from shelfrank.operators.prepare import apply_codes, average_pairs, clean_reviews, encode_ids
+from shelfrank.operators.ordering import dense_codes_by_kind
+from shelfrank.operators.prepare import apply_codes, average_pairs, clean_reviews
 from shelfrank.operators.profile import dataset_summary
 from shelfrank.operators.recommend import documents_for_users
 from shelfrank.session import path_exists
@@ -91,31 +92,37 @@ def prepare_reviews(
 ) -> PreparedReviews:
     """Clean reviews, code their keys, and write the ratings file and its companions.
 
-    Writes ``ratings/`` (headed CSV), ``user_codes/`` and ``product_codes/``
-    (Parquet dictionaries, key to code) and ``summary/`` (text), then reads
-    the ratings file back to report its row count and header.
+    Writes ``ratings/`` (headed CSV), ``codes/kind=user`` and
+    ``codes/kind=product`` (Parquet dictionaries, key to code, in one write)
+    and ``summary/`` (text), then reads the ratings file back to report its
+    row count and header.
     """
     spark = reviews.sparkSession
     out = out_dir.rstrip("/")
     cleaned = clean_reviews(reviews, min_user, min_product).persist(StorageLevel.MEMORY_AND_DISK)
-    user_codes, product_codes = encode_ids(cleaned)
-    user_codes.write.mode("overwrite").parquet(f"{out}/user_codes")
-    product_codes.write.mode("overwrite").parquet(f"{out}/product_codes")
-    users = spark.read.parquet(f"{out}/user_codes")
-    products = spark.read.parquet(f"{out}/product_codes")
-    coded = apply_codes(cleaned, users, products)
-    write_ratings_csv(coded, f"{out}/ratings")
+    keys = cleaned.select(F.lit("user").alias("kind"), F.col("reviewer_id").alias("key")).unionByName(
+        cleaned.select(F.lit("product").alias("kind"), F.col("asin").alias("key"))
+    )
+    dense_codes_by_kind(keys).write.mode("overwrite").partitionBy("kind").parquet(f"{out}/codes")
+    users = spark.read.parquet(f"{out}/codes/kind=user")
+    products = spark.read.parquet(f"{out}/codes/kind=product")
+    write_ratings_csv(apply_codes(cleaned, users, products), f"{out}/ratings")
+    # Codes are a bijection of keys, so the figures of the source-keyed rows
+    # are the figures of the written file.
+    as_interactions = cleaned.select(
+        F.col("reviewer_id").alias("user_id"), F.col("asin").alias("product_id"), F.col("overall").alias("rating")
+    )
+    write_summary(summary_figures(dataset_summary(as_interactions)), f"{out}/summary")
     cleaned.unpersist()
     interactions = spark.read.option("header", "true").schema(
         "user_id int, product_id int, rating double"
     ).csv(f"{out}/ratings")
-    write_summary(summary_figures(dataset_summary(interactions)), f"{out}/summary")
     check = verify_export(spark, f"{out}/ratings").first()
     return PreparedReviews(
         interactions,
         f"{out}/ratings",
-        f"{out}/user_codes",
-        f"{out}/product_codes",
+        f"{out}/codes/kind=user",
+        f"{out}/codes/kind=product",
         f"{out}/summary",
         int(check["n_rows"]),
         check["columns"],
