@@ -29,12 +29,21 @@ def split_bucket(seed: int, user_col: str = "user_id", product_col: str = "produ
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"), F.lit(10000))
 
 
-def split_ratings(matrix: DataFrame, test_ratio: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``is_test``: a seeded hash of the pair, independent of partitioning."""
+def split_ratings(matrix: DataFrame, test_ratio: float = 0.2, seed: int = 42, method: str = "hash") -> DataFrame:
+    """Add ``is_test``.
+
+    ``method="hash"`` (default) decides by a seeded hash of the pair, so the
+    split is the same under any partitioning or row order.  ``method="random"``
+    uses Spark's seeded row sampling, whose outcome depends on partitioning.
+    """
     if not 0.0 < test_ratio < 1.0:
         raise ValueError(f"test_ratio must be strictly between 0 and 1, got {test_ratio}")
-    threshold = int(round(test_ratio * 10000))
-    return matrix.withColumn("is_test", split_bucket(seed) < F.lit(threshold))
+    if method == "hash":
+        threshold = int(round(test_ratio * 10000))
+        return matrix.withColumn("is_test", split_bucket(seed) < F.lit(threshold))
+    if method == "random":
+        return matrix.withColumn("is_test", F.rand(seed) < F.lit(test_ratio))
+    raise ValueError(f"unknown split method {method!r}")
 
 
 # ---------------------------------------------------------------- factors

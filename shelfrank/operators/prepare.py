@@ -105,6 +105,31 @@ def concat_batches(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def select_interactions(
+    df: DataFrame, user: str = "reviewerID", product: str = "asin", rating: str = "overall"
+) -> DataFrame:
+    """Keep three source columns under the names ``user_id, product_id, rating``."""
+    return df.select(F.col(user).alias("user_id"), F.col(product).alias("product_id"), F.col(rating).alias("rating"))
+
+
+def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct values of ``cols`` (distinct users, distinct seen pairs, ...)."""
+    return df.select(*cols).distinct()
+
+
+def cap_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (ties broken by scan order).
+
+    Positions come from a distributed ordering, so no task holds the kept rows
+    at once; the cap is an ingest bound, applied only where asked for.
+    """
+    from shelfrank.operators.ordering import sorted_positions
+
+    seq = df.withColumn("_seq", F.monotonically_increasing_id())
+    positioned = sorted_positions(seq, [*order_by, "_seq"], position_col="_cap_pos")
+    return positioned.where(F.col("_cap_pos") <= n).drop("_cap_pos", "_seq")
+
+
 def review_interactions(reviews: DataFrame) -> DataFrame:
     """Project reviews onto ``(reviewer_id, asin, overall)``."""
     return reviews.select("reviewer_id", "asin", F.col("overall").cast("double").alias("overall"))
@@ -135,6 +160,16 @@ def filter_by_support(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     return salted_join(df, supported, [key], "left_semi", heavy=heavy).select(*df.columns)
 
 
+def filter_active_users(df: DataFrame, min_count: int = 5, user_col: str = "user_id") -> DataFrame:
+    """Rows of users with at least ``min_count`` rows."""
+    return filter_by_support(df, user_col, min_count)
+
+
+def filter_supported_products(df: DataFrame, min_count: int = 5, product_col: str = "product_id") -> DataFrame:
+    """Rows of products with at least ``min_count`` rows (count what is left after the user filter)."""
+    return filter_by_support(df, product_col, min_count)
+
+
 def support_filter(
     triples: DataFrame,
     user_col: str = "reviewer_id",

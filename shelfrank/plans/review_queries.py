@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import prepare as prep
 from shelfrank.operators import profile
-from shelfrank.operators.ordering import sorted_positions
 from shelfrank.plans import jobs
 from shelfrank.session import cut_lineage, new_run_dir
 from shelfrank.sources import files as io_files
@@ -256,11 +255,9 @@ def cap_rows(spark: SparkSession, data_dir: str, limit: int = 1_000_000) -> Data
     Positions come from a distributed ordering on ``loaded_at`` (no single
     task holds the rows); rows arriving at the same instant are interchangeable.
     """
-    reviews = _reviews(spark, data_dir).withColumn("_seq", F.monotonically_increasing_id())
-    # The scan-order id breaks ties, so rows sharing one arrival instant (or
-    # repeated copies) still spread over the range partitions.
-    positioned = sorted_positions(reviews, ["loaded_at", "_seq"], position_col="_arrival")
-    return positioned.where(F.col("_arrival") <= limit).drop("_arrival", "_seq")
+    # The scan-order tie-break spreads rows sharing one arrival instant (or
+    # repeated copies) over the range partitions.
+    return prep.cap_rows(_reviews(spark, data_dir), limit, ["loaded_at"])
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,11 @@ def test_tune_shares_one_split(spark):
     assert sum(r.is_best for r in rows) == 1
     best = min(rows, key=lambda r: (r.rmse, r.setting_id))
     assert [r.setting_id for r in rows if r.is_best] == [best.setting_id]
+
+
+def test_random_split_option(spark):
+    pairs = spark.range(0, 4000).selectExpr("cast(id % 50 as int) as user_id", "cast(id as int) as product_id")
+    share = model_ops.split_ratings(pairs, 0.25, 7, method="random").where("is_test").count() / 4000
+    assert abs(share - 0.25) < 0.05
+    with pytest.raises(ValueError):
+        model_ops.split_ratings(pairs, 0.25, 7, method="other")
