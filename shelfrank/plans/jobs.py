@@ -224,7 +224,3 @@ def run_end_to_end(
     version = publish_snapshot(run.documents, f"{out}/served")
     return spark.read.parquet(version), run.metrics, version
 
-
-def prepared_matrix(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """Convenience: the persisted rating matrix of a raw ratings table."""
-    return prepare_ratings(raw).matrix
