@@ -161,7 +161,7 @@ def train_and_recommend(
     n_written = write_recommendations_json(docs, export_path)
     model_path = f"{out}/model" if config.save_model else None
     if model_path:
-        save_model(model, model_path)
+        save_model(final, model_path)
     spark = matrix.sparkSession
     exported = spark.read.schema("user_id int, recommendations array<struct<product_id:int,score:double>>").json(
         export_path

@@ -1,23 +1,35 @@
 """Persisting factor models so later jobs score without retraining.
 
-A model is stored as two Parquet tables, ``user_factors`` and
-``item_factors`` (``id bigint, features array<float>``), plus a one-line JSON
-``metadata`` folder with its rank.  Parquet keeps 32-bit floats bit for bit.
+Two layouts are read and written:
+
+* MLlib's own ``ALSModel`` layout (``metadata/``, ``userFactors/``,
+  ``itemFactors/``), written with ``ALSModel.write().overwrite()`` when the
+  model was trained here and read with ``ALSModel.load``;
+* factor tables given as DataFrames: ``user_factors/`` and ``item_factors/``
+  Parquet (``id bigint, features array<float>``) plus a one-line JSON
+  ``metadata/`` holding the rank.
+
+Parquet keeps 32-bit floats bit for bit in both.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.model import FactorModel
+from shelfrank.session import path_exists
 
 
-def save_model(model: FactorModel, path: str, enabled: bool = True) -> bool:
+def save_model(model: FactorModel | ALSModel, path: str, enabled: bool = True) -> bool:
     """Write ``model`` under ``path``, overwriting; a no-op when ``enabled`` is false."""
     if not enabled:
         return False
     root = path.rstrip("/")
+    if isinstance(model, ALSModel):
+        model.write().overwrite().save(root)
+        return True
     spark = model.user_factors.sparkSession
     model.user_factors.select(F.col("id").cast("long").alias("id"), "features").write.mode(
         "overwrite"
@@ -32,8 +44,10 @@ def save_model(model: FactorModel, path: str, enabled: bool = True) -> bool:
 
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
-    """Read a model written by ``save_model``."""
+    """Read a model written by ``save_model`` (either layout)."""
     root = path.rstrip("/")
+    if path_exists(spark, f"{root}/userFactors"):
+        return FactorModel.from_als(ALSModel.load(root))
     rank = spark.read.schema("rank int").json(f"{root}/metadata").first()["rank"]
     return FactorModel(
         spark.read.parquet(f"{root}/user_factors"),

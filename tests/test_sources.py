@@ -99,3 +99,20 @@ def test_summary_report(spark, scratch):
     io_files.write_summary(io_files.summary_figures(summary), f"{scratch}/summary")
     text = spark.read.text(f"{scratch}/summary").collect()
     assert text[0].value == "users: 12,345"
+
+
+def test_trained_model_round_trips_in_the_native_layout(spark, scratch):
+    from shelfrank.operators.model import fit_als
+
+    ratings = spark.createDataFrame(
+        [(u, p, float(1 + (u + p) % 5)) for u in range(20) for p in range(10)],
+        "user_id int, product_id int, rating float",
+    )
+    als = fit_als(ratings, rank=3, max_iter=3)
+    path = f"{scratch}/als"
+    assert model_store.save_model(als, path)
+    loaded = model_store.load_model(spark, path)
+    assert loaded.rank == 3
+    original = FactorModel.from_als(als)
+    assert loaded.user_factors.exceptAll(original.user_factors).count() == 0
+    assert loaded.item_factors.exceptAll(original.item_factors).count() == 0
