@@ -77,11 +77,14 @@ def als_estimator(
     reg_param: float = 0.1,
     nonnegative: bool = True,
     seed: int = 42,
+    num_blocks: int = 10,
 ) -> ALS:
     """Explicit-feedback ALS over ``(user_id, product_id, rating)``.
 
     Cold users and products are dropped at prediction time; the shared
     checkpoint folder, when named, cuts the iteration lineage every 10 steps.
+    ``num_blocks`` user blocks and as many product blocks bound the solver's
+    parallelism.
     """
     return ALS(
         rank=rank,
@@ -94,6 +97,8 @@ def als_estimator(
         itemCol="product_id",
         ratingCol="rating",
         coldStartStrategy="drop",
+        numUserBlocks=num_blocks,
+        numItemBlocks=num_blocks,
     )
 
 
@@ -104,10 +109,18 @@ def fit_als(
     reg_param: float = 0.1,
     nonnegative: bool = True,
     seed: int = 42,
+    num_blocks: int | None = None,
 ) -> ALSModel:
-    """Fit ALS to a rating matrix ``(user_id, product_id, rating)``."""
-    _checkpointing(ratings.sparkSession)
-    return als_estimator(rank, max_iter, reg_param, nonnegative, seed).fit(ratings)
+    """Fit ALS to a rating matrix ``(user_id, product_id, rating)``.
+
+    By default the factor blocks follow the cluster's default parallelism, so
+    every core solves a share of each half-iteration (a fixed small count
+    would leave a large cluster idle).
+    """
+    spark = ratings.sparkSession
+    _checkpointing(spark)
+    blocks = num_blocks or max(1, spark.sparkContext.defaultParallelism)
+    return als_estimator(rank, max_iter, reg_param, nonnegative, seed, blocks).fit(ratings)
 
 
 def model_factors(model: FactorModel) -> DataFrame:
