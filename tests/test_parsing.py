@@ -65,3 +65,37 @@ def test_parse_finite_float(spark):
             assert value is None, text
         else:
             assert value is not None and math.isclose(value, expected), text
+
+
+def _python_int(text, bits=32):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    v = int(t)
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+
+def test_parse_integer_agrees_with_python_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.one_of(
+        st.none(),
+        st.text(alphabet=" +-0123456789.eE", max_size=12),
+        st.integers(min_value=-(2**40), max_value=2**40).map(str),
+    )
+    batch: list = []
+
+    @settings(max_examples=400, database=None, deadline=None)
+    @given(texts)
+    def collect(t):
+        batch.append(t)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in batch], "v string")
+    got = [r[0] for r in df.select(parse_integer("v")).collect()]
+    assert got == [_python_int(t) for t in batch]
