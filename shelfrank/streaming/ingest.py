@@ -9,6 +9,12 @@ after a crash rewrites the very same rows: no batch is applied twice and none
 is skipped.  Readers merge the change log by key, keeping each key's latest
 batch, which equals a full rebuild.
 
+Table layout: ``changes/batch_id=<n>/`` (one folder per micro-batch) and
+``compacted/v=<n>/`` (the merged state up to batch ``n``, written by
+``compact_*`` and committed with ``_SUCCESS``).  Readers start from the newest
+committed snapshot and merge only the batches after it, which partition
+pruning selects, so reading stays proportional to the table, not its history.
+
 No watermark is set: late rows (arriving long after their event time) must
 never be dropped, so state is kept for every key, as a distinct or a keyed
 running mean over all time requires.
@@ -21,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.parsing import parse_finite_float, parse_integer
+from shelfrank.session import path_exists
+from shelfrank.sources.snapshot import committed_versions
 
 REVIEW_KEY = ["reviewer_id", "asin", "overall"]
 PAIR_KEY = ["user_id", "product_id"]
@@ -31,11 +39,36 @@ def _batch_writer(table_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Replacing the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
 
     return write
 
 
+def _state_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Newest committed snapshot plus the change rows of later batches."""
+    root = table_dir.rstrip("/")
+    versions = committed_versions(spark, f"{root}/compacted")
+    changes = spark.read.parquet(f"{root}/changes")
+    if not versions:
+        return changes
+    snap = spark.read.parquet(f"{root}/compacted/{versions[-1]}")
+    through = int(versions[-1].split("=", 1)[1])
+    return snap.unionByName(changes.where(F.col("batch_id") > F.lit(through)))
+
+
+def _compact(spark: SparkSession, table_dir: str, merged: DataFrame) -> str | None:
+    """Write ``merged`` (the state up to the last batch) as a new snapshot."""
+    root = table_dir.rstrip("/")
+    if not path_exists(spark, f"{root}/changes"):
+        return None
+    last = spark.read.parquet(f"{root}/changes").agg(F.max("batch_id")).first()[0]
+    path = f"{root}/compacted/v={int(last):012d}"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return path
+    merged.withColumn("batch_id", F.lit(int(last)).cast("int")).write.mode("overwrite").parquet(path)
+    return path
+
+
 def _start(
     changes: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool, name: str
 ) -> StreamingQuery:
@@ -50,7 +83,7 @@ def _start(
 
 
 def _latest_per_key(spark: SparkSession, table_dir: str, key: list[str]) -> DataFrame:
-    log = spark.read.parquet(table_dir)
+    log = _state_rows(spark, table_dir)
     latest = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
     return log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
@@ -94,10 +127,15 @@ def start_review_ingest(
 
 def read_ingested_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested table: one row per distinct triple with its earliest arrival."""
-    log = spark.read.parquet(table_dir)
+    log = _state_rows(spark, table_dir)
     return log.groupBy(*REVIEW_KEY).agg(F.min("first_loaded_at").alias("first_loaded_at"))
 
 
+def compact_ingested_reviews(spark: SparkSession, table_dir: str) -> str | None:
+    """Snapshot the ingested table so later reads skip the batches before it."""
+    return _compact(spark, table_dir, read_ingested_reviews(spark, table_dir))
+
+
 # ---------------------------------------------------------------- ratings
 
 
@@ -143,6 +181,12 @@ def read_rating_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def compact_rating_matrix(spark: SparkSession, table_dir: str) -> str | None:
+    """Snapshot the persisted matrix (sums and counts) so later reads skip older batches."""
+    merged = _latest_per_key(spark, table_dir, PAIR_KEY)
+    return _compact(spark, table_dir, merged)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Block until an available-now query has drained its input; re-raise its error."""
     query.awaitTermination()

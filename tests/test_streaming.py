@@ -34,6 +34,7 @@ def test_review_ingest_survives_restart(spark, scratch):
     ingest.run_to_completion(ingest.start_review_ingest(spark, source, first.schema, table, ckpt))
     # A third start with nothing new commits no batch and changes nothing.
     ingest.run_to_completion(ingest.start_review_ingest(spark, source, first.schema, table, ckpt))
+    assert ingest.compact_ingested_reviews(spark, table) is not None
     got = ingest.read_ingested_reviews(spark, table).collect()
     expected = ingest.review_triples(first.unionByName(second)).collect()
     assert_same_rows(got, expected)
@@ -56,6 +57,15 @@ def test_rating_upsert_equals_full_rebuild(spark, scratch):
     assert_same_rows(got.select("user_id", "product_id", "rating").collect(), rebuilt.collect())
     counts = {(r.user_id, r.product_id): r.n_rows for r in got.collect()}
     assert counts == {(1, 9): 4, (3, 7): 1}
+    # Compact, then keep streaming: the snapshot plus later batches still equal a rebuild.
+    assert ingest.compact_rating_matrix(spark, table) is not None
+    wave3 = spark.createDataFrame([("3", "7", "4", "c"), ("8", "8", "1", "c")], schema)
+    wave3.write.mode("append").parquet(source)
+    ingest.run_to_completion(ingest.start_rating_upsert(spark, source, wave1.schema, table, ckpt))
+    got = ingest.read_rating_matrix(spark, table)
+    rebuilt = rating_matrix(wave1.unionByName(wave2).unionByName(wave3))
+    assert_same_rows(got.select("user_id", "product_id", "rating").collect(), rebuilt.collect())
+    assert {(r.user_id, r.product_id): r.n_rows for r in got.collect()}[(3, 7)] == 2
 
 
 def test_replayed_batch_is_idempotent(spark, scratch):
@@ -64,4 +74,4 @@ def test_replayed_batch_is_idempotent(spark, scratch):
     batch = spark.createDataFrame([(1, 2, 3.0, 1)], "user_id int, product_id int, rating_sum double, n_rows long")
     writer(batch, 0)
     writer(batch, 0)
-    assert spark.read.parquet(table).count() == 1
+    assert spark.read.parquet(f"{table}/changes").count() == 1
