@@ -183,9 +183,12 @@ def top_k_products(
                 F.lit(None).cast(_EMPTY_FEATURES).alias("features"),
             )
         )
-    n_groups = n_ub * n_ib
-    left = left.repartition(n_groups, "ub", "ib")
-    right = right.repartition(n_groups, "ub", "ib")
+    # Several (user block, product block) groups may share a task: the cogroup
+    # still hands Python one group at a time, so memory stays per group.
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n_parts = min(n_ub * n_ib, max(shuffle_partitions, parallelism))
+    left = left.repartition(n_parts, "ub", "ib")
+    right = right.repartition(n_parts, "ub", "ib")
     ranked = (
         left.groupBy("ub", "ib")
         .cogroup(right.groupBy("ub", "ib"))
