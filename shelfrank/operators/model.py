@@ -157,7 +157,7 @@ def predict(pairs: DataFrame, model: FactorModel) -> DataFrame:
     items = model.item_factors.select(F.col("id").cast("int").alias("product_id"), F.col("features").alias("_if"))
     with_user = salted_join(pairs, users, ["user_id"])
     with_both = salted_join(with_user, items, ["product_id"], heavy=heavy_keys(pairs, ["product_id"]))
-    return with_both.withColumn("prediction", dot("_uf", "_if")).drop("_uf", "_if")
+    return with_both.withColumn("prediction", dot("_uf", "_if", model.rank)).drop("_uf", "_if")
 
 
 def rmse(predictions: DataFrame) -> DataFrame:
