@@ -145,8 +145,16 @@ def top_k_products(
     spark = user_factors.sparkSession
     users = user_factors.select(F.col("id").cast("int").alias("user_id"), "features")
     items = item_factors.select(F.col("id").cast("int").alias("product_id"), "features")
-    n_users = users.count()
-    n_items = items.count()
+    # Both table sizes in one job: they decide the block counts.
+    sizes = {
+        row["side"]: row["n"]
+        for row in users.select(F.lit("user").alias("side"))
+        .unionByName(items.select(F.lit("item").alias("side")))
+        .groupBy("side")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    n_users, n_items = sizes.get("user", 0), sizes.get("item", 0)
     if k <= 0 or n_users == 0 or n_items == 0:
         return _empty_ranked(spark)
 
