@@ -243,84 +243,65 @@ def lookup_user(requests: DataFrame, docs: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """Outcome and answer size of every distinct logged request.
 
-    Returns ``request_id, route, status, n_documents, n_entries``.  Listing and
-    statistics answers depend on document prefixes; every prefix size is read
-    from one table of positions with running entry totals, joined on the
-    position each request needs.
+    Returns ``request_id, route, status, n_documents, n_entries``.  The log is
+    deduplicated once and flows through two left joins: lookups meet their
+    user's first document, listings and statistics the running entry total of
+    the document prefix they read (one table of positions for every prefix).
     """
     distinct = requests.dropDuplicates(["request_id"]).select("request_id", "route", "user_id", "limit_param")
     shaped = docs.select("_id", "user_id", F.coalesce(F.size("recommendations"), F.lit(0)).alias("_len"))
     positioned = sorted_positions(shaped, ["user_id", "_id"], running_sums={"cum_entries": F.col("_len")})
-    prefix = positioned.select(F.col("position"), F.col("cum_entries"))
+    prefix = positioned.select(F.col("position").alias("_wanted"), F.col("cum_entries"))
     total = docs.agg(F.count(F.lit(1)).alias("n")).scalar()
-
-    # Lookups: first document of the user.
     first = first_documents(docs).select(
-        F.col("user_id").alias("_uid"), F.coalesce(F.size("recommendations"), F.lit(0)).cast("long").alias("_first_len")
-    )
-    lookup_rows = distinct.where(F.col("route") == LOOKUP_ROUTE).withColumn("_uid", parse_integer("user_id", 64))
-    lookups = (
-        salted_join(lookup_rows, first, ["_uid"], "left")
-        .select(
-            "request_id",
-            "route",
-            F.when(F.col("_uid").isNull(), F.lit("invalid"))
-            .when(F.col("_first_len").isNull(), F.lit("not_found"))
-            .otherwise(F.lit("ok"))
-            .alias("status"),
-            F.when(F.col("_uid").isNull(), F.lit(None))
-            .when(F.col("_first_len").isNull(), F.lit(0))
-            .otherwise(F.lit(1))
-            .cast("long")
-            .alias("n_documents"),
-            F.when(F.col("_uid").isNull(), F.lit(None))
-            .otherwise(F.coalesce(F.col("_first_len"), F.lit(0)))
-            .cast("long")
-            .alias("n_entries"),
-        )
+        F.col("user_id").alias("_uid"),
+        F.coalesce(F.size("recommendations"), F.lit(0)).cast("long").alias("_first_len"),
     )
 
-    # Listings and statistics: the prefix each request reads.
+    route = F.col("route")
+    is_lookup, is_listing, is_stats = route == LOOKUP_ROUTE, route == LISTING_ROUTE, route == STATS_ROUTE
     limit = F.coalesce(F.col("limit_param"), F.lit(DEFAULT_LIST_LIMIT)).cast("long")
     wanted = (
-        F.when(F.col("route") == STATS_ROUTE, F.least(F.lit(DEFAULT_STATS_SAMPLE).cast("long"), total))
-        .when(limit < 0, F.lit(None))
-        .when(limit == 0, total)
-        .otherwise(F.least(limit, total))
+        F.when(is_stats, F.least(F.lit(DEFAULT_STATS_SAMPLE).cast("long"), total))
+        .when(is_listing & (limit == 0), total)
+        .when(is_listing & (limit > 0), F.least(limit, total))
+    )
+    keyed = distinct.select(
+        "request_id",
+        "route",
+        limit.alias("_limit"),
+        F.when(is_lookup, parse_integer("user_id", 64)).alias("_uid"),
+        wanted.alias("_wanted"),
+    )
+    # One user may be requested far more than others, and most listings read
+    # the default prefix: both joins salt their heaviest keys.
+    joined = salted_join(salted_join(keyed, first, ["_uid"], "left"), prefix, ["_wanted"], "left")
+
+    invalid = (is_lookup & F.col("_uid").isNull()) | (is_listing & (F.col("_limit") < 0))
+    status = (
+        F.when(~(is_lookup | is_listing | is_stats), F.lit("unknown_route"))
+        .when(invalid, F.lit("invalid"))
+        .when(is_lookup & F.col("_first_len").isNull(), F.lit("not_found"))
+        .otherwise(F.lit("ok"))
     )
-    prefix_rows = (
-        distinct.where(F.col("route").isin(LISTING_ROUTE, STATS_ROUTE))
-        .withColumn("position", wanted)
-        .withColumn("_invalid", (F.col("route") == LISTING_ROUTE) & (limit < 0))
+    n_documents = (
+        F.when(invalid, F.lit(None))
+        .when(is_lookup, F.when(F.col("_first_len").isNull(), F.lit(0)).otherwise(F.lit(1)))
+        .when(is_stats, total)
+        .when(is_listing, F.col("_wanted"))
     )
-    # Most listings use the default limit, so one prefix length is requested
-    # far more than others: salt the heaviest ones.
-    prefixed = (
-        salted_join(prefix_rows, prefix, ["position"], "left")
-        .withColumnRenamed("position", "_wanted")
-        .select(
-            "request_id",
-            "route",
-            F.when(F.col("_invalid"), F.lit("invalid")).otherwise(F.lit("ok")).alias("status"),
-            F.when(F.col("_invalid"), F.lit(None))
-            .when(F.col("route") == STATS_ROUTE, total)
-            .otherwise(F.col("_wanted"))
-            .cast("long")
-            .alias("n_documents"),
-            F.when(F.col("_invalid"), F.lit(None))
-            .otherwise(F.coalesce(F.col("cum_entries"), F.lit(0)))
-            .cast("long")
-            .alias("n_entries"),
-        )
+    n_entries = (
+        F.when(invalid, F.lit(None))
+        .when(is_lookup, F.coalesce(F.col("_first_len"), F.lit(0)))
+        .when(is_listing | is_stats, F.coalesce(F.col("cum_entries"), F.lit(0)))
     )
-    others = distinct.where(~F.col("route").isin(LOOKUP_ROUTE, LISTING_ROUTE, STATS_ROUTE)).select(
+    return joined.select(
         "request_id",
         "route",
-        F.lit("unknown_route").alias("status"),
-        F.lit(None).cast("long").alias("n_documents"),
-        F.lit(None).cast("long").alias("n_entries"),
+        status.alias("status"),
+        n_documents.cast("long").alias("n_documents"),
+        n_entries.cast("long").alias("n_entries"),
     )
-    return lookups.unionByName(prefixed).unionByName(others)
 
 
 def popular_fallback(
