@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from shelfrank.functions.parsing import parse_integer
 from shelfrank.operators.ordering import sorted_positions
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import heavy_keys, salted_join
+from shelfrank.session import cut_lineage
 from shelfrank.schemas import ENTRY_LIST
 
 LOOKUP_ROUTE = "/recommendations/{user_id}"
@@ -266,16 +267,20 @@ def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
         .when(is_listing & (limit == 0), total)
         .when(is_listing & (limit > 0), F.least(limit, total))
     )
-    keyed = distinct.select(
-        "request_id",
-        "route",
-        limit.alias("_limit"),
-        F.when(is_lookup, parse_integer("user_id", 64)).alias("_uid"),
-        wanted.alias("_wanted"),
+    # Materialized once: both joins and their hot-key counts read it.
+    keyed = cut_lineage(
+        distinct.select(
+            "request_id",
+            "route",
+            limit.alias("_limit"),
+            F.when(is_lookup, parse_integer("user_id", 64)).alias("_uid"),
+            wanted.alias("_wanted"),
+        )
     )
     # One user may be requested far more than others, and most listings read
     # the default prefix: both joins salt their heaviest keys.
-    joined = salted_join(salted_join(keyed, first, ["_uid"], "left"), prefix, ["_wanted"], "left")
+    with_first = salted_join(keyed, first, ["_uid"], "left")
+    joined = salted_join(with_first, prefix, ["_wanted"], "left", heavy=heavy_keys(keyed, ["_wanted"]))
 
     invalid = (is_lookup & F.col("_uid").isNull()) | (is_listing & (F.col("_limit") < 0))
     status = (
@@ -358,7 +363,8 @@ def audit_recommendations(docs: DataFrame, seen: DataFrame, item_factors: DataFr
     duplicates = list_users(docs).agg(
         F.coalesce(F.sum(F.col("n_documents") - 1), F.lit(0)).cast("long").alias("duplicate_user")
     )
-    entries = document_entries(docs).select("user_id", "product_id")
+    # Materialized once: the seen and catalog checks and their hot keys read it.
+    entries = cut_lineage(document_entries(docs).select("user_id", "product_id"))
     seen_pairs = seen.select(F.col("user_id").cast("long").alias("user_id"), F.col("product_id").cast("int").alias("product_id"))
     seen_count = entries.join(seen_pairs, ["user_id", "product_id"], "left_semi").agg(
         F.count(F.lit(1)).alias("seen_product")
