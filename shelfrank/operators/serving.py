@@ -81,7 +81,8 @@ def latest_documents(docs: DataFrame) -> DataFrame:
 def superseded_documents(docs: DataFrame) -> DataFrame:
     """Documents that are not their user's latest: the ones publishing sets aside."""
     latest = latest_documents(docs).select("user_id", F.col("_id").alias("_latest"))
-    return docs.join(latest, "user_id").where(F.col("_id") != F.col("_latest")).drop("_latest")
+    # A user stored many times is a hot key of this join: salt it.
+    return salted_join(docs, latest, ["user_id"]).where(F.col("_id") != F.col("_latest")).drop("_latest")
 
 
 def count_documents(docs: DataFrame) -> DataFrame:
@@ -321,7 +322,7 @@ def popular_fallback(
         lookup_requests(requests)
         .select("user_id")
         .distinct()
-        .join(docs.select("user_id"), "user_id", "left_anti")
+        .join(docs.select("user_id").distinct(), "user_id", "left_anti")
     )
     raters = matrix.groupBy("product_id").agg(F.count_distinct("user_id").alias("n_raters"))
     top = raters.orderBy(F.desc("n_raters"), F.asc("product_id")).limit(top_n)
