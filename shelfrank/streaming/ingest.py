@@ -3,11 +3,13 @@
 Both jobs keep their running result in Spark's fault-tolerant state store
 (a streaming aggregation keyed by the output key, checkpointed with the source
 offsets) and emit, per micro-batch, only the keys whose value changed
-(``update`` output mode).  ``foreachBatch`` writes those rows into the table
-folder ``batch_id=<n>``, replacing that folder as a whole, so a batch replayed
-after a crash rewrites the very same rows: no batch is applied twice and none
-is skipped.  Readers merge the change log by key, keeping each key's latest
-batch, which equals a full rebuild.
+(``update`` output mode).  ``foreachBatch`` appends those rows to the table
+folder ``batch_id=<n>``.  A batch replayed after a crash carries the same
+offsets and state, so it can only add identical copies of rows already there,
+and a failed attempt leaves nothing visible (files appear at job commit).
+Readers merge the change log by key, keeping each key's latest batch (or its
+earliest time), so copies collapse: no batch counts twice and none is skipped,
+and the result equals a full rebuild.
 
 Table layout: ``changes/batch_id=<n>/`` (one folder per micro-batch) and
 ``compacted/v=<n>/`` (the merged state up to batch ``n``, written by
@@ -22,6 +24,8 @@ running mean over all time requires.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,8 +42,9 @@ def _batch_writer(table_dir: str):
     root = table_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Replacing the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+        # A replay appends identical rows under the same batch id; readers
+        # collapse them, so nothing written earlier is ever deleted.
+        batch.write.mode("append").parquet(f"{root}/changes/batch_id={batch_id}")
 
     return write
 
@@ -52,20 +57,29 @@ def _state_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     if not versions:
         return changes
     snap = spark.read.parquet(f"{root}/compacted/{versions[-1]}")
-    through = int(versions[-1].split("=", 1)[1])
+    through = _snapshot_batch(versions[-1])
     return snap.unionByName(changes.where(F.col("batch_id") > F.lit(through)))
 
 
+def _snapshot_batch(version: str) -> int:
+    return int(version.split("=", 1)[1].split("-", 1)[0])
+
+
 def _compact(spark: SparkSession, table_dir: str, merged: DataFrame) -> str | None:
-    """Write ``merged`` (the state up to the last batch) as a new snapshot."""
+    """Write ``merged`` (the state up to the last batch) as a new snapshot.
+
+    Each attempt writes its own uniquely named folder; an existing committed
+    snapshot of the same batch is reused, and nothing is ever overwritten.
+    """
     root = table_dir.rstrip("/")
     if not path_exists(spark, f"{root}/changes"):
         return None
-    last = spark.read.parquet(f"{root}/changes").agg(F.max("batch_id")).first()[0]
-    path = f"{root}/compacted/v={int(last):012d}"
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return path
-    merged.withColumn("batch_id", F.lit(int(last)).cast("int")).write.mode("overwrite").parquet(path)
+    last = int(spark.read.parquet(f"{root}/changes").agg(F.max("batch_id")).first()[0])
+    for version in committed_versions(spark, f"{root}/compacted"):
+        if _snapshot_batch(version) == last:
+            return f"{root}/compacted/{version}"
+    path = f"{root}/compacted/v={last:012d}-{uuid.uuid4().hex[:8]}"
+    merged.withColumn("batch_id", F.lit(last).cast("int")).write.mode("errorifexists").parquet(path)
     return path
 
 

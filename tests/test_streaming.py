@@ -68,10 +68,12 @@ def test_rating_upsert_equals_full_rebuild(spark, scratch):
     assert {(r.user_id, r.product_id): r.n_rows for r in got.collect()}[(3, 7)] == 2
 
 
-def test_replayed_batch_is_idempotent(spark, scratch):
+def test_replayed_batch_counts_once(spark, scratch):
     table = f"{scratch}/table"
     writer = ingest._batch_writer(table)
-    batch = spark.createDataFrame([(1, 2, 3.0, 1)], "user_id int, product_id int, rating_sum double, n_rows long")
+    batch = spark.createDataFrame([(1, 2, 6.0, 2)], "user_id int, product_id int, rating_sum double, n_rows long")
     writer(batch, 0)
-    writer(batch, 0)
-    assert spark.read.parquet(f"{table}/changes").count() == 1
+    writer(batch, 0)  # the same batch replayed after a crash
+    rows = ingest.read_rating_matrix(spark, table).collect()
+    assert [(r.user_id, r.product_id, r.rating, r.n_rows) for r in rows] == [(1, 2, 3.0, 2)]
+    assert ingest.compact_rating_matrix(spark, table) == ingest.compact_rating_matrix(spark, table)
