@@ -13,10 +13,12 @@ spans several product blocks, a final ``row_number`` keeps the overall top k;
 Spark plans it as a window group limit that also trims map-side, before the
 shuffle.
 
-Block sizes adapt to the table sizes (two scalar counts): product blocks hold up
-to ``max_item_block`` products, and users are split into enough blocks to keep
-every core busy without exceeding ``max_user_block`` users per block.  The
-shuffle volume is ``users * product_blocks + products * user_blocks`` rows.
+Block counts adapt to the table sizes (two scalar counts, one job).  The
+number of (user block, product block) groups keeps every core busy and each
+task's score matrix near ``MAX_GROUP_CELLS``; for a given number of groups the
+shuffle volume ``users * product_blocks + products * user_blocks`` is smallest
+when ``product_blocks`` is about ``sqrt(groups * products / users)``, so the
+two counts are balanced that way, within per-block memory bounds.
 """
 
 from __future__ import annotations
@@ -32,11 +34,16 @@ from pyspark.sql import types as T
 
 from shelfrank.schemas import RANKED
 
-MAX_USER_BLOCK = 65536
+# Users x products scored by one task (about a minute of numpy work).
+MAX_GROUP_CELLS = 5_000_000_000
+# Memory bounds of one block (rank-10 factors: 2M rows are 160 MB in float64).
+MAX_USER_BLOCK = 2_000_000
+MAX_ITEM_BLOCK = 2_000_000
+# Below these sizes splitting buys nothing.
 MIN_USER_BLOCK = 256
-MAX_ITEM_BLOCK = 65536
+MIN_ITEM_BLOCK = 4096
 # Upper bound on score-matrix cells held at once in one task (float64 cells).
-_CHUNK_CELLS = 4_000_000
+_CHUNK_CELLS = 8_000_000
 
 _EMPTY_FEATURES = T.ArrayType(T.FloatType())
 
@@ -45,9 +52,15 @@ def _empty_ranked(spark) -> DataFrame:
     return spark.createDataFrame([], RANKED)
 
 
-def _block_count(n: int, max_block: int, min_block: int, parallelism: int) -> int:
-    wanted = max(math.ceil(n / max_block), min(parallelism, math.ceil(n / min_block)))
-    return max(1, wanted)
+def plan_blocks(
+    n_users: int, n_items: int, parallelism: int, max_user_block: int, max_item_block: int
+) -> tuple[int, int]:
+    """(user blocks, product blocks) for the given table sizes and cluster."""
+    groups = max(parallelism, math.ceil(n_users * n_items / MAX_GROUP_CELLS))
+    ideal = round(math.sqrt(groups * n_items / n_users))
+    n_ib = max(math.ceil(n_items / max_item_block), min(ideal, math.ceil(n_items / MIN_ITEM_BLOCK)), 1)
+    n_ub = max(math.ceil(n_users / max_user_block), min(math.ceil(groups / n_ib), math.ceil(n_users / MIN_USER_BLOCK)), 1)
+    return n_ub, n_ib
 
 
 def _stack(features: pd.Series) -> np.ndarray:
@@ -159,8 +172,7 @@ def top_k_products(
         return _empty_ranked(spark)
 
     parallelism = spark.sparkContext.defaultParallelism
-    n_ub = _block_count(n_users, max_user_block, MIN_USER_BLOCK, parallelism)
-    n_ib = _block_count(n_items, max_item_block, max_item_block, 1)
+    n_ub, n_ib = plan_blocks(n_users, n_items, parallelism, max_user_block, max_item_block)
 
     def user_block(c):
         return F.pmod(F.xxhash64(c), F.lit(n_ub)).cast("int")
