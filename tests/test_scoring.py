@@ -108,3 +108,17 @@ def test_candidate_route_equals_masked_route(spark, sf001):
     masked = sorted(tuple(r) for r in rec.recommend_unseen(matrix, users, items, 5).collect())
     via = sorted(tuple(r) for r in rec.recommend_unseen_via_candidates(matrix, users, items, 5).collect())
     assert via == masked
+
+
+def test_block_plan_bounds_and_balance():
+    from shelfrank.operators.scoring import MAX_GROUP_CELLS, plan_blocks
+
+    assert plan_blocks(5000, 1500, 8, 2_000_000, 2_000_000) == (8, 1)
+    n_ub, n_ib = plan_blocks(300, 130, 8, 40, 32)
+    assert n_ub >= 8 and n_ib >= 5  # memory bounds win over everything else
+    users, items = 58_000_000, 15_000_000
+    n_ub, n_ib = plan_blocks(users, items, 8000, 2_000_000, 2_000_000)
+    assert users * items / (n_ub * n_ib) <= MAX_GROUP_CELLS * 1.01
+    balanced = users * n_ib + items * n_ub
+    assert balanced < users * (2 * n_ib) + items * (n_ub / 2)
+    assert balanced < users * (n_ib / 2) + items * (2 * n_ub)
