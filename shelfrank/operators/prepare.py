@@ -120,14 +120,19 @@ def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def cap_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (ties broken by scan order).
 
-    Positions come from a distributed ordering, so no task holds the kept rows
-    at once; the cap is an ingest bound, applied only where asked for.
+    Only the narrow sort key (plus a scan-order id) is ordered and
+    materialized; the n-th key becomes a cutoff and the full-width rows are
+    kept by a filter on the same scan, so the table itself is never copied.
+    The cap is an ingest bound, applied only where asked for.
     """
     from shelfrank.operators.ordering import sorted_positions
 
+    keys = [*order_by, "_seq"]
     seq = df.withColumn("_seq", F.monotonically_increasing_id())
-    positioned = sorted_positions(seq, [*order_by, "_seq"], position_col="_cap_pos")
-    return positioned.where(F.col("_cap_pos") <= n).drop("_cap_pos", "_seq")
+    positioned = sorted_positions(seq.select(*keys), keys, position_col="_cap_pos")
+    # The n-th key as a scalar subquery; none when the table has fewer rows.
+    bound = positioned.where(F.col("_cap_pos") == n).select(F.struct(*keys).alias("_bound")).scalar()
+    return seq.where(bound.isNull() | (F.struct(*keys) <= bound)).drop("_seq")
 
 
 def review_interactions(reviews: DataFrame) -> DataFrame:

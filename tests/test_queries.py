@@ -125,4 +125,10 @@ def test_approx_entity_counts_within_two_percent(spark, sf001):
 
 def test_cap_rows_keeps_all_rows_under_the_cap(spark, sf001):
     assert vq.cap_rows(spark, sf001).count() == duck(sf001).execute("SELECT count(*) FROM reviews").fetchone()[0]
-    assert vq.cap_rows(spark, sf001, limit=100).count() == 100
+    kept = vq.cap_rows(spark, sf001, limit=100)
+    assert kept.count() == 100
+    latest_kept = kept.agg({"loaded_at": "max"}).first()[0]
+    earlier = duck(sf001).execute(
+        "SELECT count(*) FROM reviews WHERE loaded_at < ?", [latest_kept]
+    ).fetchone()[0]
+    assert earlier < 100  # nothing that arrived before a kept row was dropped
