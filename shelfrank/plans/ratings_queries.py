@@ -196,8 +196,14 @@ def _model(spark: SparkSession, data_dir: str) -> model_ops.FactorModel:
 
 
 def prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating matrix: valid rows, one per pair, mean rating as float."""
-    return _matrix(spark, data_dir)
+    """The rating matrix: valid rows, one per pair, mean rating as float.
+
+    Runs the preparation job: it counts rows read, valid rows and pairs in the
+    same pass and fails when no valid row remains.
+    """
+    from shelfrank.plans.jobs import prepare_ratings as prepare_job
+
+    return prepare_job(tables.ratings_feed(spark, data_dir)).matrix
 
 
 def coerce_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
