@@ -1,4 +1,4 @@
-"""Contract schemas shared by readers, writers and operators."""
+"""File and table schemas shared by readers, writers and operators."""
 
 from __future__ import annotations
 
