@@ -324,7 +324,8 @@ def popular_fallback(
         .distinct()
         .join(docs.select("user_id").distinct(), "user_id", "left_anti")
     )
-    raters = matrix.groupBy("product_id").agg(F.count_distinct("user_id").alias("n_raters"))
+    # The matrix holds one row per (user, product), so rows per product are its raters.
+    raters = matrix.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_raters"))
     top = raters.orderBy(F.desc("n_raters"), F.asc("product_id")).limit(top_n)
     # The popular list has at most top_n rows; pack it into one array value and
     # attach it to every cold user as a literal-sized column, not a join.
