@@ -28,6 +28,9 @@ LISTING_ROUTE = "/recommendations"
 STATS_ROUTE = "/recommendations/stats"
 DEFAULT_LIST_LIMIT = 100
 DEFAULT_STATS_SAMPLE = 10
+# Prefixes up to this many documents are taken with one bounded top-k; longer
+# ones are numbered by distributed ordering instead of passing through one task.
+BOUNDED_PREFIX = 100_000
 
 _POPULAR = T.StructType(
     [
@@ -162,8 +165,11 @@ def exclude_seen_entries(docs: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _ordered_prefix(docs: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` documents in (user_id, _id) order, as a bounded top-n."""
-    return docs.orderBy("user_id", "_id").limit(n)
+    """The first ``n`` documents in (user_id, _id) order."""
+    if n <= BOUNDED_PREFIX:
+        return docs.orderBy("user_id", "_id").limit(n)
+    positioned = sorted_positions(docs, ["user_id", "_id"], position_col="_prefix_pos")
+    return positioned.where(F.col("_prefix_pos") <= n).drop("_prefix_pos")
 
 
 def list_recommendations(docs: DataFrame, limit: int = DEFAULT_LIST_LIMIT) -> DataFrame:
@@ -171,11 +177,13 @@ def list_recommendations(docs: DataFrame, limit: int = DEFAULT_LIST_LIMIT) -> Da
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
     shaped = docs.select("_id", "user_id", conformed_entries().alias("recommendations"))
-    if limit == 0:
+    if limit == 0 or limit > BOUNDED_PREFIX:
         positioned = sorted_positions(shaped, ["user_id", "_id"])
+        if limit:
+            positioned = positioned.where(F.col("position") <= limit)
     else:
         top = _ordered_prefix(shaped, limit)
-        # At most ``limit`` rows: numbering them in one task is bounded work.
+        # At most BOUNDED_PREFIX rows: numbering them in one task is bounded work.
         positioned = top.withColumn("position", F.row_number().over(Window.orderBy("user_id", "_id")))
     return positioned.select(F.col("position").cast("int").alias("position"), "user_id", "recommendations")
 

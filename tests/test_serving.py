@@ -135,3 +135,15 @@ def test_popular_fallback_for_cold_users(spark):
     )
     rows = serving.popular_fallback(requests, docs, matrix, top_n=2).orderBy("rank").collect()
     assert [(r.user_id, r.rank, r.product_id, r.n_raters) for r in rows] == [(8, 1, 5, 2), (8, 2, 7, 2)]
+
+
+def test_long_prefixes_use_distributed_positions(spark, monkeypatch):
+    docs = _docs(spark).unionByName(
+        spark.createDataFrame([(f"b{i}", 10 + i, [(1, 1.0)], None) for i in range(20)], DOC)
+    )
+    expected = [r.user_id for r in serving.list_recommendations(docs, 15).orderBy("position").collect()]
+    stats = serving.recommendation_stats(docs, sample=15).first()
+    monkeypatch.setattr(serving, "BOUNDED_PREFIX", 4)
+    got = serving.list_recommendations(docs, 15).orderBy("position").collect()
+    assert [r.user_id for r in got] == expected and [r.position for r in got] == list(range(1, 16))
+    assert serving.recommendation_stats(docs, sample=15).first() == stats
