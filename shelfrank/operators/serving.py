@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from shelfrank.functions.parsing import parse_integer
 from shelfrank.operators.ordering import sorted_positions
-from shelfrank.operators.skew import heavy_keys, salted_join
+from shelfrank.operators.skew import HEAVY_KEY_LIMIT, heavy_keys, salted_join
 from shelfrank.session import cut_lineage
 from shelfrank.schemas import ENTRY_LIST
 
@@ -99,12 +99,20 @@ def list_users(docs: DataFrame) -> DataFrame:
 
 
 def find_duplicate_documents(docs: DataFrame) -> DataFrame:
-    """Users stored more than once: count, their ``_id`` values sorted, the kept one."""
-    return (
-        docs.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n_documents"), F.sort_array(F.collect_list("_id")).alias("doc_ids"))
-        .where(F.col("n_documents") > 1)
-        .withColumn("kept_id", F.array_max("doc_ids"))
+    """Users stored more than once: count, their ``_id`` values sorted, the kept one.
+
+    Counting is combined map-side; only documents of duplicated users (found by
+    a salted semi join) reach the id collection.
+    """
+    counts = docs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_documents"))
+    duplicated = counts.where(F.col("n_documents") > 1)
+    heavy = counts.orderBy(F.desc("n_documents"), "user_id").limit(HEAVY_KEY_LIMIT).withColumnRenamed(
+        "n_documents", "_n"
+    )
+    dup_docs = salted_join(docs.select("user_id", "_id"), duplicated.select("user_id"), ["user_id"], "left_semi", heavy=heavy)
+    ids = dup_docs.groupBy("user_id").agg(F.sort_array(F.collect_list("_id")).alias("doc_ids"))
+    return duplicated.join(ids, "user_id").select(
+        "user_id", "n_documents", "doc_ids", F.array_max("doc_ids").alias("kept_id")
     )
 
 
