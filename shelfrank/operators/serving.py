@@ -361,7 +361,10 @@ def audit_recommendations(docs: DataFrame, seen: DataFrame, item_factors: DataFr
 
     Rules: ``duplicate_user``, ``null_list``, ``empty_list``, ``null_score``,
     ``unsorted_list``, ``repeated_product``, ``seen_product``, ``unknown_product``.
+    The documents are read once: the projection every rule needs is
+    materialized and all counts read it.
     """
+    docs = cut_lineage(docs.select("_id", "user_id", "recommendations"))
     recs = F.col("recommendations")
     scores = F.filter(F.transform(recs, lambda e: e["score"]), lambda s: s.isNotNull())
     unsorted = F.exists(
@@ -381,8 +384,7 @@ def audit_recommendations(docs: DataFrame, seen: DataFrame, item_factors: DataFr
     duplicates = list_users(docs).agg(
         F.coalesce(F.sum(F.col("n_documents") - 1), F.lit(0)).cast("long").alias("duplicate_user")
     )
-    # Materialized once: the seen and catalog checks and their hot keys read it.
-    entries = cut_lineage(document_entries(docs).select("user_id", "product_id"))
+    entries = document_entries(docs).select("user_id", "product_id")
     seen_pairs = seen.select(F.col("user_id").cast("long").alias("user_id"), F.col("product_id").cast("int").alias("product_id"))
     seen_count = entries.join(seen_pairs, ["user_id", "product_id"], "left_semi").agg(
         F.count(F.lit(1)).alias("seen_product")
