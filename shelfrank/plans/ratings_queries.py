@@ -329,7 +329,8 @@ def to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unseen top five of the users named in the lookup request log only."""
     requested = lookup_requests(tables.user_requests(spark, data_dir), bits=32).select("user_id")
-    seen = prep.seen_pairs(tables.ratings_feed(spark, data_dir))
+    # Read twice (hot-user count, then the join): materialized once.
+    seen = cut_lineage(prep.seen_pairs(tables.ratings_feed(spark, data_dir)))
     return rec.recommend_for_users(
         requested, seen, tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir), 5
     )
