@@ -11,19 +11,23 @@ block.  Only rows with an equal block are multiplied, block by block again,
 and a pair is given up as soon as the columns that are left can't bring its
 count up to the bound.
 
-Documents with equal rows are one node.  Instead of all pairs of a group, each
-node is first compared with the group's most central one; pairs that are
-connected by then need no comparison, all others get one.
+Documents with equal rows are one node.  All nodes with an equal block are
+multiplied in the group of the most central one among them; large groups are
+cut into blocks of rows, and each two blocks are a task of their own.  Of the
+links a task finds, it returns as many as connect the same nodes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import bytes_of, map_batches, read_table, written
+from shelfrank.llm.common import arrow_schema, bytes_of, map_batches, read_table, to_batch, written
 from shelfrank.llm.graph import components
 
 WIDTH = 5
@@ -33,10 +37,9 @@ PERCENT = 80
 # them with a chance of about one in a million, closer pairs far less often.
 BLOCKS = 32
 STEP = 1.25
-# Columns multiplied between two looks at the bound.
+# Columns multiplied between two looks at the bound, and rows in a block.
 COLUMNS = 4096
-# Passes that compare with one node of a group, before the rest is compared in full.
-HUB_PASSES = 4
+ROWS = 400
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -111,21 +114,56 @@ def block_keys(row: np.ndarray) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def linked(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether enough columns are common; stops once the rest can't reach the bound."""
-    if len(a) > len(b):
-        a, b = b, a
-    least = -(-PERCENT * (len(a) + len(b)) // (100 + PERCENT))
-    if len(a) < least:
-        return False
-    count = 0
-    for at in range(0, len(a), COLUMNS):
-        part = a[at : at + COLUMNS]
-        place = np.minimum(np.searchsorted(b, part), len(b) - 1)
-        count += int((b[place] == part).sum())
-        if count + len(a) - at - len(part) < least:
-            return False
-    return count >= least
+def multiply(rows: list[np.ndarray], n_left: int) -> np.ndarray:
+    """Which of the first ``n_left`` rows link with which of the others; with all rows, if that is all of them.
+
+    Counts common columns, some columns at a time.  A row is given up once the
+    columns that are left can't bring any of its counts up to the bound.
+    """
+    size = np.array([len(r) for r in rows])
+    right = slice(0 if n_left == len(rows) else n_left, None)
+    need = -(-PERCENT * (size[:n_left, None] + size[None, right]) // (100 + PERCENT))
+    _, column, often = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(rows)), size)
+    common = often[column] > 1
+    # Columns of one row alone add nothing.
+    number = np.cumsum(often > 1) - 1
+    column, row = number[column[common]], row[common]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    count = np.zeros(need.shape, np.float32)
+    left = np.bincount(row, minlength=len(rows))
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        begin, end = np.searchsorted(column, (at, at + COLUMNS))
+        block = np.zeros((len(rows), COLUMNS), np.float32)
+        block[row[begin:end], column[begin:end] - at] = 1
+        alive = (count + np.minimum(left[:n_left, None], left[None, right]) >= need).any(axis=1)
+        if not alive.any():
+            break
+        count[alive] += block[:n_left][alive] @ block[right].T
+        left -= np.bincount(row[begin:end], minlength=len(rows))
+    return count >= need
+
+
+def connect(links: np.ndarray, n_left: int, n: int) -> list[tuple[int, int]]:
+    """Pairs of rows that connect the same rows as all ``links`` do."""
+    full = np.zeros((n, n), bool)
+    full[:n_left, (0 if n_left == n else n_left) :] = links
+    full |= full.T
+    new, pairs = np.ones(n, bool), []
+    for root in range(n):
+        if not new[root]:
+            continue
+        reached = np.zeros(n, bool)
+        reached[root] = True
+        front = reached
+        while front.any():
+            front = full[front].any(axis=0) & ~reached
+            reached |= front
+        new &= ~reached
+        reached[root] = False
+        pairs += [(root, other) for other in np.flatnonzero(reached).tolist()]
+    return pairs
 
 
 def describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -168,22 +206,45 @@ def rows_of(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> D
     return map_batches(texts, "node bigint, row binary", scan)
 
 
-def compare(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of ``pairs (a, b)`` that link."""
-    side = lambda name: rows.select(F.col("node").alias(name), F.col("row").alias(f"row_{name}"))
-
-    def scan(batch) -> dict:
-        row = lambda x: np.frombuffer(x.as_buffer(), np.uint64)
-        good = [linked(row(a), row(b)) for a, b in zip(batch.column("row_a"), batch.column("row_b"))]
-        return {c: batch.column(c).filter(_mask(good)) for c in ("a", "b")}
-
-    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), "a bigint, b bigint", scan)
-
-
-def _mask(values: list[bool]):
-    import pyarrow as pa
-
-    return pa.array(values, pa.bool_())
+def find_links(groups: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(a, b)`` that connect the linked nodes of every group in ``groups (hub, node)``."""
+    blocks = groups.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / ROWS).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("node", "hub"), F.col("blocks")).cast("int")
+    placed = (
+        groups.join(blocks, "hub").withColumn("mine", mine)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("node", "hub", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine")
+        .join(rows, "node")
+    )
+    target = arrow_schema(groups.sparkSession, "a bigint, b bigint")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, nodes, held, n_left, found = None, [], [], 0, []
+
+        def done() -> None:
+            if len(nodes) > 1:
+                left = n_left if 0 < n_left < len(nodes) else len(nodes)
+                pairs = connect(multiply(held, left), left, len(nodes))
+                found.extend((nodes[a], nodes[b]) for a, b in pairs)
+
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("hub", "i", "j", "mine", "node", "row")]
+            for hub, i, j, block, node, row in zip(*columns):
+                if (hub, i, j) != task:
+                    done()
+                    task, nodes, held, n_left = (hub, i, j), [], [], 0
+                nodes.append(node)
+                held.append(np.frombuffer(row, np.uint64))
+                n_left += block == i
+            if len(found) > 100_000:
+                yield to_batch(dict(zip("ab", zip(*found))), target)
+                found.clear()
+        done()
+        yield to_batch(dict(zip("ab", zip(*found) if found else ([], []))), target)
+
+    n = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = placed.repartition(n, "hub", "i", "j").sortWithinPartitions("hub", "i", "j", "mine", "node")
+    return dealt.mapInArrow(scan, "a bigint, b bigint")
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -199,44 +260,13 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = written(blocks.join(shared, "key").distinct(), "shared-blocks")
     # The most central node of a group has the most company over all its blocks.
     central = members.groupBy("node").agg(F.sum("n").alias("rank"))
+    hubs = members.join(central, "node").groupBy("key").agg(F.max(F.struct("rank", "node"))["node"].alias("hub"))
+    groups = written(members.join(hubs, "key").select("hub", "node").distinct(), "row-groups")
     ids = known.join(central, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
-    rows = written(rows_of(docs, ids, id_col, text_col).join(central, "node", "left_semi").dropDuplicates(["node"]), "shingle-rows")
-
-    members = written(members.join(central, "node").select("key", "node", "n_shingles", "rank", F.col("node").alias("component")), "block-members")
-    links = None
-    for k in range(HUB_PASSES + 1):
-        # Only groups that still hold several components need comparisons.
-        split = members.groupBy("key").agg(
-            F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("n"),
-            F.max(F.struct("rank", "node", "component", "n_shingles")).alias("hub"),
-        ).where("_low <> _high").select("key", "n", "hub")
-        size = split.agg(F.count(F.lit(1)), F.sum("n"), F.sum(F.col("n") * F.col("n"))).first()
-        if not size[0]:
-            break
-        in_full = k == HUB_PASSES or size[2] <= 8 * size[1]
-        fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
-        left = members.join(split.select("key", "hub"), "key")
-        if in_full:
-            other = left.select("key", F.col("node").alias("b"), F.col("component").alias("_cb"), F.col("n_shingles").alias("n_b"))
-            pairs = left.select("key", F.col("node").alias("a"), F.col("component").alias("_ca"), F.col("n_shingles").alias("n_a")).join(other, "key").where("_ca < _cb")
-        else:
-            pairs = left.select(
-                F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("_ca"),
-                F.col("hub.node").alias("b"), F.col("hub.n_shingles").alias("n_b"), F.col("hub.component").alias("_cb"),
-            ).where("_ca <> _cb")
-        found = written(compare(pairs.where(fits).select("a", "b").distinct(), rows), "links")
-        links = found if links is None else links.unionByName(found)
-        if in_full:
-            break
-        groups = components(links)
-        members = written(
-            members.drop("component").join(groups, "node", "left")
-            # Another node leads the next pass.
-            .withColumn("component", F.coalesce("component", "node")).withColumn("rank", F.xxhash64("node", F.lit(k))), "block-members",
-        )
+    rows = rows_of(docs, ids, id_col, text_col).dropDuplicates(["node"])
+    links = components(find_links(groups, rows))
     nodes = known.select("id", "n_shingles", "node")
-    if links is not None:
-        nodes = nodes.join(components(links), "node", "left").withColumn("node", F.coalesce("component", "node"))
+    nodes = nodes.join(links, "node", "left").withColumn("node", F.coalesce("component", "node"))
     smallest = nodes.where("node is not null").groupBy("node").agg(F.min("id").alias("component_id"))
     return nodes.join(smallest, "node", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
