@@ -8,6 +8,7 @@ given as factor tables and a model just trained are evaluated the same way.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -102,6 +103,16 @@ def als_estimator(
     )
 
 
+def factor_blocks(n_ratings: int) -> int:
+    """User blocks, and as many product blocks, for so many ratings.
+
+    Every task of the solver's first step holds a buffer for each pair of
+    blocks, so the count grows with the square root: 10 blocks up to five
+    million ratings, about 1,400 for a hundred billion.
+    """
+    return max(10, math.isqrt(n_ratings // 50_000) + 1)
+
+
 def fit_als(
     ratings: DataFrame,
     rank: int = 10,
@@ -113,13 +124,11 @@ def fit_als(
 ) -> ALSModel:
     """Fit ALS to a rating matrix ``(user_id, product_id, rating)``.
 
-    By default the factor blocks follow the cluster's default parallelism, so
-    every core solves a share of each half-iteration (a fixed small count
-    would leave a large cluster idle).
+    By default the number of factor blocks follows the number of ratings.
     """
     spark = ratings.sparkSession
     _checkpointing(spark)
-    blocks = num_blocks or max(1, spark.sparkContext.defaultParallelism)
+    blocks = num_blocks or factor_blocks(ratings.count())
     return als_estimator(rank, max_iter, reg_param, nonnegative, seed, blocks).fit(ratings)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.parsing import parse_finite_float, parse_integer
 from shelfrank.operators.ordering import dense_codes_by_kind
-from shelfrank.operators.skew import HEAVY_KEY_LIMIT, heavy_keys, salted_join
+from shelfrank.operators.skew import ROWS_PER_TASK, heavy_keys, salted_join
 from shelfrank.schemas import RATING_COLUMNS
 from shelfrank.session import cut_lineage
 
@@ -89,7 +89,7 @@ def rating_matrix(raw: DataFrame) -> DataFrame:
 
 def seen_pairs(raw: DataFrame) -> DataFrame:
     """Distinct (user_id, product_id) of usable rows: products a user has rated."""
-    return valid_ratings(raw).select("user_id", "product_id").distinct()
+    return distinct_keys(valid_ratings(raw), ["user_id", "product_id"])
 
 
 # ---------------------------------------------------------------- reviews feed
@@ -161,7 +161,7 @@ def filter_by_support(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     supported = counts.where(F.col("_n") >= min_rows).select(key)
-    heavy = counts.orderBy(F.desc("_n"), key).limit(HEAVY_KEY_LIMIT)
+    heavy = counts.where(F.col("_n") > ROWS_PER_TASK)
     return salted_join(df, supported, [key], "left_semi", heavy=heavy).select(*df.columns)
 
 
@@ -189,8 +189,8 @@ def support_filter(
     is materialized to the shared checkpoint folder before the products' level
     counts it; the caller materializes ``triples`` the same way.
     """
-    active = cut_lineage(filter_by_support(triples, user_col, min_user))
-    return filter_by_support(active, product_col, min_product)
+    active = cut_lineage(filter_active_users(triples, min_user, user_col))
+    return filter_supported_products(active, min_product, product_col)
 
 
 def clean_reviews(reviews: DataFrame, min_user: int = 5, min_product: int = 5) -> DataFrame:

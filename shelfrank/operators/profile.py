@@ -6,12 +6,12 @@ driver.  Distinct counts are exact unless the name says ``approx``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketches used for approximate
-# distinct counts: 0.4% keeps a 2% error bound five deviations away.
-APPROX_RSD = 0.004
+# Registers (as a power of two) of the sketches for approximate distinct counts:
+# a standard error of 0.4 % keeps a 2 % error bound five deviations away.
+SKETCH_SIZE = 16
 
 
 def entity_counts(ratings: DataFrame) -> DataFrame:
@@ -75,20 +75,24 @@ def top_products(interactions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_entity_counts(reviews: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_entity_counts(reviews: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Sketch-based distinct reviewers, products and pairs; exact row count.
 
-    One pass with HyperLogLog++ sketches of fixed size; suited to profiling
+    One pass with HyperLogLog sketches of fixed size; suited to profiling
     inputs too large for exact distinct counts.
     """
     pair = F.when(
         F.col("reviewer_id").isNotNull() & F.col("asin").isNotNull(),
         F.concat_ws("\u0000", "reviewer_id", "asin"),
     )
+
+    def estimate(column) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_size)), F.lit(0)).cast("long")
+
     return reviews.agg(
-        F.approx_count_distinct("reviewer_id", rsd).alias("n_reviewers"),
-        F.approx_count_distinct("asin", rsd).alias("n_products"),
-        F.approx_count_distinct(pair, rsd).alias("n_pairs"),
+        estimate(F.col("reviewer_id")).alias("n_reviewers"),
+        estimate(F.col("asin")).alias("n_products"),
+        estimate(pair).alias("n_pairs"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 

@@ -6,9 +6,8 @@ best first) and ``generated_at``.  A user may have been stored twice.  These
 operators answer what the lookup, listing and statistics endpoints answer,
 for whole request logs at once, plus the checks run before publishing.
 
-Document order is ``(user_id, _id)``.  Prefix questions ("the first N
-documents") are answered with a bounded top-N selection when N is small, and
-with distributed positions and running sums (see ``ordering``) when N is "all".
+Document order is ``(user_id, _id)``.  Listings and per-request answers use
+distributed positions and running sums (see ``ordering``).
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 
 from shelfrank.functions.parsing import parse_integer
 from shelfrank.operators.ordering import sorted_positions
-from shelfrank.operators.skew import HEAVY_KEY_LIMIT, heavy_keys, salted_join
+from shelfrank.operators.skew import ROWS_PER_TASK, heavy_keys, salted_join
 from shelfrank.session import cut_lineage
 from shelfrank.schemas import ENTRY_LIST
 
@@ -28,9 +27,6 @@ LISTING_ROUTE = "/recommendations"
 STATS_ROUTE = "/recommendations/stats"
 DEFAULT_LIST_LIMIT = 100
 DEFAULT_STATS_SAMPLE = 10
-# Prefixes up to this many documents are taken with one bounded top-k; longer
-# ones are numbered by distributed ordering instead of passing through one task.
-BOUNDED_PREFIX = 100_000
 
 _POPULAR = T.StructType(
     [
@@ -45,6 +41,11 @@ def _empty_entries() -> Column:
     return F.array().cast(ENTRY_LIST)
 
 
+def _length(recs: Column) -> Column:
+    """Entries of a list, 0 for a null one; ``size(null)`` depends on the session's settings."""
+    return F.when(recs.isNull(), F.lit(0)).otherwise(F.size(recs))
+
+
 def conformed_entries(recs: Column | str = "recommendations") -> Column:
     """Entries reduced to ``(product_id int, score double)``; a null list becomes []."""
     recs = F.col(recs) if isinstance(recs, str) else recs
@@ -106,9 +107,7 @@ def find_duplicate_documents(docs: DataFrame) -> DataFrame:
     """
     counts = docs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_documents"))
     duplicated = counts.where(F.col("n_documents") > 1)
-    heavy = counts.orderBy(F.desc("n_documents"), "user_id").limit(HEAVY_KEY_LIMIT).withColumnRenamed(
-        "n_documents", "_n"
-    )
+    heavy = counts.where(F.col("n_documents") > ROWS_PER_TASK).withColumnRenamed("n_documents", "_n")
     dup_docs = salted_join(docs.select("user_id", "_id"), duplicated.select("user_id"), ["user_id"], "left_semi", heavy=heavy)
     ids = dup_docs.groupBy("user_id").agg(F.sort_array(F.collect_list("_id")).alias("doc_ids"))
     return duplicated.join(ids, "user_id").select(
@@ -150,14 +149,16 @@ def product_reach(docs: DataFrame) -> DataFrame:
 
 
 def rank_entries(docs: DataFrame) -> DataFrame:
-    """Re-number each list's entries by score (nulls last), then product id, then position."""
-    order = Window.partitionBy("_id").orderBy(
-        F.col("score").desc_nulls_last(), F.asc("product_id"), F.asc("position")
-    )
-    return (
-        document_entries(docs)
-        .withColumn("rank", F.row_number().over(order).cast("int"))
-        .select("_id", "user_id", "product_id", "score", "rank")
+    """Re-number each list's entries by score (nulls last), then product id, then position.
+
+    Lists are sorted where they lie, so nothing is shuffled.
+    """
+    keyed = F.transform("recommendations", lambda e, i: F.struct(
+        e["score"].isNull().alias("unscored"), (-e["score"].cast("double")).alias("worst"),
+        e["product_id"].cast("int").alias("product_id"), i.alias("position"), e["score"].cast("double").alias("score"),
+    ))
+    return docs.select("_id", "user_id", F.posexplode(F.array_sort(keyed)).alias("_rank", "_entry")).select(
+        "_id", "user_id", "_entry.product_id", "_entry.score", (F.col("_rank") + 1).cast("int").alias("rank")
     )
 
 
@@ -174,10 +175,7 @@ def exclude_seen_entries(docs: DataFrame, seen: DataFrame) -> DataFrame:
 
 def _ordered_prefix(docs: DataFrame, n: int) -> DataFrame:
     """The first ``n`` documents in (user_id, _id) order."""
-    if n <= BOUNDED_PREFIX:
-        return docs.orderBy("user_id", "_id").limit(n)
-    positioned = sorted_positions(docs, ["user_id", "_id"], position_col="_prefix_pos")
-    return positioned.where(F.col("_prefix_pos") <= n).drop("_prefix_pos")
+    return docs.orderBy("user_id", "_id").limit(n)
 
 
 def list_recommendations(docs: DataFrame, limit: int = DEFAULT_LIST_LIMIT) -> DataFrame:
@@ -185,19 +183,14 @@ def list_recommendations(docs: DataFrame, limit: int = DEFAULT_LIST_LIMIT) -> Da
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
     shaped = docs.select("_id", "user_id", conformed_entries().alias("recommendations"))
-    if limit == 0 or limit > BOUNDED_PREFIX:
-        positioned = sorted_positions(shaped, ["user_id", "_id"])
-        if limit:
-            positioned = positioned.where(F.col("position") <= limit)
-    else:
-        top = _ordered_prefix(shaped, limit)
-        # At most BOUNDED_PREFIX rows: numbering them in one task is bounded work.
-        positioned = top.withColumn("position", F.row_number().over(Window.orderBy("user_id", "_id")))
+    positioned = sorted_positions(shaped, ["user_id", "_id"])
+    if limit:
+        positioned = positioned.where(F.col("position") <= limit)
     return positioned.select(F.col("position").cast("int").alias("position"), "user_id", "recommendations")
 
 
 def _entry_stats(recs: Column) -> tuple[Column, Column]:
-    n_entries = F.coalesce(F.size(recs), F.lit(0))
+    n_entries = _length(recs)
     score_sum = F.aggregate(
         F.coalesce(recs, _empty_entries()),
         F.lit(0.0).cast("double"),
@@ -267,13 +260,13 @@ def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
     the document prefix they read (one table of positions for every prefix).
     """
     distinct = requests.dropDuplicates(["request_id"]).select("request_id", "route", "user_id", "limit_param")
-    shaped = docs.select("_id", "user_id", F.coalesce(F.size("recommendations"), F.lit(0)).alias("_len"))
+    shaped = docs.select("_id", "user_id", _length(F.col("recommendations")).alias("_len"))
     positioned = sorted_positions(shaped, ["user_id", "_id"], running_sums={"cum_entries": F.col("_len")})
     prefix = positioned.select(F.col("position").alias("_wanted"), F.col("cum_entries"))
     total = docs.agg(F.count(F.lit(1)).alias("n")).scalar()
     first = first_documents(docs).select(
         F.col("user_id").alias("_uid"),
-        F.coalesce(F.size("recommendations"), F.lit(0)).cast("long").alias("_first_len"),
+        _length(F.col("recommendations")).cast("long").alias("_first_len"),
     )
 
     route = F.col("route")

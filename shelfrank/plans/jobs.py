@@ -18,7 +18,14 @@ from shelfrank.config import RecommenderConfig
 from shelfrank.functions.parsing import parse_finite_float, parse_integer
 from shelfrank.operators.model import FactorModel, evaluate_and_refit
 from shelfrank.operators.ordering import dense_codes_by_kind
-from shelfrank.operators.prepare import apply_codes, average_pairs, clean_reviews
+from shelfrank.operators.prepare import (
+    apply_codes,
+    average_pairs,
+    clean_reviews,
+    normalize_headers,
+    require_columns,
+    select_interactions,
+)
 from shelfrank.operators.profile import dataset_summary
 from shelfrank.operators.recommend import documents_for_users
 from shelfrank.session import path_exists
@@ -52,7 +59,7 @@ def prepare_ratings(raw: DataFrame) -> PreparedRatings:
     matrix (``observe``), so the input is scanned once.  Fails when no valid
     row remains.
     """
-    typed = raw.select(
+    typed = require_columns(normalize_headers(raw)).select(
         parse_integer("user_id").alias("user_id"),
         parse_integer("product_id").alias("product_id"),
         parse_finite_float("rating").alias("rating"),
@@ -74,6 +81,12 @@ def prepare_ratings(raw: DataFrame) -> PreparedRatings:
     return PreparedRatings(matrix, int(metrics["n_read"]), int(metrics["n_valid"]), int(n_pairs))
 
 
+def write_report(spark: SparkSession, path: str, **figures: int) -> None:
+    """Write a job's counts as one JSON line, overwriting."""
+    schema = ", ".join(f"{name} long" for name in figures)
+    spark.createDataFrame([tuple(figures.values())], schema).coalesce(1).write.mode("overwrite").json(path)
+
+
 @dataclass
 class PreparedReviews:
     """Outputs of review preparation."""
@@ -93,7 +106,7 @@ def prepare_reviews(
     """Clean reviews, code their keys, and write the ratings file and its companions.
 
     Writes ``ratings/`` (headed CSV), ``codes/kind=user`` and
-    ``codes/kind=product`` (Parquet dictionaries, key to code, in one write)
+    ``codes/kind=product`` (Parquet dictionaries, key to code)
     and ``summary/`` (text), then reads the ratings file back to report its
     row count and header.
     """
@@ -103,15 +116,16 @@ def prepare_reviews(
     keys = cleaned.select(F.lit("user").alias("kind"), F.col("reviewer_id").alias("key")).unionByName(
         cleaned.select(F.lit("product").alias("kind"), F.col("asin").alias("key"))
     )
-    dense_codes_by_kind(keys).write.mode("overwrite").partitionBy("kind").parquet(f"{out}/codes")
+    codes = dense_codes_by_kind(keys)
+    for kind in ("user", "product"):
+        # A folder of its own each, which exists even if no review is left.
+        codes.where(F.col("kind") == kind).drop("kind").write.mode("overwrite").parquet(f"{out}/codes/kind={kind}")
     users = spark.read.parquet(f"{out}/codes/kind=user")
     products = spark.read.parquet(f"{out}/codes/kind=product")
     write_ratings_csv(apply_codes(cleaned, users, products), f"{out}/ratings")
     # Codes are a bijection of keys, so the figures of the source-keyed rows
     # are the figures of the written file.
-    as_interactions = cleaned.select(
-        F.col("reviewer_id").alias("user_id"), F.col("asin").alias("product_id"), F.col("overall").alias("rating")
-    )
+    as_interactions = select_interactions(cleaned, "reviewer_id", "asin", "overall")
     write_summary(summary_figures(dataset_summary(as_interactions)), f"{out}/summary")
     cleaned.unpersist()
     interactions = spark.read.option("header", "true").schema(
@@ -150,11 +164,12 @@ def train_and_recommend(
     """Evaluate, refit on all pairs, recommend unseen top-N, export and save.
 
     ``matrix`` is a rating matrix ``(user_id, product_id, rating)``.  Writes
-    ``recommendations/`` (JSON Lines ordered by user) and, unless switched off,
-    ``model/``.
+    ``recommendations/`` (JSON Lines ordered by user), ``metrics/`` (hold-out
+    error and counts, one JSON line) and, unless switched off, ``model/``.
     """
     out = out_dir.rstrip("/")
     final, metrics = evaluate_and_refit(matrix, config)
+    metrics.coalesce(1).write.mode("overwrite").json(f"{out}/metrics")
     model = FactorModel.from_als(final)
     docs = documents_for_users(matrix, model.user_factors, model.item_factors, config.top_n)
     export_path = f"{out}/recommendations"
@@ -203,6 +218,7 @@ def refresh_recommendations(
         f"{out}/recommendations"
     )
     version = publish_snapshot(exported, f"{out}/served")
+    write_report(spark, f"{out}/report", n_written=n_written)
     return exported, n_written, version
 
 

@@ -201,9 +201,13 @@ def prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     Runs the preparation job: it counts rows read, valid rows and pairs in the
     same pass and fails when no valid row remains.
     """
-    from shelfrank.plans.jobs import prepare_ratings as prepare_job
+    from shelfrank.plans import jobs
 
-    return prepare_job(tables.ratings_feed(spark, data_dir)).matrix
+    done = jobs.prepare_ratings(tables.ratings_feed(spark, data_dir))
+    jobs.write_report(
+        spark, new_run_dir(spark, "prepare_ratings"), n_read=done.n_read, n_valid=done.n_valid, n_pairs=done.n_pairs
+    )
+    return done.matrix
 
 
 def coerce_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +362,8 @@ def fit_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE and pair counts; the job's model is refit on all pairs."""
-    _, metrics = model_ops.evaluate_and_refit(_matrix(spark, data_dir, reused=True))
+    final, metrics = model_ops.evaluate_and_refit(_matrix(spark, data_dir, reused=True))
+    model_store.save_model(final, f"{new_run_dir(spark, 'evaluate_and_refit')}/model")
     return metrics
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.model import FactorModel
-from shelfrank.session import path_exists
 
 
 def save_model(model: FactorModel | ALSModel, path: str, enabled: bool = True) -> bool:
@@ -46,9 +45,11 @@ def save_model(model: FactorModel | ALSModel, path: str, enabled: bool = True) -
 def load_model(spark: SparkSession, path: str) -> FactorModel:
     """Read a model written by ``save_model`` (either layout)."""
     root = path.rstrip("/")
-    if path_exists(spark, f"{root}/userFactors"):
+    # Either layout may have been saved over the other; the metadata is that of the last one.
+    about = spark.read.schema("rank int, class string").json(f"{root}/metadata").first()
+    if about["class"]:
         return FactorModel.from_als(ALSModel.load(root))
-    rank = spark.read.schema("rank int").json(f"{root}/metadata").first()["rank"]
+    rank = about["rank"]
     return FactorModel(
         spark.read.parquet(f"{root}/user_factors"),
         spark.read.parquet(f"{root}/item_factors"),

@@ -36,6 +36,10 @@ from shelfrank.sources.snapshot import committed_versions
 
 REVIEW_KEY = ["reviewer_id", "asin", "overall"]
 PAIR_KEY = ["user_id", "product_id"]
+# By default Spark skips files much older than the newest one; late files count here.
+ANY_AGE = "36500d"
+# Keeps the state on local disk with checkpoints, so it may outgrow an executor's memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _batch_writer(table_dir: str):
@@ -86,6 +90,7 @@ def _compact(spark: SparkSession, table_dir: str, merged: DataFrame) -> str | No
 def _start(
     changes: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool, name: str
 ) -> StreamingQuery:
+    changes.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -121,7 +126,7 @@ def start_review_ingest(
     schema,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1_000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting review files from ``source_dir`` into ``table_dir``.
@@ -134,6 +139,7 @@ def start_review_ingest(
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .parquet(source_dir)
     )
     return _start(review_triples(stream), table_dir, checkpoint_dir, available_now, "review_ingest")
@@ -172,13 +178,14 @@ def start_rating_upsert(
     schema,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1_000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start merging ratings-feed files from ``source_dir`` into the matrix at ``table_dir``."""
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .parquet(source_dir)
     )
     return _start(rating_sums(stream), table_dir, checkpoint_dir, available_now, "rating_upsert")

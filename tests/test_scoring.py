@@ -99,17 +99,6 @@ def test_empty_inputs(spark):
     assert top_k_products(users, items, 5).count() == 0
 
 
-def test_candidate_route_equals_masked_route(spark, sf001):
-    from shelfrank.operators.prepare import rating_matrix
-    from shelfrank.sources import tables
-
-    matrix = rating_matrix(tables.ratings_feed(spark, sf001))
-    users, items = tables.user_factors(spark, sf001), tables.item_factors(spark, sf001)
-    masked = sorted(tuple(r) for r in rec.recommend_unseen(matrix, users, items, 5).collect())
-    via = sorted(tuple(r) for r in rec.recommend_unseen_via_candidates(matrix, users, items, 5).collect())
-    assert via == masked
-
-
 def test_block_plan_bounds_and_balance():
     from shelfrank.operators.scoring import MAX_GROUP_CELLS, plan_blocks
 

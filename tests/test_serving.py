@@ -137,13 +137,29 @@ def test_popular_fallback_for_cold_users(spark):
     assert [(r.user_id, r.rank, r.product_id, r.n_raters) for r in rows] == [(8, 1, 5, 2), (8, 2, 7, 2)]
 
 
-def test_long_prefixes_use_distributed_positions(spark, monkeypatch):
+def test_prefixes_follow_user_order(spark):
     docs = _docs(spark).unionByName(
         spark.createDataFrame([(f"b{i}", 10 + i, [(1, 1.0)], None) for i in range(20)], DOC)
     )
-    expected = [r.user_id for r in serving.list_recommendations(docs, 15).orderBy("position").collect()]
-    stats = serving.recommendation_stats(docs, sample=15).first()
-    monkeypatch.setattr(serving, "BOUNDED_PREFIX", 4)
-    got = serving.list_recommendations(docs, 15).orderBy("position").collect()
-    assert [r.user_id for r in got] == expected and [r.position for r in got] == list(range(1, 16))
-    assert serving.recommendation_stats(docs, sample=15).first() == stats
+    expected = [r.user_id for r in docs.orderBy("user_id", "_id").collect()]
+    for limit in (3, 15, 0):
+        got = serving.list_recommendations(docs, limit).orderBy("position").collect()
+        assert [r.user_id for r in got] == expected[: limit or None]
+        assert [r.position for r in got] == list(range(1, len(got) + 1))
+
+
+def test_null_lists_count_no_entries_in_any_mode(spark):
+    docs = spark.createDataFrame([("a", 1, None, None), ("b", 2, [(1, 2.0)], None)], DOC)
+    requests = spark.createDataFrame(
+        [(1, serving.LOOKUP_ROUTE, "1", None), (2, serving.LISTING_ROUTE, None, 0)],
+        "request_id bigint, route string, user_id string, limit_param int",
+    )
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            assert serving.recommendation_stats(docs).first()["avg_score_sample"] == 2.0
+            entries = {r.request_id: r.n_entries for r in serving.answer_requests(requests, docs).collect()}
+            assert entries == {1: 0, 2: 1}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -77,3 +77,21 @@ def test_replayed_batch_counts_once(spark, scratch):
     rows = ingest.read_rating_matrix(spark, table).collect()
     assert [(r.user_id, r.product_id, r.rating, r.n_rows) for r in rows] == [(1, 2, 3.0, 2)]
     assert ingest.compact_rating_matrix(spark, table) == ingest.compact_rating_matrix(spark, table)
+
+
+def test_old_files_are_read(spark, scratch):
+    import glob
+    import os
+    import time
+
+    source, table, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
+    schema = "user_id string, product_id string, rating string, source string"
+    spark.createDataFrame([("1", "1", "5", "a")], schema).coalesce(1).write.parquet(source)
+    ingest.run_to_completion(ingest.start_rating_upsert(spark, source, schema, table, ckpt))
+    known = set(glob.glob(f"{source}/*.parquet"))
+    spark.createDataFrame([("2", "2", "4", "a")], schema).coalesce(1).write.mode("append").parquet(source)
+    month_ago = time.time() - 30 * 86_400
+    for path in set(glob.glob(f"{source}/*.parquet")) - known:
+        os.utime(path, (month_ago, month_ago))
+    ingest.run_to_completion(ingest.start_rating_upsert(spark, source, schema, table, ckpt))
+    assert {(r.user_id, r.product_id) for r in ingest.read_rating_matrix(spark, table).collect()} == {(1, 1), (2, 2)}
