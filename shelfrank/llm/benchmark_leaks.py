@@ -15,7 +15,7 @@ is lost by that.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,8 +29,10 @@ MAX_EDITS = 0.2
 # Items of fewer words are too short to be told from ordinary text.
 MIN_WORDS = 5
 # Draws of the walk, places sampled in each, and the chance that all of them miss an item at the allowed distance is under 1 %.
-DRAWS = 32
-PLACES = 2
+DRAWS = 48
+PLACES = 3
+# Draws in which a window has to share its key with an item.
+MEETINGS = 5
 # Items sent to every task at a time; more items are searched for in further passes.
 ITEMS_PER_PASS = 20_000
 
@@ -52,27 +54,29 @@ def triples(codes: np.ndarray) -> np.ndarray:
     return mix(mix(codes[:-2] * _MIX + codes[1:-1]) + codes[2:])
 
 
-def embed(codes: np.ndarray, starts: np.ndarray, width: int, draw: int) -> np.ndarray:
-    """Random walks over the ``width`` words from each start, one row of 3 * width words each.
+def fresh(three: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+    """Which of the triples (at the places ``at``) didn't occur just before."""
+    at = np.arange(len(three)) if at is None else at
+    new = np.ones(len(at), bool)
+    for back in range(1, 9):
+        new &= (at < back) | (three[at] != three[at - back])
+    return new
 
-    At step j a walk writes its current word and goes on to the next one or
-    stays, as a hash of the step and the word says.
+
+def keys(codes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A key for each draw and start: a hash of some places of a random walk over ``width`` words.
+
+    The walk has 3 * width steps.  In each it writes its current word and goes
+    on to the next one or stays, as a hash of the draw, the step and the word says.
     """
-    at, out = np.zeros(len(starts), np.int64), np.zeros((len(starts), 3 * width), np.uint64)
+    places = np.sort(np.random.default_rng(width).integers(0, 3 * width, (DRAWS, PLACES)), axis=1)
+    draw = np.arange(1, DRAWS + 1, dtype=np.uint64)[:, None]
+    key, at = np.repeat(draw, len(starts), axis=1), np.zeros((DRAWS, len(starts)), np.int64)
     for j in range(3 * width):
         word = np.where(at < width, codes[starts + np.minimum(at, width - 1)], 0)
-        out[:, j] = word
-        at += (mix(word + np.uint64((draw * 1009 + j + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)) & np.uint64(1)).astype(np.int64)
-    return out
-
-
-def keys(codes: np.ndarray, starts: np.ndarray, width: int, draw: int) -> np.ndarray:
-    """One key for each start: a hash of the sampled places of its walk."""
-    places = np.random.default_rng(draw * 131 + width).integers(0, 3 * width, PLACES)
-    walk = embed(codes, starts, width, draw)
-    key = np.full(len(starts), draw, np.uint64)
-    for p in places:
-        key = mix(key * _MIX + walk[:, p])
+        for chosen in (places == j).T:
+            key[chosen] = mix(key[chosen] * _MIX + word[chosen])
+        at += (mix(word + (draw * np.uint64(1009) + np.uint64(j)) * _MIX) & np.uint64(1)).astype(np.int64)
     return key
 
 
@@ -102,6 +106,7 @@ class ItemIndex:
     ids: list[int]
     codes: list[np.ndarray]
     by_width: dict[int, dict[int, list[int]]] = field(default_factory=dict)
+    least: dict[int, int] = field(default_factory=dict)
     known: np.ndarray | None = None
     maybe: np.ndarray | None = None
 
@@ -117,11 +122,13 @@ class ItemIndex:
         for k, codes in enumerate(index.codes):
             by_width[len(codes) if len(codes) < 16 else len(codes) // 8 * 8].append(k)
         for width, members in by_width.items():
+            intact = min(int(fresh(triples(index.codes[k][:width])).sum()) for k in members)
+            index.least[width] = max(1, intact - 3 * int(MAX_EDITS * width))
             joined = np.concatenate([index.codes[k][:width] for k in members])
             starts = np.arange(len(members)) * width
             found = index.by_width[width] = defaultdict(list)
-            for draw in range(DRAWS):
-                for k, key in zip(members, keys(joined, starts, width, draw).tolist()):
+            for row in keys(joined, starts, width).tolist():
+                for k, key in zip(members, row):
                     found[key].append(k)
         index.known = np.unique(np.concatenate([triples(c) for c in index.codes])) if index.codes else np.zeros(0, np.uint64)
         index.maybe = np.zeros(1 << 22, bool)
@@ -136,23 +143,29 @@ class ItemIndex:
         hit = self.maybe[three >> np.uint64(42)]
         where = np.flatnonzero(hit)
         hit[where] = np.isin(three[where], self.known)
+        # Text that says one thing over and over is no evidence.
+        hit[hit] = fresh(three, np.flatnonzero(hit))
         if not hit.any():
             return []
         sums = np.concatenate([[0], np.cumsum(hit)])
         longest = max(len(c) for c in self.codes)
         padded = np.concatenate([codes, np.zeros(2 * longest + 8, np.uint64)])
+        # An item begins where a run of hits does, or a little before if its first words are changed.
+        runs = np.flatnonzero(hit & ~np.concatenate([[False], hit[:-1]]))
+        begins = np.unique(np.maximum(runs[:, None] - np.arange(4), 0))
         pairs: set[tuple[int, int]] = set()
         for width, found in self.by_width.items():
-            least = max(1, width - 2 - 3 * int(MAX_EDITS * width))
-            # Only starts near a hit can reach the count.
             ends = np.minimum(np.arange(len(three)) + width - 2, len(three))
-            starts = np.flatnonzero(sums[ends] - sums[:-1] >= least)
+            starts = begins[sums[ends[begins]] - sums[begins] >= self.least[width]]
             if not len(starts):
                 continue
-            for draw in range(DRAWS):
-                for s, key in zip(starts.tolist(), keys(padded, starts, width, draw).tolist()):
-                    for k in found.get(key, ()):
-                        pairs.add((s, k))
+            for at in range(0, len(starts), 4000):
+                part, met = starts[at : at + 4000], Counter()
+                for row in keys(padded, part, width).tolist():
+                    for s, key in zip(part.tolist(), row):
+                        if key in found:
+                            met.update([(s, k) for k in found[key]])
+                pairs.update(pair for pair, n in met.items() if n >= MEETINGS)
         return self._verify(padded, sorted(pairs))
 
     def _verify(self, padded: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
