@@ -34,7 +34,7 @@ CLASSES = 64
 SINGLE_WORDS = 1_000
 ENDINGS = 64
 # The most frequent words go to every task with their counts; the counts of others are joined.
-SENT_WORDS = 200_000
+SENT_WORDS = 100_000
 EXCHANGES = 8
 TRANSITION_SHARE = 0.9
 # Different words that a task counts before it passes them on.
