@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,40 +89,97 @@ def written(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Data
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The visible character that byte-level vocabularies write for each byte; printable ones stand for themselves."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + k for k, b in enumerate(hidden)}
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, remembering the ids of words seen before.
 
     Byte-level and word-level BPE both cut a text before a space that a
     visible character follows, so the ids of a text are those of its words in
     a row.  ``keep_space`` leaves that space with the word, as byte-level
-    vocabularies need.  The memory is emptied at ``limit`` words.
+    vocabularies need.  A new word of Latin letters, perhaps with marks or a
+    line break behind it, is cut here and goes straight to the merges of the
+    vocabulary; all others take the library's whole way.  The memory is
+    emptied at ``limit`` words.
     """
 
     CUT = re.compile(r" (?=\S)")
+    LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+"
+    MARKS = "[.,;:!?#*$%&]*"
+    PLAIN = re.compile(f"({LETTERS})({MARKS})(?:(\n)({LETTERS})({MARKS}))?")
+    BYTE_LETTERS = _byte_letters()
 
     def __init__(self, path: str, keep_space: bool, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        normalizer = self.tokenizer.normalizer
+        self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.keep_space = keep_space
         self.limit = limit
         self.known: dict[str, bytes] = {}
-
-    def _new(self, word: str, first: bool) -> bytes:
-        piece = word if first or not self.keep_space else " " + word
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self.runs: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _run(self, letters: str) -> bytes:
+        """The ids of letters in a row, with or without a space before them."""
+        ids = self.runs.get(letters)
+        if ids is None:
+            form = letters.lower() if self.lower else letters
+            if len(form) == len(letters):
+                form = form.encode().decode("latin-1").translate(self.BYTE_LETTERS)
+                ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(form)])
+            else:
+                ids = self._whole(letters)
+            self.runs[letters] = ids
+        return ids
+
+    def _mark(self, mark: str) -> bytes:
+        if mark not in self.runs:
+            self.runs[mark] = self._whole(mark)
+        return self.runs[mark]
+
+    def _new(self, word: str) -> bytes:
+        space = " " if self.keep_space else ""
+        plain = self.PLAIN.fullmatch(word)
+        if not plain:
+            return self._whole(space + word)
+        letters, mark, line, more, last = plain.groups()
+        ids = self._run(space + letters)
+        if mark:
+            ids += self._mark(mark)
+        if line:
+            ids += self._mark(line) + self._run(more)
+            if last:
+                ids += self._mark(last)
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        head, *words = self.CUT.split(text)
+        # Without double spaces every space begins a word or ends the text.
+        head, *words = self.CUT.split(text) if "  " in text else text.split(" ")
         known = self.known
         if len(known) > self.limit:
             known.clear()
+            self.runs.clear()
         try:
             rest = b"".join([known[w] for w in words])
         except KeyError:
             for w in words:
                 if w not in known:
-                    known[w] = self._new(w, False)
+                    known[w] = self._new(w)
             rest = b"".join([known[w] for w in words])
-        return (self._new(head, True) if head else b"") + rest
+        return (self._whole(head) if head else b"") + rest
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str, keep_space: bool) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that its words are learned once."""
+    return WordEncoder(path, keep_space)

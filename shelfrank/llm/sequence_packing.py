@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import WordEncoder, map_batches, read_table, texts_of, written
+from shelfrank.llm.common import map_batches, read_table, texts_of, word_encoder, written
 
 CAPACITY = 4096
 END_ID = 1
@@ -184,14 +184,12 @@ def cut_documents(
     ``ids`` (little-endian unsigned 32-bit integers).  A null text is empty and
     has the end id alone; repeated rows are packed as often as they occur.
     """
-    state: list[WordEncoder] = []
 
     def scan(batch) -> dict:
-        if not state:
-            state.append(WordEncoder(tokenizer, keep_space=False))
+        encoder = word_encoder(tokenizer, keep_space=False)
         end, rows = np.array([end_id], "<u4").tobytes(), []
         for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-            ids = state[0].encode(text) + end
+            ids = encoder.encode(text) + end
             for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at : at + 4 * capacity]
                 rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part), *([part] if with_ids else [])))

@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import WordEncoder, arrow_schema, map_batches, read_table, texts_of, to_batch
+from shelfrank.llm.common import arrow_schema, map_batches, read_table, texts_of, to_batch, word_encoder
 from shelfrank.session import new_run_dir
 
 MAGIC = b"TKPL"
@@ -151,7 +151,7 @@ def write_tokens(
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((p, i, t) for b in batches for p, i, t in zip(*(b.column(c).to_pylist() for c in ("part", "id", "text"))))
-        encoder, end = WordEncoder(tokenizer, keep_space=True), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer, keep_space=True), np.array([end_id], "<u4").tobytes()
         ahead = next(rows, None)
         while ahead:
             now = ahead[0]
