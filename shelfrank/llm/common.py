@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,18 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + k for k, b in enumerate(hidden)}
 
 
+class Learned(dict):
+    """Works out the value of a key when it is first asked for."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.learn(key)
+        return value
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, remembering the ids of words seen before.
 
@@ -103,15 +116,16 @@ class WordEncoder:
     a row.  ``keep_space`` leaves that space with the word, as byte-level
     vocabularies need.  A new word of Latin letters, perhaps with marks or a
     line break behind it, is cut here and goes straight to the merges of the
-    vocabulary; all others take the library's whole way.  The memory is
-    emptied at ``limit`` words.
+    vocabulary; all others take the library's whole way.  Each memory is
+    emptied at ``limit`` entries.
     """
 
     CUT = re.compile(r" (?=\S)")
     LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+"
     MARKS = "[.,;:!?#*$%&]*"
-    PLAIN = re.compile(f"({LETTERS})({MARKS})(?:(\n)({LETTERS})({MARKS}))?")
+    PLAIN = re.compile(f"( ?{LETTERS})({MARKS})(?:(\n)({LETTERS})({MARKS}))?")
     BYTE_LETTERS = _byte_letters()
+    SPACE = chr(BYTE_LETTERS[ord(" ")])
 
     def __init__(self, path: str, keep_space: bool, limit: int = 400_000):
         from tokenizers import Tokenizer
@@ -122,61 +136,37 @@ class WordEncoder:
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.keep_space = keep_space
         self.limit = limit
-        self.known: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
+        self.known = Learned(self._word)
+        self.parts = Learned(self._part)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _run(self, letters: str) -> bytes:
-        """The ids of letters in a row, with or without a space before them."""
-        ids = self.runs.get(letters)
-        if ids is None:
-            form = letters.lower() if self.lower else letters
-            if len(form) == len(letters):
-                form = form.encode().decode("latin-1").translate(self.BYTE_LETTERS)
-                ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(form)])
-            else:
-                ids = self._whole(letters)
-            self.runs[letters] = ids
-        return ids
-
-    def _mark(self, mark: str) -> bytes:
-        if mark not in self.runs:
-            self.runs[mark] = self._whole(mark)
-        return self.runs[mark]
-
-    def _new(self, word: str) -> bytes:
-        space = " " if self.keep_space else ""
+    def _part(self, part: str) -> bytes:
+        """The ids of letters in a row, with or without a space before them, or of marks."""
+        form = part.lower() if self.lower else part
+        if not part[-1].isalpha() or len(form) != len(part):
+            return self._whole(part)
+        if form.isascii():
+            form = form.replace(" ", self.SPACE)
+        else:
+            form = form.encode().decode("latin-1").translate(self.BYTE_LETTERS)
+        found = [t.id for t in self.model.tokenize(form)]
+        return pack(f"<{len(found)}I", *found)
+
+    def _word(self, word: str) -> bytes:
+        word = " " + word if self.keep_space else word
         plain = self.PLAIN.fullmatch(word)
-        if not plain:
-            return self._whole(space + word)
-        letters, mark, line, more, last = plain.groups()
-        ids = self._run(space + letters)
-        if mark:
-            ids += self._mark(mark)
-        if line:
-            ids += self._mark(line) + self._run(more)
-            if last:
-                ids += self._mark(last)
-        return ids
+        return b"".join([self.parts[part] for part in plain.groups() if part]) if plain else self._whole(word)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         # Without double spaces every space begins a word or ends the text.
         head, *words = self.CUT.split(text) if "  " in text else text.split(" ")
-        known = self.known
-        if len(known) > self.limit:
-            known.clear()
-            self.runs.clear()
-        try:
-            rest = b"".join([known[w] for w in words])
-        except KeyError:
-            for w in words:
-                if w not in known:
-                    known[w] = self._new(w)
-            rest = b"".join([known[w] for w in words])
-        return (self._whole(head) if head else b"") + rest
+        for memory in (self.known, self.parts):
+            if len(memory) > self.limit:
+                memory.clear()
+        return (self._whole(head) if head else b"") + b"".join([self.known[word] for word in words])
 
 
 @lru_cache(maxsize=2)

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.llm.common import WordEncoder
 from shelfrank.llm import (
     benchmark_leaks, class_model, ngram_join, personal_data, quality_forest,
     repeated_spans, secret_scan, sequence_packing, token_planes, warc,
@@ -211,3 +212,22 @@ def test_crossover_keeps_a_packing():
         parents.append(bins)
     child = sequence_packing.crossover(lengths, *parents, 128, rng)
     assert (child >= 0).all() and np.bincount(child, lengths).max() <= 128
+
+
+# Made-up texts with spaces, marks and letters that tokenizers treat in their own ways.
+ODD_TEXTS = [
+    "", " ", "\n", "a  b", "a   b c ", " a", "a \nb", "a\t b", "x\n\ny z.\nQ! \u00e9", "a.b. c!! d.\n\ne f.\n g",
+    "\u0130stanbul \u1e9ex \u0391\u03a3 \u03a3\u0391", "a's it's. it'S we'll, <|endoftext|>.\nab", "A\u030angstr\u00f6m \u212b",
+    "a\x1cb \x1c c\r\nd", "a \u0301b c.\u0301 d.\n\u0301e", "Then.### and,&&& \u01c5 \u0133 \u017fs",
+]
+
+
+@pytest.mark.parametrize("name, keep_space", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_encoder_equals_whole_text_encoding(name, keep_space):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    whole, ours = Tokenizer.from_file(path), WordEncoder(path, keep_space, limit=3)
+    for text in [*ODD_TEXTS, *("Some words, " + t for t in ODD_TEXTS)] * 2:
+        ids = np.frombuffer(ours.encode(text), "<u4").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
