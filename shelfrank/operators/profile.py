@@ -1,7 +1,7 @@
 """Profiling: counts, summaries and distributions of interaction tables.
 
-Every figure is a (partial + final) aggregation; nothing is collected to the
-driver.  Distinct counts are exact unless the name says ``approx``.
+Every figure is a (partial + final) aggregation; at most the few rows of
+a top list reach the driver.  Distinct counts are exact unless the name says ``approx``.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.session import cut_lineage
+
 # Registers (as a power of two) of the sketches for approximate distinct counts:
 # a standard error of 0.4 % keeps a 2 % error bound five deviations away.
 SKETCH_SIZE = 16
@@ -61,18 +63,16 @@ def rating_distribution(interactions: DataFrame) -> DataFrame:
 
 
 def top_products(interactions: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products with the most rows, ties broken by product id.
+    """The ``k`` asins with the most rows, under their codes; ties go to the smaller code.
 
-    Spark plans the sort-and-limit as a per-partition top-k merged once.
+    A product's code is the number of asins that sort before its own, so only
+    the ``k`` chosen ones are coded, in one pass over the row counts.
     """
-    counts = interactions.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    top = counts.orderBy(F.desc("n_rows"), F.asc("product_id")).limit(k)
-    # At most k rows remain: numbering them in one partition is free.
-    return top.select(
-        F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("product_id"))).cast("int").alias("rank"),
-        F.col("product_id").cast("int").alias("product_id"),
-        "n_rows",
-    )
+    counts = cut_lineage(interactions.groupBy("asin").agg(F.count(F.lit(1)).alias("n_rows")))
+    top = counts.orderBy(F.desc("n_rows"), F.asc("asin")).limit(k).collect()
+    codes = counts.agg(F.count(F.lit(1)), *[F.count_if(F.col("asin") < F.lit(row["asin"])) for row in top]).first()[1:]
+    rows = [(rank, code, row["n_rows"]) for rank, (code, row) in enumerate(zip(codes, top), 1)]
+    return interactions.sparkSession.createDataFrame(rows, "rank int, product_id int, n_rows bigint")
 
 
 def approx_entity_counts(reviews: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:

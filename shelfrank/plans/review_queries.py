@@ -7,7 +7,6 @@ the expected answers in DuckDB SQL over the same tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,13 +128,6 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.clean_reviews(_reviews(spark, data_dir))
 
 
-def _coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Coding reads the cleaned triples three times (two dictionaries, one join).
-    cleaned = _clean(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    users, products = prep.encode_ids(cleaned)
-    return prep.apply_codes(cleaned, users, products)
-
-
 def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned triples under the interaction column names (codes do not change counts)."""
     return _clean(spark, data_dir).select(
@@ -185,7 +177,7 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-rated products of the cleaned reviews."""
-    return profile.top_products(_coded(spark, data_dir), 10)
+    return profile.top_products(_clean(spark, data_dir), 10)
 
 
 def write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
