@@ -190,25 +190,29 @@ def write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving each stage of review preparation and of ratings preparation.
 
-    Each raw table is scanned once: rows read and complete (or valid) rows are
-    counted in one aggregation; later stages count materialized intermediates.
+    Each raw table is scanned once, into the row counts of its different triples
+    or pairs; all stages are counted from those.
     """
-    reviews = _reviews(spark, data_dir)
-    triples = prep.review_interactions(reviews)
+    triples = prep.review_interactions(_reviews(spark, data_dir))
+    counted = cut_lineage(triples.groupBy(triples.columns).agg(F.count(F.lit(1)).alias("n")))
     complete = F.col("reviewer_id").isNotNull() & F.col("asin").isNotNull() & F.col("overall").isNotNull()
-    review_head = triples.agg(F.count(F.lit(1)).alias("read"), F.count_if(complete).alias("complete"))
-    distinct = cut_lineage(prep.distinct_rows(prep.drop_incomplete(triples)))
+    review_head = counted.agg(F.sum("n").alias("read"), F.sum(F.when(complete, F.col("n"))).alias("complete"))
+    distinct = counted.where(complete).drop("n")
     active = cut_lineage(prep.filter_by_support(distinct, "reviewer_id", 5))
     supported = prep.filter_by_support(active, "asin", 5)
 
+    # Invalid rows all fall into one group, whose pair is null.
     typed = prep.coerce_ratings(tables.ratings_feed(spark, data_dir))
-    ratings_head = typed.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("valid"))
-    pairs = typed.where(F.col("reason").isNull()).select("user_id", "product_id").distinct()
+    valid = F.col("reason").isNull()
+    pair = [F.when(valid, F.col(c)).alias(c) for c in ("user_id", "product_id")]
+    rated = cut_lineage(typed.groupBy(*pair).agg(F.count(F.lit(1)).alias("n")))
+    pairs = rated.where(F.col("user_id").isNotNull())
+    ratings_head = rated.agg(F.sum("n").alias("read"), F.sum(F.when(F.col("user_id").isNotNull(), F.col("n"))).alias("valid"))
 
     def heads(job: str, head: DataFrame, stages: list[str]) -> DataFrame:
         pairs_expr = ", ".join(f"'{s}', `{s}`" for s in stages)
         return head.selectExpr(f"stack({len(stages)}, {pairs_expr}) as (stage, n_rows)").select(
-            F.lit(job).alias("job"), "stage", F.col("n_rows").cast("long").alias("n_rows")
+            F.lit(job).alias("job"), "stage", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
         )
 
     later = profile.stage_counts(
