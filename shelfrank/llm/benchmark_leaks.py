@@ -7,9 +7,9 @@ Hamming distance.  Sampled places of it are the keys of a locality-sensitive
 hash; repeated draws reach the target recall.  Every window that shares a key
 with an item is then compared by exact edit distance.
 
-Windows start only where enough three-word sequences belong to some item.  An
-edit spoils at most three of them, so no window within the allowed distance
-is lost by that.
+Windows start at every word after which enough three-word sequences belong to
+items of one length, since an item may begin in the middle of words that other
+items share.
 """
 
 from __future__ import annotations
@@ -63,6 +63,16 @@ def fresh(three: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
     return new
 
 
+def crowded(places: np.ndarray, least: int, width: int) -> np.ndarray:
+    """All starts, from 0 on, whose next ``width`` positions hold at least ``least`` of the sorted ``places``."""
+    first, last = places[: max(0, len(places) - least + 1)], places[least - 1 :]
+    # Each place and the one that completes the count allow a range of starts.
+    low = np.maximum(last - width + 1, 0)
+    low[1:] = np.maximum(low[1:], first[:-1] + 1)
+    sizes = np.maximum(first - low + 1, 0)
+    return np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def keys(codes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """A key for each draw and start: a hash of some places of a random walk over ``width`` words.
 
@@ -107,6 +117,7 @@ class ItemIndex:
     codes: list[np.ndarray]
     by_width: dict[int, dict[int, list[int]]] = field(default_factory=dict)
     least: dict[int, int] = field(default_factory=dict)
+    known_by_width: dict[int, np.ndarray] = field(default_factory=dict)
     known: np.ndarray | None = None
     maybe: np.ndarray | None = None
 
@@ -124,13 +135,14 @@ class ItemIndex:
         for width, members in by_width.items():
             intact = min(int(fresh(triples(index.codes[k][:width])).sum()) for k in members)
             index.least[width] = max(1, intact - 3 * int(MAX_EDITS * width))
+            index.known_by_width[width] = np.unique(np.concatenate([triples(index.codes[k]) for k in members]))
             joined = np.concatenate([index.codes[k][:width] for k in members])
             starts = np.arange(len(members)) * width
             found = index.by_width[width] = defaultdict(list)
             for row in keys(joined, starts, width).tolist():
                 for k, key in zip(members, row):
                     found[key].append(k)
-        index.known = np.unique(np.concatenate([triples(c) for c in index.codes])) if index.codes else np.zeros(0, np.uint64)
+        index.known = np.unique(np.concatenate([*index.known_by_width.values()])) if index.codes else np.zeros(0, np.uint64)
         index.maybe = np.zeros(1 << 22, bool)
         index.maybe[index.known >> np.uint64(42)] = True
         return index
@@ -145,18 +157,15 @@ class ItemIndex:
         hit[where] = np.isin(three[where], self.known)
         # Text that says one thing over and over is no evidence.
         hit[hit] = fresh(three, np.flatnonzero(hit))
-        if not hit.any():
+        where = np.flatnonzero(hit)
+        if not len(where):
             return []
-        sums = np.concatenate([[0], np.cumsum(hit)])
         longest = max(len(c) for c in self.codes)
         padded = np.concatenate([codes, np.zeros(2 * longest + 8, np.uint64)])
-        # An item begins where a run of hits does, or a little before if its first words are changed.
-        runs = np.flatnonzero(hit & ~np.concatenate([[False], hit[:-1]]))
-        begins = np.unique(np.maximum(runs[:, None] - np.arange(4), 0))
         pairs: set[tuple[int, int]] = set()
         for width, found in self.by_width.items():
-            ends = np.minimum(np.arange(len(three)) + width - 2, len(three))
-            starts = begins[sums[ends[begins]] - sums[begins] >= self.least[width]]
+            own = where[np.isin(three[where], self.known_by_width[width])]
+            starts = crowded(own, self.least[width], width - 2)
             if not len(starts):
                 continue
             for at in range(0, len(starts), 4000):

@@ -134,6 +134,19 @@ def test_leaks_are_found_with_edits(docs, empty, spark):
     assert benchmark_leaks.drop_leaking(empty, benchmark).count() == 0
 
 
+def search_leaks(texts: list[list[str]], items: dict[int, list[str]]) -> list[tuple[int, ...]]:
+    """``(text, item, start, end, edits)`` for texts that are searched together."""
+    searcher = benchmark_leaks.Searcher.__new__(benchmark_leaks.Searcher)
+    searcher.index = benchmark_leaks.ItemIndex.build([(k, " ".join(item).encode()) for k, item in items.items()])
+    return sorted(searcher([" ".join(text).encode() for text in texts]))
+
+
+def test_leaks_begin_among_words_of_other_items():
+    lead, item = words(8, 20), words(20, 21)
+    assert (0, 1, 8, 28, 0) in search_leaks([lead + item], {1: item, 2: lead + item[:6] + words(20, 22)})
+    assert (0, 1, 8, 28, 0) in search_leaks([lead + item], {1: item, 2: lead + item + words(9, 23)})
+
+
 def test_quality_counts_and_verdicts(docs, empty, spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     judged = by_id(quality_forest.judge_quality(docs, labels))
