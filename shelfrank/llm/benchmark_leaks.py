@@ -36,6 +36,8 @@ MEETINGS = 5
 # Items sent to every task at a time; more items are searched for in further passes.
 ITEMS_PER_PASS = 20_000
 
+# Stands for the end of a document; no word has it.
+NO_WORD = np.uint64(1 << 32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,17 +75,19 @@ def crowded(places: np.ndarray, least: int, width: int) -> np.ndarray:
     return np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def keys(codes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+def keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     """A key for each draw and start: a hash of some places of a random walk over ``width`` words.
 
     The walk has 3 * width steps.  In each it writes its current word and goes
     on to the next one or stays, as a hash of the draw, the step and the word says.
+    Words from ``ends`` on are not looked at.
     """
     places = np.sort(np.random.default_rng(width).integers(0, 3 * width, (DRAWS, PLACES)), axis=1)
+    room = np.minimum(width, ends - starts)
     draw = np.arange(1, DRAWS + 1, dtype=np.uint64)[:, None]
     key, at = np.repeat(draw, len(starts), axis=1), np.zeros((DRAWS, len(starts)), np.int64)
     for j in range(3 * width):
-        word = np.where(at < width, codes[starts + np.minimum(at, width - 1)], 0)
+        word = np.where(at < room, codes[starts + np.minimum(at, width - 1)], 0)
         for chosen in (places == j).T:
             key[chosen] = mix(key[chosen] * _MIX + word[chosen])
         at += (mix(word + (draw * np.uint64(1009) + np.uint64(j)) * _MIX) & np.uint64(1)).astype(np.int64)
@@ -139,7 +143,7 @@ class ItemIndex:
             joined = np.concatenate([index.codes[k][:width] for k in members])
             starts = np.arange(len(members)) * width
             found = index.by_width[width] = defaultdict(list)
-            for row in keys(joined, starts, width).tolist():
+            for row in keys(joined, starts, starts + width, width).tolist():
                 for k, key in zip(members, row):
                     found[key].append(k)
         index.known = np.unique(np.concatenate([*index.known_by_width.values()])) if index.codes else np.zeros(0, np.uint64)
@@ -148,7 +152,10 @@ class ItemIndex:
         return index
 
     def search(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """``(start, end, item, edits)`` in a long row of words; the best window of each occurrence."""
+        """``(start, end, item, edits)`` in a long row of words; the best window of each occurrence.
+
+        ``NO_WORD`` stands behind every document, and no window goes beyond it.
+        """
         if len(codes) < 3 or not self.codes:
             return []
         three = triples(codes)
@@ -162,22 +169,24 @@ class ItemIndex:
             return []
         longest = max(len(c) for c in self.codes)
         padded = np.concatenate([codes, np.zeros(2 * longest + 8, np.uint64)])
+        stops = np.append(np.flatnonzero(codes == NO_WORD), len(codes))
         pairs: set[tuple[int, int]] = set()
         for width, found in self.by_width.items():
             own = where[np.isin(three[where], self.known_by_width[width])]
             starts = crowded(own, self.least[width], width - 2)
+            starts = starts[codes[starts] != NO_WORD]
             if not len(starts):
                 continue
             for at in range(0, len(starts), 4000):
                 part, met = starts[at : at + 4000], Counter()
-                for row in keys(padded, part, width).tolist():
+                for row in keys(padded, part, stops[np.searchsorted(stops, part)], width).tolist():
                     for s, key in zip(part.tolist(), row):
                         if key in found:
                             met.update([(s, k) for k in found[key]])
                 pairs.update(pair for pair, n in met.items() if n >= MEETINGS)
-        return self._verify(padded, sorted(pairs))
+        return self._verify(padded, stops, sorted(pairs))
 
-    def _verify(self, padded: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    def _verify(self, padded: np.ndarray, stops: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
         good: list[tuple[int, int, int, int]] = []
         for at in range(0, len(pairs), 5000):
             part = pairs[at : at + 5000]
@@ -187,7 +196,9 @@ class ItemIndex:
             for row, (_, k) in enumerate(part):
                 items[row, : sizes[row]] = self.codes[k]
             width = n + int(MAX_EDITS * n)
-            windows = padded[np.array([s for s, _ in part])[:, None] + np.arange(width)]
+            starts = np.array([s for s, _ in part])
+            places = starts[:, None] + np.arange(width)
+            windows = np.where(places < stops[np.searchsorted(stops, starts)][:, None], padded[places], NO_WORD)
             edits, lengths = edit_distances(items, sizes, windows)
             for row in np.flatnonzero(edits <= MAX_EDITS * sizes).tolist():
                 s, k = part[row]
@@ -220,14 +231,13 @@ class Searcher:
         if self.index is None:
             self.index = ItemIndex.build(self.sent.value)
         codes, firsts = [], [0]
-        for k, text in enumerate(texts):
-            # A number that no word has keeps documents apart.
-            codes += word_codes(text) + [(1 << 32) + k]
+        for text in texts:
+            codes += [*word_codes(text), int(NO_WORD)]
             firsts.append(len(codes))
         rows = []
         for start, end, item, edits in self.index.search(np.array(codes, np.uint64)):
             doc = int(np.searchsorted(firsts, start, "right")) - 1
-            rows.append((doc, item, start - firsts[doc], min(end, firsts[doc + 1] - 1) - firsts[doc], edits))
+            rows.append((doc, item, start - firsts[doc], end - firsts[doc], edits))
         return rows
 
 

@@ -147,6 +147,12 @@ def test_leaks_begin_among_words_of_other_items():
     assert (0, 1, 8, 28, 0) in search_leaks([lead + item], {1: item, 2: lead + item + words(9, 23)})
 
 
+def test_leaks_stay_within_their_document():
+    item, clean = words(20, 24), words(30, 25)
+    assert search_leaks([clean, item[1:] + clean], {1: item}) == [(1, 1, 0, 19, 1)]
+    assert search_leaks([clean + item[:10], item[10:] + clean], {1: item}) == []
+
+
 def test_quality_counts_and_verdicts(docs, empty, spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     judged = by_id(quality_forest.judge_quality(docs, labels))
