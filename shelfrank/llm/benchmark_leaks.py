@@ -9,7 +9,9 @@ with an item is then compared by exact edit distance.
 
 Windows start at every word after which enough three-word sequences belong to
 items of one length, since an item may begin in the middle of words that other
-items share.
+items share.  An edit spoils at most three sequences, so a window within the
+allowed distance keeps enough of them; an item of five words can lose all with its
+middle word, and is then known by the two words on either side.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ MEETINGS = 5
 # Items sent to every task at a time; more items are searched for in further passes.
 ITEMS_PER_PASS = 20_000
 
+# A triple that occurred so few words before doesn't count again.
+NEAR = 8
 # Stands for the end of a document; no word has it.
 NO_WORD = np.uint64(1 << 32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -56,12 +60,17 @@ def triples(codes: np.ndarray) -> np.ndarray:
     return mix(mix(codes[:-2] * _MIX + codes[1:-1]) + codes[2:])
 
 
-def fresh(three: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
-    """Which of the triples (at the places ``at``) didn't occur just before."""
-    at = np.arange(len(three)) if at is None else at
+def sides(codes: np.ndarray, gap: int) -> np.ndarray:
+    """For each start, two words and the two that follow after ``gap`` others."""
+    pairs = mix(codes[:-1] * _MIX + codes[1:])
+    return mix(pairs[: -2 - gap] * _MIX + pairs[2 + gap :])
+
+
+def fresh(three: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which of the triples at the places ``at`` didn't occur in the ``NEAR`` places before."""
     new = np.ones(len(at), bool)
-    for back in range(1, 9):
-        new &= (at < back) | (three[at] != three[at - back])
+    for back in range(1, NEAR + 1):
+        new &= (at < back) | (three[at] != three[np.maximum(at - back, 0)])
     return new
 
 
@@ -121,6 +130,7 @@ class ItemIndex:
     codes: list[np.ndarray]
     by_width: dict[int, dict[int, list[int]]] = field(default_factory=dict)
     least: dict[int, int] = field(default_factory=dict)
+    span: dict[int, int] = field(default_factory=dict)
     known_by_width: dict[int, np.ndarray] = field(default_factory=dict)
     known: np.ndarray | None = None
     maybe: np.ndarray | None = None
@@ -137,8 +147,9 @@ class ItemIndex:
         for k, codes in enumerate(index.codes):
             by_width[len(codes) if len(codes) < 16 else len(codes) // 8 * 8].append(k)
         for width, members in by_width.items():
-            intact = min(int(fresh(triples(index.codes[k][:width])).sum()) for k in members)
-            index.least[width] = max(1, intact - 3 * int(MAX_EDITS * width))
+            sizes = [(len(np.unique(triples(index.codes[k]))), len(index.codes[k])) for k in members]
+            index.least[width] = max(1, min(different - 3 * int(MAX_EDITS * n) for different, n in sizes))
+            index.span[width] = max(n + int(MAX_EDITS * n) for _, n in sizes)
             index.known_by_width[width] = np.unique(np.concatenate([triples(index.codes[k]) for k in members]))
             joined = np.concatenate([index.codes[k][:width] for k in members])
             starts = np.arange(len(members)) * width
@@ -165,15 +176,19 @@ class ItemIndex:
         # Text that says one thing over and over is no evidence.
         hit[hit] = fresh(three, np.flatnonzero(hit))
         where = np.flatnonzero(hit)
-        if not len(where):
-            return []
         longest = max(len(c) for c in self.codes)
         padded = np.concatenate([codes, np.zeros(2 * longest + 8, np.uint64)])
         stops = np.append(np.flatnonzero(codes == NO_WORD), len(codes))
         pairs: set[tuple[int, int]] = set()
         for width, found in self.by_width.items():
             own = where[np.isin(three[where], self.known_by_width[width])]
-            starts = crowded(own, self.least[width], width - 2)
+            # What the words just before a start hold as well counts there.
+            starts = crowded(own + NEAR, self.least[width], NEAR + self.span[width] - 2)
+            if width == 5:
+                both = np.concatenate([sides(self.codes[k], 1) for k in range(len(self.codes)) if len(self.codes[k]) == 5])
+                starts = np.union1d(starts, np.flatnonzero(np.isin(sides(codes, 0), both)))
+                starts = np.union1d(starts, np.flatnonzero(np.isin(sides(codes, 1), both)))
+            starts = starts[starts < len(codes)]
             starts = starts[codes[starts] != NO_WORD]
             if not len(starts):
                 continue

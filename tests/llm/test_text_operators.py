@@ -153,6 +153,15 @@ def test_leaks_stay_within_their_document():
     assert search_leaks([clean + item[:10], item[10:] + clean], {1: item}) == []
 
 
+def test_leaks_with_all_edits_in_one_part():
+    item, clean = words(23, 26), words(30, 27)
+    edited = [f"changed{k}" if k in (2, 5, 8, 11) else word for k, word in enumerate(item)]
+    assert search_leaks([clean + edited + clean], {1: item}) == [(0, 1, 30, 53, 4)]
+    short = words(5, 28)
+    assert search_leaks([clean + [*short[:2], "changed", *short[3:]] + clean], {1: short}) == [(0, 1, 30, 35, 1)]
+    assert search_leaks([short], {1: short}) == [(0, 1, 0, 5, 0)]
+
+
 def test_quality_counts_and_verdicts(docs, empty, spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     judged = by_id(quality_forest.judge_quality(docs, labels))
