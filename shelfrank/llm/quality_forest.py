@@ -11,6 +11,7 @@ ones, so that hardly any good document is lost.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,7 +80,7 @@ def count_text(text: bytes) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     by_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     n = {name: int(by_byte[chars].sum()) for name, chars in _CLASSES.items()}
-    top = max(map(words.count, set(words[:: max(1, len(words) // 8)])), default=0)
+    top = max(Counter(words).values(), default=0)
     return (
         len(words), len(text) - n["rest"] - n["space"], n["n_symbols"], len(lines) - len(set(lines)),
         repeated_words(words), len(lines), n["n_upper"], n["n_digits"], n["n_punctuation"], top,

@@ -175,6 +175,11 @@ def test_quality_counts_and_verdicts(docs, empty, spark):
     assert quality_forest.judge_quality(empty, labels).count() == 0
 
 
+def test_most_frequent_word_is_counted_in_full():
+    text = ["other" if k % 8 == 0 else "often" if k % 8 < 3 else f"w{k}" for k in range(64)]
+    assert quality_forest.count_text(" ".join(text).encode())[quality_forest.COUNTS.index("n_top_word")] == 16
+
+
 def test_class_model_counts_and_adds_up(docs, empty):
     scored = class_model.score_documents(docs)
     rows = scored.collect()
