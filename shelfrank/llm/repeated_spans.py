@@ -11,7 +11,8 @@ bytes (as a hash), then by all bytes around them that can matter.  Neighbours
 in that order, also across partition bounds, tell which suffixes begin alike
 and which agree all around.  For those that agree only in part, buckets of
 suffixes with equal beginnings are sorted once for each place where a string
-may start, and equal neighbours there are repeats.
+may start, and equal neighbours there are repeats.  Buckets too large for one task
+are dealt out by the hash of every string instead.
 """
 
 from __future__ import annotations
@@ -210,9 +211,9 @@ def repeated_starts(context: np.ndarray, low: np.ndarray, high: np.ndarray) -> I
         yield s, np.unique(np.concatenate([order[1:][equal], order[:-1][equal]]))
 
 
-def compare_in_part(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(key, start, end)`` of the repeats around suffixes that agree with others only in part."""
-    wanted = members.where("differs").groupBy("key").agg(F.collect_set(F.struct("at", "lead")).alias("places"))
+def contexts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(lead, key, at, low, context)``: the bytes around each suffix that a string with it may hold."""
+    wanted = members.groupBy("key").agg(F.collect_set(F.struct("at", "lead")).alias("places"))
     # One document stands for all of equal text.
     wanted = texts.groupBy("key").agg(F.min("id").alias("id")).join(wanted, "key")
 
@@ -226,7 +227,49 @@ def compare_in_part(members: DataFrame, texts: DataFrame) -> DataFrame:
                     out[name].append(value)
         return out
 
-    contexts = map_batches(texts.join(wanted, ["key", "id"]), "lead bigint, key bigint, at int, low int, context binary", cut)
+    return map_batches(texts.join(wanted, ["key", "id"]), "lead bigint, key bigint, at int, low int, context binary", cut)
+
+
+def compare_by_string(contexts: DataFrame) -> DataFrame:
+    """``(key, start, end)`` of all strings that occur twice around the same leading bytes; no task needs a whole group."""
+
+    def scan(batch) -> Iterator[dict]:
+        for first in range(0, batch.num_rows, 2_000):
+            part = batch.slice(first, 2_000)
+            lead, key, anchor, low = (part.column(c).to_numpy() for c in ("lead", "key", "at", "low"))
+            held = part.column("context").to_pylist()
+            sizes, text = np.array([len(c) for c in held]), np.frombuffer(b"".join(held), np.uint8)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[text] * powers(_BASE, len(text)), dtype=np.uint64)])
+            n = np.maximum(sizes - LENGTH + 1, 0)
+            row = np.repeat(np.arange(len(n)), n)
+            step = np.arange(len(row)) - (np.cumsum(n) - n)[row]
+            at = (np.cumsum(sizes) - sizes)[row] + step
+            code = mix((sums[at + LENGTH] - sums[at]) * powers(_INVERSE, len(text))[at])
+            place = low[row] + step
+            yield {
+                "lead": lead[row], "place": place, "code": code.view(np.int64), "key": key[row],
+                "start": anchor[row] - REACH + 1 + place,
+            }
+
+    strings = map_batches(contexts, "lead bigint, place int, code bigint, key bigint, start int", scan)
+    same = ["lead", "place", "code"]
+    twice = strings.groupBy(*same).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return strings.join(twice, same, "left_semi").select("key", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+def compare_in_part(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(key, start, end)`` of the repeats around suffixes that agree with others only in part."""
+    members = members.where("differs")
+    sizes = members.groupBy("lead").agg(F.count(F.lit(1)).alias("n"))
+    large = written(sizes.where(F.col("n") > BUCKET).select("lead"), "large-buckets")
+    if large.isEmpty():
+        return compare_buckets(members, texts)
+    by_string = compare_by_string(contexts_of(members.join(large, "lead", "left_semi"), texts))
+    return compare_buckets(members.join(large, "lead", "left_anti"), texts).unionByName(by_string)
+
+
+def compare_buckets(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The same for suffixes of which each task can hold all with equal beginnings."""
     spans = arrow_schema(texts.sparkSession, "key bigint, start int, end int")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,8 +299,8 @@ def compare_in_part(members: DataFrame, texts: DataFrame) -> DataFrame:
         done.append((key[left], zero[left] + begun[left], zero[left] + last[left] + LENGTH))
         yield to_batch(dict(zip(spans.names, map(np.concatenate, zip(*done)))), spans)
 
-    n = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), members.where("differs").count() // BUCKET)
-    return contexts.repartition(n, "lead").mapInArrow(scan, "key bigint, start int, end int")
+    n = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), members.count() // BUCKET)
+    return contexts_of(members, texts).repartition(n, "lead").mapInArrow(scan, "key bigint, start int, end int")
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:

@@ -123,6 +123,25 @@ def test_repeats_match_brute_force(docs, empty):
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
+def test_large_groups_of_repeats_are_dealt_out(spark, monkeypatch):
+    """Many texts share a passage, each between words of its own; some share more."""
+    passage = " ".join(words(50, 30))
+    rows = [(k, " ".join([*words(60, 100 + k // 2 if k < 6 else 100 + k), passage, *words(60, 200 + k)]), "x", 0) for k in range(40)]
+    texts = spark.createDataFrame(rows, DOCS)
+    report = lambda: {k: (r["spans"], bytes(r["kept"])) for k, r in by_id(repeated_spans.remove_repeats(texts)).items()}
+    whole, largest = report(), []
+    compare = repeated_spans.compare_buckets
+
+    def watched(members, texts):
+        largest.append(members.groupBy("lead").count().agg(F.max("count")).first()[0] or 0)
+        return compare(members, texts)
+
+    monkeypatch.setattr(repeated_spans, "compare_buckets", watched)
+    monkeypatch.setattr(repeated_spans, "BUCKET", 10)
+    assert report() == whole and all(spans for spans, _ in whole.values())
+    assert largest[0] <= 10
+
+
 def test_leaks_are_found_with_edits(docs, empty, spark):
     item = words(40, 9)
     edited = [*item[:10], "changed", *item[11:25], *item[26:]]
