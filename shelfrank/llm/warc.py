@@ -277,15 +277,16 @@ def archive_records(pages: DataFrame) -> DataFrame:
     firsts = known.groupBy("_sha1").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_n"))
     revisits = (
         known.join(firsts.where("_n > 1").drop("_n"), "_sha1").where("page_id <> refers_to")
-        .select("page_id", "refers_to").distinct()
+        .select("page_id", "_sha1", "refers_to").distinct()
     )
     # Base32 of the digest, five bits to a letter, from its bits in groups.
     bits = F.concat(*[F.lpad(F.conv(F.substring("_sha1", 1 + 10 * k, 10), 16, 32), 8, "0") for k in range(4)])
-    return pages.join(revisits, "page_id", "left").select(
+    # A page may have been fetched more than once under one id, with other contents.
+    return pages.withColumn("_sha1", F.sha1(html)).join(revisits, ["page_id", "_sha1"], "left").select(
         F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"),
         F.col("page_id").cast("long"), F.col("refers_to").cast("long"), F.col("url").cast("string"),
         F.octet_length(html).cast("long").alias("payload_bytes"),
-        F.sha1(html).alias("_sha1"), F.when(F.col("refers_to").isNull(), html).alias("payload"),
+        "_sha1", F.when(F.col("refers_to").isNull(), html).alias("payload"),
     ).withColumn("payload_digest", F.translate(F.upper(bits), BASE32_DIGITS, BASE32_LETTERS)).select(
         [c.split()[0] for c in SCHEMA.split(", ")]
     )

@@ -227,6 +227,12 @@ def test_archives_round_trip(spark, scratch):
     assert [(r["page_id"], r["refers_to"], r["payload_bytes"]) for r in again] == [(3, 1, 5)]
 
 
+def test_archives_keep_every_payload_of_a_page(spark):
+    pages = spark.createDataFrame([(1, "u", "a"), (5, "u", "a"), (5, "u", "b")], "page_id bigint, url string, html string")
+    records = warc.archive_records(pages).select("record_type", "page_id", "refers_to", F.col("payload").cast("string")).collect()
+    assert sorted(map(tuple, records)) == [("response", 1, None, "a"), ("response", 5, None, "b"), ("revisit", 5, 1, None)]
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_round_trip(docs, empty, scratch, bits):
     from tokenizers import Tokenizer
