@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.common import arrow_schema, bytes_of, map_batches, read_table, to_batch, written
@@ -114,6 +114,11 @@ def block_keys(row: np.ndarray) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def every_key(row: np.ndarray) -> np.ndarray:
+    """Keys of which linked rows have one in common for certain: their first columns, as many as may differ and one."""
+    return mix(row[: len(row) * (100 - PERCENT) // 100 + 1])
+
+
 def multiply(rows: list[np.ndarray], n_left: int) -> np.ndarray:
     """Which of the first ``n_left`` rows link with which of the others; with all rows, if that is all of them.
 
@@ -166,20 +171,27 @@ def connect(links: np.ndarray, n_left: int, n: int) -> list[tuple[int, int]]:
     return pairs
 
 
-def describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, n_shingles, node, keys)``; ``node`` is equal for equal rows and null for documents without words."""
+def text_hash(text_col: str = "text") -> Column:
+    """Tells the texts of documents with one id apart; null ones are empty."""
+    return F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary"))
+
+
+def describe(docs: DataFrame, id_col: str, text_col: str, exact: bool = False) -> DataFrame:
+    """``(id, hash, n_shingles, node, keys)``; ``node`` is equal for equal rows and null for documents without words."""
+    keys_of = every_key if exact else block_keys
 
     def scan(batch) -> dict:
-        out: dict = {"id": batch.column("id"), "n_shingles": [], "node": [], "keys": []}
+        out: dict = {"id": batch.column("id"), "hash": batch.column("hash"), "n_shingles": [], "node": [], "keys": []}
         for text in batch.column("text").to_pylist():
             row = shingles(text)
             out["n_shingles"].append(len(row))
             out["node"].append(xxhash.xxh3_64_intdigest(row.tobytes()) - (1 << 63) if len(row) else None)
-            out["keys"].append(block_keys(row).view(np.int64))
+            out["keys"].append(keys_of(row).view(np.int64))
         return out
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return map_batches(bytes_of(docs, id_col, text_col), f"id {id_type}, n_shingles bigint, node bigint, keys array<bigint>", scan)
+    texts = bytes_of(docs, id_col, text_col).withColumn("hash", F.xxhash64("text"))
+    return map_batches(texts, f"id {id_type}, hash bigint, n_shingles bigint, node bigint, keys array<bigint>", scan)
 
 
 def rows_of(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -247,13 +259,9 @@ def find_links(groups: DataFrame, rows: DataFrame) -> DataFrame:
     return dealt.mapInArrow(scan, "a bigint, b bigint")
 
 
-def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, n_shingles, component_id)``, the component being its smallest document id.
-
-    Documents with equal shingles always link.  Those without words, null texts
-    included, have no shingles and stay alone.  Repeated rows keep one row each.
-    """
-    known = written(describe(docs, id_col, text_col), "shingle-blocks")
+def group_rows(docs: DataFrame, id_col: str, text_col: str, exact: bool = False) -> DataFrame:
+    """``(id, hash, n_shingles, node)`` of every row; linked rows have the same ``node``, those without words none."""
+    known = written(describe(docs, id_col, text_col, exact), "shingle-blocks")
     blocks = known.select("node", "n_shingles", F.explode("keys").alias("key"))
     shared = blocks.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high"), F.count(F.lit(1)).alias("n"))
     shared = shared.where("_low <> _high").select("key", "n")
@@ -265,8 +273,19 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ids = known.join(central, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
     rows = rows_of(docs, ids, id_col, text_col).dropDuplicates(["node"])
     links = components(find_links(groups, rows))
-    nodes = known.select("id", "n_shingles", "node")
-    nodes = nodes.join(links, "node", "left").withColumn("node", F.coalesce("component", "node"))
+    nodes = known.select("id", "hash", "n_shingles", "node")
+    return nodes.join(links, "node", "left").select("id", "hash", "n_shingles", F.coalesce("component", "node").alias("node"))
+
+
+def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", exact: bool = False) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)``, the component being its smallest document id.
+
+    Documents with equal shingles always link.  Those without words, null texts
+    included, have no shingles and stay alone.  Repeated rows keep one row each.
+    ``exact`` compares all documents that share any of their first columns. It
+    misses no link for certain, and costs far more where passages are common.
+    """
+    nodes = group_rows(docs, id_col, text_col, exact)
     smallest = nodes.where("node is not null").groupBy("node").agg(F.min("id").alias("component_id"))
     return nodes.join(smallest, "node", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
@@ -274,10 +293,25 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those that link to an earlier one, directly or through others."""
-    groups = link_documents(docs, id_col, text_col)
-    dropped = groups.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    """One document of each group of linked ones, that with the smallest id, with all its columns.
+
+    What stays is decided by row: of two texts under one id only the copy
+    goes, rows without an id are copies like others and stay only where no
+    row with an id does, and of repeated rows one stays.  Documents without
+    words aren't copies of each other and all stay.
+    """
+    nodes = written(group_rows(docs, id_col, text_col).where("node is not null").select("id", "hash", "node"), "linked-rows")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "hash"))
+    groups = nodes.groupBy("node").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("node", "first")
+    rows = nodes.join(groups, "node").select("id", "hash", (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("hash") == F.col("first.hash"))).alias("stays"))
+    # Rows of a group; all others stay as they are.
+    copies = written(rows.groupBy("id", "hash").agg(F.max("stays").alias("stays")), "copies")
+    here = docs.withColumn("_hash", text_hash(text_col))
+    same = lambda some: here[id_col].eqNullSafe(some["id"]) & (here["_hash"] == some["hash"])
+    staying = copies.where("stays")
+    alone = here.join(copies, same(copies), "left_anti")
+    chosen = here.join(staying, same(staying), "left_semi").dropDuplicates([id_col, "_hash"])
+    return alone.unionByName(chosen).drop("_hash")
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,9 +174,12 @@ class WarcReader(DataSourceReader):
             names = [f.base_name for f in store.get_file_info(fs.FileSelector(folder)) if f.base_name.endswith(".warc.gz")]
         return [ArchiveFile(f"{self.path}/{name}") for name in sorted(names)]
 
-    def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
+        if partition is None:  # Spark reads a folder without archives this way
+            return
+
         target = to_arrow_schema(self.schema)
         store, name = open_store(partition.path)
         wants = lambda row: all(row[k] is not None and row[k] in values for k, values in self.equal)

@@ -93,10 +93,42 @@ def test_near_copies_link(docs, empty):
     groups = by_id(ngram_join.link_documents(docs))
     assert {k: r["component_id"] for k, r in groups.items()} == {k: {4: 3, 6: 5, 7: 5}.get(k, k) for k in range(12)}
     assert [groups[k]["n_shingles"] for k in (0, 1, 2, 3, 5, 9)] == [0, 0, 0, 1, 116, 1]
-    assert sorted(r["doc_id"] for r in ngram_join.keep_one_of_each(docs).collect()) == [0, 1, 2, 3, 5, 5, 8, 9, 10, 11]
+    assert sorted(r["doc_id"] for r in ngram_join.keep_one_of_each(docs).collect()) == [0, 1, 2, 3, 5, 8, 9, 10, 11]
     assert ngram_join.link_documents(empty).count() == 0
 
 
+def test_copies_are_dropped_by_row(spark):
+    """Two texts under one id, repeated rows, and rows without an id."""
+    text, other = " ".join(words(60, 7)), " ".join(words(60, 8))
+    rows = [(1, text, "a"), (2, text, "b"), (2, other, "c"), (3, text, "d"), (3, text, "d"), (None, text, "e"), (None, "only here", "f"), (None, "only here", "f"), (4, None, "g"), (4, None, "g")]
+    left = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string, hash string"))
+    assert left.columns == ["doc_id", "text", "hash"]
+    assert sorted(r["hash"] for r in left.collect()) == ["a", "c", "f", "g", "g"]
+
+
+def test_exact_links_match_brute_force(spark):
+    """Texts at the bound itself, among others that share many shingles."""
+    rng, texts = random.Random(9), []
+    for group in range(12):
+        base = words(rng.choice([6, 12, 40, 150]), group)
+        for _ in range(6):
+            new = list(base)
+            for _ in range(rng.randrange(1 + len(base) // 40 + 1)):
+                new[rng.randrange(len(new))] = "other"
+            texts.append(" ".join(new))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    first = list(range(len(texts)))
+    for _ in texts:
+        for a, one in enumerate(sets):
+            for b, two in enumerate(sets):
+                if 100 * len(one & two) >= 80 * len(one | two):
+                    first[a] = min(first[a], first[b])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for exact in (True, False):
+        got = by_id(ngram_join.link_documents(docs, exact=exact))
+        assert [got[k]["component_id"] for k in range(len(texts))] == first
+
+
 def test_blocked_product_counts_like_sets():
     rng = np.random.default_rng(3)
     rows = [np.unique(rng.integers(0, 60, n).astype(np.uint64)) for n in rng.integers(20, 200, 40)]
@@ -227,6 +259,13 @@ def test_archives_round_trip(spark, scratch):
     assert [(r["page_id"], r["refers_to"], r["payload_bytes"]) for r in again] == [(3, 1, 5)]
 
 
+def test_archive_without_pages(spark, scratch):
+    warc.register(spark)
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    warc.archive_records(pages).write.format("warc").mode("append").save(f"{scratch}/none")
+    assert spark.read.format("warc").load(f"{scratch}/none").count() == 0
+
+
 def test_archives_keep_every_payload_of_a_page(spark):
     pages = spark.createDataFrame([(1, "u", "a"), (5, "u", "a"), (5, "u", "b")], "page_id bigint, url string, html string")
     records = warc.archive_records(pages).select("record_type", "page_id", "refers_to", F.col("payload").cast("string")).collect()
