@@ -136,7 +136,7 @@ class WordEncoder:
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.keep_space = keep_space
         self.limit = limit
-        self.known = Learned(self._word)
+        self.known = Learned(self.encode_word)
         self.parts = Learned(self._part)
 
     def _whole(self, text: str) -> bytes:
@@ -154,7 +154,8 @@ class WordEncoder:
         found = [t.id for t in self.model.tokenize(form)]
         return pack(f"<{len(found)}I", *found)
 
-    def _word(self, word: str) -> bytes:
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a word that a space comes before, without that space."""
         word = " " + word if self.keep_space else word
         plain = self.PLAIN.fullmatch(word)
         return b"".join([self.parts[part] for part in plain.groups() if part]) if plain else self._whole(word)

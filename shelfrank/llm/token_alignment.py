@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,25 +36,9 @@ BLOCK = 1 << 14
 POSTINGS_PER_TASK = 100_000
 
 
-class Aligned:
-    """How both tokenizers cut one word: token numbers, groups as text, and the linked pairs."""
-
-    __slots__ = ("n_a", "n_b", "groups", "pairs")
-
-    def __init__(self, a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]):
-        self.n_a, self.n_b, self.pairs = len(a), len(b), []
-        groups, i, j, at_a, at_b = [], 0, 0, 0, 0
-        while i < len(a) and j < len(b):
-            if a_ends[i] == b_ends[j]:
-                groups.append(f"{','.join(map(str, a[at_a : i + 1]))}|{','.join(map(str, b[at_b : j + 1]))}")
-                self.pairs.append(a[i] << 32 | b[j])
-                i, j = i + 1, j + 1
-                at_a, at_b = i, j
-            elif a_ends[i] < b_ends[j]:
-                i += 1
-            else:
-                j += 1
-        self.groups = ";".join(groups)
+# A word as both tokenizers cut it: the number of tokens of each, its groups as
+# text with a semicolon before each, and its linked pairs as 64-bit integers.
+Word = tuple[int, int, str, bytes]
 
 
 class Aligner:
@@ -64,7 +49,8 @@ class Aligner:
     """
 
     CUT = re.compile(r"(?<=\S) (?=\S)")
-    LIMIT = 20_000_000  # characters of words remembered
+    LIMIT = 3_000_000  # characters of words remembered
+    AT_ONCE = 500_000  # characters of texts cut at once
 
     def __init__(self, byte_level: str, pieces: str):
         from sentencepiece import SentencePieceProcessor
@@ -72,43 +58,72 @@ class Aligner:
         self.a = WordEncoder(byte_level, keep_space=True)
         # The strings of special tokens are plain text here.
         self.a.tokenizer.encode_special_tokens = True
-        byte_of = {chr(letter): byte for byte, letter in _letters().items()}
-        vocabulary = self.a.tokenizer.get_vocab(with_added_tokens=False)
-        self.a_bytes = {k: bytes(byte_of[c] for c in token) for token, k in vocabulary.items() if set(token) <= byte_of.keys()}
+        # Vocabularies of this kind write each byte as one letter.
+        letters = self.a.tokenizer.get_vocab()
+        self.a_sizes = np.zeros(max(letters.values()) + 1, np.int64)
+        self.a_sizes[list(letters.values())] = [len(token) for token in letters]
+        self.a_texts = np.array([f"{mark}{k}" for mark in ",;" for k in range(len(self.a_sizes))], object).reshape(2, -1)
         self.b = SentencePieceProcessor(model_file=pieces)
-        self.b_bytes = [
-            bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
-            for k, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
-        ]
-        self.known: dict[str, Aligned | None] = {}
+        names = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
+        self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(k) else n.replace("▁", " ").encode() for k, n in enumerate(names)]
+        self.b_sizes = np.array([len(b) for b in self.b_bytes])
+        self.b_texts = np.array([f"{mark}{k}" for mark in ",|" for k in range(len(names))], object).reshape(2, -1)
+        self.known: dict[str, Word | None] = {}
         self.held = 0
 
     def learn(self, words: list[str]) -> None:
-        for word, b in zip(words, self.b.encode(words, num_threads=1)):
-            a, plain = np.frombuffer(self.a.encode(" " + word), "<u4").tolist(), (" " + word).encode()
-            a_parts, b_parts = [self.a_bytes.get(k, b"") for k in a], [self.b_bytes[k] for k in b]
-            same = b"".join(a_parts) == plain == b"".join(b_parts)
-            self.known[word] = Aligned(a, _ends(a_parts), b, _ends(b_parts)) if same else None
-            self.held += len(word)
-
-    def align(self, texts: list[str]) -> Iterator[list[Aligned] | None]:
-        """The words of each text; ``None`` if it is empty or a tokenizer doesn't give it back."""
+        """Cut new words with both tokenizers and align them all at once."""
+        plain, b_ids = [f" {word}".encode() for word in words], self.b.encode(words, num_threads=1)
+        back = [b"".join([self.b_bytes[k] for k in ids]) for ids in b_ids]
+        same = [k for k, (one, other) in enumerate(zip(plain, back)) if one == other]
+        self.known.update(dict.fromkeys(words))
+        self.held += sum(map(len, words))
+        if not same:
+            return
+        a_ids = [self.a.encode_word(words[k]) for k in same]
+        a, n_a = np.frombuffer(b"".join(a_ids), "<u4").astype(np.int64), np.array([len(ids) // 4 for ids in a_ids])
+        n_b = np.array([len(b_ids[k]) for k in same])
+        b = np.fromiter(chain.from_iterable([b_ids[k] for k in same]), np.int64, int(n_b.sum()))
+        # All words in a row: tokens that end together have equal sums of bytes.
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_closes, b_closes = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        pairs = (a[a_closes] << 32 | b[b_closes]).tobytes()
+        a_opens, b_opens = np.append(True, a_closes[:-1]), np.append(True, b_closes[:-1])
+        texts = np.concatenate([self.a_texts[a_opens.astype(int), a], self.b_texts[b_opens.astype(int), b]])
+        order = np.argsort(np.concatenate([2 * np.cumsum(a_opens), 2 * np.cumsum(b_opens) + 1]), kind="stable")
+        texts = texts[order].tolist()
+        links = np.add.reduceat(a_closes, np.cumsum(n_a) - n_a, dtype=np.int64)
+        text_end = link_end = 0
+        for k, x, y, z in zip(same, n_a.tolist(), n_b.tolist(), (8 * links).tolist()):
+            text, link = text_end, link_end
+            text_end, link_end = text + x + y, link + z
+            self.known[words[k]] = x, y, "".join(texts[text:text_end]), pairs[link:link_end]
+
+    def align(self, texts: list[str]) -> Iterator[Word | None]:
+        """Each text as one long word; ``None`` if it is empty or a tokenizer doesn't give it back."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size > self.AT_ONCE:
+                yield from self._align(some)
+                some, size = [], 0
+        yield from self._align(some)
+
+    def _align(self, texts: list[str]) -> Iterator[Word | None]:
         if self.held > self.LIMIT:
             self.known.clear()
+            self.a.parts.clear()
             self.held = 0
         cut = [self.CUT.split(text) if text else [] for text in texts]
         self.learn(list({word for words in cut for word in words if word not in self.known}))
         for words in cut:
             found = [self.known[word] for word in words]
-            yield found if found and None not in found else None
-
-
-def _letters() -> dict[int, int]:
-    return WordEncoder.BYTE_LETTERS | {b: b for b in range(256) if b not in WordEncoder.BYTE_LETTERS}
-
-
-def _ends(parts: list[bytes]) -> list[int]:
-    return np.cumsum([len(p) for p in parts]).tolist()
+            if not found or None in found:
+                yield None
+            else:
+                n_a, n_b, groups, pairs = zip(*found)
+                yield sum(n_a), sum(n_b), "".join(groups), b"".join(pairs)
 
 
 @lru_cache(maxsize=1)
@@ -155,7 +170,7 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
 
     def scan(batch) -> dict:
         found = aligner(byte_level, pieces).align(batch.column("text").to_pylist())
-        return {id_col: batch.column("id"), "groups": [";".join([w.groups for w in words or []]) for words in found]}
+        return {id_col: batch.column("id"), "groups": [word[2][1:] if word else "" for word in found]}
 
     return map_batches(texts_of(docs, id_col, text_col), f"{id_col} {id_type}, groups string", scan)
 
@@ -185,20 +200,19 @@ def build_index(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "do
             for at in range(0, whole.num_rows, BLOCK):
                 batch = whole.slice(at, BLOCK)
                 out: dict = {name: [] for name in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")}
-                pairs: list[int] = []
-                for words in words_of.align(batch.column("text").to_pylist()):
-                    before = len(pairs)
-                    for word in words or ():
-                        pairs += word.pairs
-                    out["n_a"].append(sum([w.n_a for w in words or ()]))
-                    out["n_b"].append(sum([w.n_b for w in words or ()]))
-                    # Tokens are never empty, so a place where both end has one of each.
-                    out["n_groups"].append(len(pairs) - before)
-                    out["n_links"].append(len(pairs) - before)
-                    out["groups_sha256"].append(sha256(";".join([w.groups for w in words]).encode()).hexdigest() if words else "")
+                linked = []
+                for word in words_of.align(batch.column("text").to_pylist()):
+                    n_a, n_b, groups, pairs = word or (0, 0, "", b"")
+                    linked.append(pairs)
+                    out["n_a"].append(n_a)
+                    out["n_b"].append(n_b)
+                    # Tokens are never empty, so where both end there is one link.
+                    out["n_groups"].append(len(pairs) // 8)
+                    out["n_links"].append(len(pairs) // 8)
+                    out["groups_sha256"].append(sha256(groups[1:].encode()).hexdigest() if groups else "")
                 yield rows(out | {"slot": np.arange(batch.num_rows), "id": batch.column("id")}, block, "documents")
                 slots = np.repeat(np.arange(batch.num_rows), out["n_links"])
-                yield rows(bitmaps(np.array(pairs, np.int64), slots, batch.num_rows), block, "postings")
+                yield rows(bitmaps(np.frombuffer(b"".join(linked), np.int64), slots, batch.num_rows), block, "postings")
                 block += 1
 
     index = written(texts_of(docs, id_col, text_col).mapInArrow(scan, schema), "token-alignment", ["part"])
