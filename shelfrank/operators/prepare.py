@@ -20,6 +20,9 @@ from shelfrank.operators.skew import ROWS_PER_TASK, heavy_keys, salted_join
 from shelfrank.schemas import RATING_COLUMNS
 from shelfrank.session import cut_lineage
 
+# Rows of one stretch of arrivals whose keys may be ordered by a single task.
+SLICE_ROWS = 1_000_000
+
 # ---------------------------------------------------------------- ratings feed
 
 
@@ -117,22 +120,45 @@ def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def cap_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order (ties broken by scan order).
+def cap_rows(df: DataFrame, n: int, arrived: str = "loaded_at", slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """The ``n`` rows that arrived first, exactly; rows without an arrival time come last.
 
-    Only the narrow sort key (plus a scan-order id) is ordered and
-    materialized; the n-th key becomes a cutoff and the full-width rows are
-    kept by a filter on the same scan, so the table itself is never copied.
-    The cap is an ingest bound, applied only where asked for.
+    Nothing is sorted as a whole.  Rows are counted by day, then by hour,
+    minute and second of the day where the cap falls, until a slice of at most
+    ``slice_rows`` rows is left.  Only its narrow keys are ordered.  Rows of one
+    instant go by a hash of their contents, so the outcome does not depend on
+    how the table is split into files.
     """
-    from shelfrank.operators.ordering import sorted_positions
-
-    keys = [*order_by, "_seq"]
-    seq = df.withColumn("_seq", F.monotonically_increasing_id())
-    positioned = sorted_positions(seq.select(*keys), keys, position_col="_cap_pos")
-    # The n-th key as a scalar subquery; none when the table has fewer rows.
-    bound = positioned.where(F.col("_cap_pos") == n).select(F.struct(*keys).alias("_bound")).scalar()
-    return seq.where(bound.isNull() | (F.struct(*keys) <= bound)).drop("_seq")
+    kind = df.schema[arrived].dataType
+    at, text = F.col(arrived), F.col(arrived).cast("string")
+    left, part, before = n, df, F.lit(False)
+    for width in (len("2014-10-01"), len("2014-10-01 12"), len("2014-10-01 12:30"), len("2014-10-01 12:30:59")):
+        counts = (
+            part.where(at.isNotNull()).groupBy(F.substring(text, 1, width).alias("slot"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(at).cast("string").alias("first"), F.max(at).cast("string").alias("last"))
+            .orderBy("slot").collect()
+        )
+        chosen = None
+        for row in counts:
+            if row["n"] >= left:
+                chosen = row
+                break
+            left -= row["n"]
+        if chosen is None:
+            return df.where(at.isNotNull()).unionByName(df.where(at.isNull()).limit(left))
+        first, last = (F.lit(chosen[end]).cast(kind) for end in ("first", "last"))
+        before, part = at < first, df.where((at >= first) & (at <= last))
+        if chosen["n"] <= slice_rows:
+            break
+    if left <= 0:
+        return df.where(before)
+    key = F.struct(text.alias("at"), F.xxhash64(*df.columns).alias("hash"))
+    keys = part.select(key.alias("key")).orderBy("key").limit(left)
+    bound = keys.agg(F.max("key").alias("key")).first()["key"]
+    same = F.struct(F.lit(bound["at"]).alias("at"), F.lit(bound["hash"]).alias("hash"))
+    # Rows with the same key are copies of each other; some of them may be over the cap.
+    n_same = keys.where(F.col("key") == same).count()
+    return df.where(before).unionByName(part.where(key < same)).unionByName(part.where(key == same).limit(n_same))
 
 
 def review_interactions(reviews: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from shelfrank.session import cut_lineage
 # Registers (as a power of two) of the sketches for approximate distinct counts:
 # a standard error of 0.4 % keeps a 2 % error bound five deviations away.
 SKETCH_SIZE = 16
+# Products that the frequent-items sketch follows: counts are off by 0.02 % of all rows at most.
+TRACKED_PRODUCTS = 20_000
 
 
 def entity_counts(ratings: DataFrame) -> DataFrame:
@@ -97,22 +99,26 @@ def approx_entity_counts(reviews: DataFrame, sketch_size: int = SKETCH_SIZE) ->
     )
 
 
-def approx_top_products(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most-reviewed asins with their row counts.
+def approx_top_products(reviews: DataFrame, k: int = 10, tracked: int = TRACKED_PRODUCTS) -> DataFrame:
+    """The ``k`` most-reviewed asins with estimated row counts, in one pass and bounded memory.
 
-    Counts are combined map-side (one partial per asin and task), so the
-    heaviest asin never concentrates rows in one task; the final top-k is a
-    bounded per-partition selection.  The counts are exact, which is within
-    any error allowance of an estimate.
+    Spark's frequent-items sketch follows up to ``tracked`` products; its error
+    is at most ``3.5 / tracked`` of all rows, and none while there are fewer
+    products.  It leaves out products that don't stand out by that much, so the
+    list is filled up with any others; their count is given as one.
     """
-    counts = (
-        reviews.where(F.col("asin").isNotNull())
-        .groupBy("asin")
-        .agg(F.count(F.lit(1)).alias("est_rows"))
+    code = F.pmod(F.xxhash64("asin"), F.lit(k))
+    sketch = reviews.where(F.col("asin").isNotNull()).agg(
+        F.expr(f"approx_top_k(asin, {2 * k}, {tracked})").alias("top"),
+        F.array_compact(F.array(*[F.min(F.when(code == i, F.col("asin"))) for i in range(k)])).alias("any"),
+    )
+    entry = lambda asin, count: F.struct((-count).alias("order"), asin.alias("asin"))
+    found = F.transform("top", lambda e: entry(e["item"], e["count"]))
+    others = F.transform(F.array_except("any", F.col("top.item")), lambda asin: entry(asin, F.lit(1).cast("long")))
+    best = F.slice(F.array_sort(F.concat(found, others)), 1, k)
+    return sketch.select(F.posexplode(best).alias("place", "e")).select(
+        (F.col("place") + 1).alias("rank"), "e.asin", (-F.col("e.order")).alias("est_rows")
     )
-    top = counts.orderBy(F.desc("est_rows"), F.asc("asin")).limit(k)
-    order = Window.orderBy(F.desc("est_rows"), F.asc("asin"))
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), "asin", "est_rows")
 
 
 def stage_counts(stages: list[tuple[str, str, DataFrame]]) -> DataFrame:

@@ -27,6 +27,8 @@ LISTING_ROUTE = "/recommendations"
 STATS_ROUTE = "/recommendations/stats"
 DEFAULT_LIST_LIMIT = 100
 DEFAULT_STATS_SAMPLE = 10
+# Documents that one task may sort to answer a listing.
+MAX_PAGE = 10_000
 
 _POPULAR = T.StructType(
     [
@@ -170,6 +172,22 @@ def exclude_seen_entries(docs: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
+def due_users(served: DataFrame, seen: DataFrame) -> DataFrame:
+    """``(user_id)`` of rated users whose served list is missing, null, empty, or holds a product they rated.
+
+    ``served`` has one ``(user_id, recommendations)`` for each user, ``seen``
+    the rated ``(user_id, product_id)``, each once.
+    """
+    pairs = seen.select(F.col("user_id").cast("long").alias("user_id"), "product_id")
+    listed = served.select("user_id", F.explode("recommendations.product_id").alias("product_id"))
+    outdated = listed.join(pairs, ["user_id", "product_id"], "left_semi").select("user_id", F.lit(True).alias("outdated"))
+    filled = served.where(_length(F.col("recommendations")) > 0).select("user_id", F.lit(True).alias("filled"))
+    return (
+        pairs.select("user_id").distinct().join(filled, "user_id", "left").join(outdated.distinct(), "user_id", "left")
+        .where(F.col("filled").isNull() | F.col("outdated").isNotNull()).select("user_id")
+    )
+
+
 # ---------------------------------------------------------------- prefixes
 
 
@@ -183,9 +201,13 @@ def list_recommendations(docs: DataFrame, limit: int = DEFAULT_LIST_LIMIT) -> Da
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
     shaped = docs.select("_id", "user_id", conformed_entries().alias("recommendations"))
-    positioned = sorted_positions(shaped, ["user_id", "_id"])
-    if limit:
-        positioned = positioned.where(F.col("position") <= limit)
+    if 0 < limit <= MAX_PAGE:
+        # Each task keeps its own first documents, so the others don't move.
+        positioned = _ordered_prefix(shaped, limit).withColumn("position", F.row_number().over(Window.orderBy("user_id", "_id")))
+    else:
+        positioned = sorted_positions(shaped, ["user_id", "_id"])
+        if limit:
+            positioned = positioned.where(F.col("position") <= limit)
     return positioned.select(F.col("position").cast("int").alias("position"), "user_id", "recommendations")
 
 
@@ -251,6 +273,19 @@ def lookup_user(requests: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def bulk_lookup(requests: DataFrame, served: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The served list of each ``(request_id, user_id)``; requests for unknown users get no row.
+
+    With ``served`` in buckets of users, only the requests move.  Users with
+    more than ``rows_per_task`` requests are few; their lists go to every task,
+    so their requests stay where they are.
+    """
+    hot = F.broadcast(cut_lineage(heavy_keys(requests, ["user_id"], rows_per_task).select("user_id")))
+    columns = ["request_id", "user_id", "recommendations"]
+    of_hot = requests.join(F.broadcast(served.join(hot, "user_id", "left_semi")), "user_id").select(columns)
+    return requests.join(hot, "user_id", "left_anti").join(served, "user_id").select(columns).unionByName(of_hot)
+
+
 def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """Outcome and answer size of every distinct logged request.
 

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import prepare as prep
-from shelfrank.operators import serving
+from shelfrank.operators import ranking_quality, serving
+from shelfrank.operators.model import FactorModel
 from shelfrank.plans import jobs
-from shelfrank.session import new_run_dir
+from shelfrank.plans.ratings_queries import RATING_MATRIX_SQL, RECOMMEND_UNSEEN_SQL
+from shelfrank.session import cut_lineage, new_run_dir, served_root
 from shelfrank.sources import files as io_files
 from shelfrank.sources import snapshot, tables
 
@@ -100,6 +102,34 @@ SELECT user_id, coalesce(arg_max_null(recommendations, _id), []) AS recommendati
 FROM rec_documents GROUP BY user_id
 """
 
+# Users who rated something and have no list, an empty one, or one with a rated product get a new list.
+REFRESH_STALE_DOCUMENTS_SQL = f"""
+WITH m AS ({RATING_MATRIX_SQL}), served AS ({PUBLISH_SNAPSHOT_SQL}),
+new AS (
+  SELECT user_id, list({{'product_id': product_id, 'score': round_even(score::DOUBLE, 4)}} ORDER BY rank) AS recs
+  FROM ({RECOMMEND_UNSEEN_SQL}) r GROUP BY user_id),
+outdated AS (
+  SELECT DISTINCT l.user_id FROM (SELECT user_id, unnest(recommendations).product_id AS product_id FROM served) l
+  JOIN m ON m.user_id = l.user_id AND m.product_id = l.product_id),
+users AS (
+  SELECT coalesce(s.user_id, u.user_id)::BIGINT AS user_id, s.recommendations AS stored,
+         u.user_id IS NOT NULL AND (coalesce(len(s.recommendations), 0) = 0
+           OR s.user_id IN (SELECT user_id FROM outdated)) AS refreshed
+  FROM served s FULL JOIN (SELECT DISTINCT user_id FROM m) u ON u.user_id = s.user_id)
+SELECT u.user_id, CASE WHEN refreshed THEN coalesce(new.recs, []) ELSE stored END AS recommendations, refreshed
+FROM users u LEFT JOIN new ON new.user_id = u.user_id
+"""
+
+RANK_DRIFT_SQL = f"""
+WITH stored AS (
+  SELECT user_id, list_distinct(list_transform(recommendations[:5], lambda e: e.product_id)) AS old
+  FROM ({PUBLISH_SNAPSHOT_SQL}) s),
+new AS (SELECT user_id, list(product_id) AS new FROM ({RECOMMEND_UNSEEN_SQL}) r GROUP BY user_id)
+SELECT s.user_id, len(old)::INTEGER AS n_stored, coalesce(len(new), 0)::INTEGER AS n_new,
+       coalesce(len(list_intersect(old, new)), 0)::INTEGER AS n_kept
+FROM stored s LEFT JOIN new USING (user_id)
+"""
+
 LOOKUP_USER_SQL = """
 WITH req AS (
   SELECT DISTINCT request_id, TRY_CAST(trim(user_id) AS BIGINT) AS user_id FROM user_requests
@@ -110,6 +140,9 @@ SELECT r.request_id, r.user_id, coalesce(f.recs, []) AS recommendations
 FROM req r JOIN first f ON f.user_id = r.user_id
 """
 
+# The same lookups, answered with each user's latest document.
+LOOKUP_SERVED_TABLE_SQL = LOOKUP_USER_SQL.replace("arg_min_null", "arg_max_null")
+
 POPULAR_FALLBACK_SQL = """
 WITH valid AS (
   SELECT DISTINCT TRY_CAST(trim(user_id) AS INTEGER) AS user_id, TRY_CAST(trim(product_id) AS INTEGER) AS product_id
@@ -215,6 +248,10 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.rec_documents(spark, data_dir)
 
 
+def _model(spark: SparkSession, data_dir: str) -> FactorModel:
+    return FactorModel(tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir), 10)
+
+
 def conform_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored documents projected onto the response shape."""
     return serving.conform_documents(_docs(spark, data_dir))
@@ -276,6 +313,15 @@ def lookup_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.lookup_user(tables.user_requests(spark, data_dir), _docs(spark, data_dir))
 
 
+def lookup_served_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of the logged single-user lookups from a served table in buckets of users, which stays in place."""
+    root = f"{new_run_dir(spark, 'lookups')}/served"
+    latest = serving.latest_documents(_docs(spark, data_dir)).select("user_id", serving.conformed_entries().alias("recommendations"))
+    snapshot.publish_snapshot(latest, root, buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    requests = cut_lineage(serving.lookup_requests(tables.user_requests(spark, data_dir)))
+    return serving.bulk_lookup(requests, snapshot.read_snapshot(spark, root))
+
+
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome and answer size of every distinct logged request."""
     return serving.answer_requests(tables.user_requests(spark, data_dir), _docs(spark, data_dir))
@@ -306,8 +352,7 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = serving.latest_documents(docs).select(
         "user_id", serving.conformed_entries().alias("recommendations")
     )
-    snapshot.publish_snapshot(latest, f"{out}/table")
-    return snapshot.read_snapshot(spark, f"{out}/table")
+    return spark.read.parquet(snapshot.publish_snapshot(latest, served_root(spark)))
 
 
 def write_recommendations_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,16 +369,33 @@ def write_recommendations_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every rated user's document from the given model and publish it."""
-    from shelfrank.operators.model import FactorModel
-
     prepared = jobs.prepare_ratings(tables.ratings_feed(spark, data_dir))
-    model = FactorModel(tables.user_factors(spark, data_dir), tables.item_factors(spark, data_dir), 10)
-    docs, _, _ = jobs.refresh_recommendations(prepared.matrix, model, new_run_dir(spark, "refresh"), 5)
+    out = new_run_dir(spark, "refresh")
+    docs, _, _ = jobs.refresh_recommendations(prepared.matrix, _model(spark, data_dir), out, 5, served_root(spark))
+    prepared.matrix.unpersist()
     return docs
 
 
+def refresh_stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the stored documents, then rebuild only the lists that new ratings have made missing or outdated."""
+    out = new_run_dir(spark, "partial_refresh")
+    stored = serving.latest_documents(_docs(spark, data_dir))
+    snapshot.publish_snapshot(stored, f"{out}/served")
+    seen = cut_lineage(prep.seen_pairs(tables.ratings_feed(spark, data_dir)))
+    docs, _, _ = jobs.refresh_stale_documents(seen, _model(spark, data_dir), f"{out}/served", 5, f"{out}/report")
+    return docs
+
+
+def rank_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each served top five the given model would list again."""
+    seen = cut_lineage(prep.seen_pairs(tables.ratings_feed(spark, data_dir)))
+    model = _model(spark, data_dir)
+    return ranking_quality.rank_drift(_docs(spark, data_dir), seen, model.user_factors, model.item_factors)
+
+
 def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the ratings feed and export every rated user's unseen top five."""
     prepared = jobs.prepare_ratings(tables.ratings_feed(spark, data_dir))
     run = jobs.train_and_recommend(prepared.matrix, new_run_dir(spark, "training"))
+    prepared.matrix.unpersist()
     return run.documents

@@ -25,10 +25,19 @@ from shelfrank.operators.prepare import (
     normalize_headers,
     require_columns,
     select_interactions,
+    valid_ratings,
 )
 from shelfrank.operators.profile import dataset_summary
-from shelfrank.operators.recommend import documents_for_users
-from shelfrank.session import path_exists
+from shelfrank.operators.recommend import (
+    documents_for_users,
+    keep_all_users,
+    nest_recommendations,
+    recommend_for_users,
+    to_documents,
+)
+from shelfrank.operators.serving import conformed_entries, due_users
+from shelfrank.operators.unify import link_reviews, unify_ratings
+from shelfrank.session import cut_lineage, path_exists
 from shelfrank.sources.files import (
     summary_figures,
     verify_export,
@@ -37,7 +46,7 @@ from shelfrank.sources.files import (
     write_summary,
 )
 from shelfrank.sources.model_store import save_model
-from shelfrank.sources.snapshot import publish_snapshot
+from shelfrank.sources.snapshot import publish_snapshot, read_snapshot
 
 # ---------------------------------------------------------------- preparation
 
@@ -202,10 +211,11 @@ def run_recommender(
 
 
 def refresh_recommendations(
-    matrix: DataFrame, model: FactorModel, out_dir: str, top_n: int = 5
+    matrix: DataFrame, model: FactorModel, out_dir: str, top_n: int = 5, root: str | None = None
 ) -> tuple[DataFrame, int, str]:
     """Rebuild every rated user's document from a saved model and publish it.
 
+    ``root`` is the served table to replace, by default ``served/`` in ``out_dir``.
     Returns the documents, the number of users written and the served version.
     """
     if top_n <= 0:
@@ -217,16 +227,70 @@ def refresh_recommendations(
     exported = spark.read.schema("user_id int, recommendations array<struct<product_id:int,score:double>>").json(
         f"{out}/recommendations"
     )
-    version = publish_snapshot(exported, f"{out}/served")
+    version = publish_snapshot(exported, root or f"{out}/served")
     write_report(spark, f"{out}/report", n_written=n_written)
     return exported, n_written, version
 
 
+def refresh_stale_documents(
+    seen: DataFrame, model: FactorModel, root: str, top_n: int = 5, report_path: str | None = None
+) -> tuple[DataFrame, int, int]:
+    """Bring the served table at ``root`` up to date after new ratings.
+
+    Only users who are due (see ``due_users``) are scored; every other list
+    is taken over as it is, a null one as ``[]``.  The whole table is replaced at the same place in one step.
+    Running the job again changes no list.  Returns ``(user_id,
+    recommendations, refreshed)`` and how many users were refreshed and kept.
+    """
+    spark = seen.sparkSession
+    served = read_snapshot(spark, root)
+    due = cut_lineage(due_users(served, seen))
+    ranked = recommend_for_users(due, seen, model.user_factors, model.item_factors, top_n)
+    ranked = ranked.withColumn("user_id", F.col("user_id").cast("long"))
+    fresh = to_documents(keep_all_users(due, nest_recommendations(ranked))).withColumn("refreshed", F.lit(True))
+    kept = served.join(due, "user_id", "left_anti").select(
+        "user_id", conformed_entries().alias("recommendations"), F.lit(False).alias("refreshed")
+    )
+    result = cut_lineage(fresh.unionByName(kept))
+    publish_snapshot(result, root)
+    counts = result.agg(F.count_if("refreshed"), F.count_if(~F.col("refreshed"))).first()
+    if report_path:
+        write_report(spark, report_path, n_refreshed=counts[0], n_kept=counts[1])
+    return result, int(counts[0]), int(counts[1])
+
+
+@dataclass
+class UnifiedRatings:
+    """The common rating matrix, and where the reviews without a known key went."""
+
+    matrix: DataFrame
+    quarantine_path: str
+
+
+def unify_sources(
+    reviews: DataFrame, raw_ratings: DataFrame, reviewer_users: DataFrame, asin_products: DataFrame, out_dir: str
+) -> UnifiedRatings:
+    """Merge cleaned reviews and the raw ratings feed into one matrix under numeric ids.
+
+    Reviews pass the same cleaning as in ``prepare_reviews``; a rating that is
+    not a number counts as missing.  Those whose reviewer or product has no
+    numeric id are written to ``unlinked/`` with their own keys.
+    """
+    overall = F.nanvl(F.col("overall").cast("double"), F.lit(None).cast("double"))
+    cleaned = cut_lineage(clean_reviews(reviews.withColumn("overall", overall)))
+    linked = cut_lineage(link_reviews(cleaned, reviewer_users, asin_products))
+    known = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    path = f"{out_dir.rstrip('/')}/unlinked"
+    linked.where(~known).select("reviewer_id", "asin", "overall").write.mode("overwrite").parquet(path)
+    return UnifiedRatings(unify_ratings(linked.where(known), valid_ratings(raw_ratings)), path)
+
+
 def run_end_to_end(
-    reviews: DataFrame, out_dir: str, config: RecommenderConfig = RecommenderConfig()
+    reviews: DataFrame, out_dir: str, config: RecommenderConfig = RecommenderConfig(), root: str | None = None
 ) -> tuple[DataFrame, DataFrame, str]:
     """Clean reviews, train, recommend, export, check the export, publish.
 
+    ``root`` is the served table to replace, by default ``served/`` in ``out_dir``.
     Returns the published documents, the evaluation metrics and the served
     version's path.
     """
@@ -237,6 +301,6 @@ def run_end_to_end(
     spark = reviews.sparkSession
     if not path_exists(spark, f"{run.export_path}/_SUCCESS"):
         raise RuntimeError(f"exported documents missing at {run.export_path}")
-    version = publish_snapshot(run.documents, f"{out}/served")
+    version = publish_snapshot(run.documents, root or f"{out}/served")
     return spark.read.parquet(version), run.metrics, version
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import model as model_ops
+from shelfrank.operators import fold_in
 from shelfrank.operators import prepare as prep
-from shelfrank.operators import profile
+from shelfrank.operators import profile, ranking_quality, similarity
 from shelfrank.operators import recommend as rec
 from shelfrank.operators.serving import lookup_requests
 from shelfrank.session import cut_lineage, new_run_dir
@@ -154,6 +155,17 @@ SELECT user_id, rank::INTEGER AS rank, product_id, score FROM (
 WHERE rank <= 5
 """
 
+# Cosine of every two products, each with its five most similar ones.
+SIMILAR_PRODUCTS_SQL = """
+WITH f AS (SELECT id, features::DOUBLE[] AS f FROM item_factors WHERE list_sum(features) > 0),
+s AS (
+  SELECT a.id AS product_id, b.id AS similar_id, list_cosine_similarity(a.f, b.f) AS similarity
+  FROM f a JOIN f b ON a.id <> b.id)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, similar_id)::INTEGER AS rank,
+       similar_id, similarity
+FROM s QUALIFY rank <= 5
+"""
+
 MODEL_FACTORS_SQL = """
 SELECT 'user' AS side, count(*)::BIGINT AS n_rows, max(len(features))::INTEGER AS rank,
        count(DISTINCT id)::BIGINT AS n_ids FROM user_factors
@@ -340,6 +352,33 @@ def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best unrated products of rated users whom the given model does not know."""
+    model = _model(spark, data_dir)
+    return fold_in.recommend_new_users(_matrix(spark, data_dir, reused=True), model.user_factors, model.item_factors, model.rank)
+
+
+def recommend_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user of the given model, the five best products that it does not know."""
+    model = _model(spark, data_dir)
+    return fold_in.recommend_new_products(_matrix(spark, data_dir, reused=True), model.user_factors, model.item_factors, model.rank)
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most like each product of the given model."""
+    return similarity.similar_products(tables.item_factors(spark, data_dir))
+
+
+def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's five best products after training without the held-out pairs, and how many of those they hit.
+
+    The means over all users are written beside.
+    """
+    rates, means = ranking_quality.evaluate_rankings(_matrix(spark, data_dir))
+    means.coalesce(1).write.json(new_run_dir(spark, "ranking_quality"))
+    return rates
+
+
 def approx_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unseen top five computed with norm-bound candidate pruning (large catalogs)."""
     from shelfrank.operators.approximate import recommend_unseen_pruned

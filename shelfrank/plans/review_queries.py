@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shelfrank.operators import prepare as prep
 from shelfrank.operators import profile
 from shelfrank.plans import jobs
-from shelfrank.session import cut_lineage, new_run_dir
+from shelfrank.plans.ratings_queries import VALID_RATINGS_SQL
+from shelfrank.session import cut_lineage, new_run_dir, served_root
 from shelfrank.sources import files as io_files
 from shelfrank.sources import tables
 
@@ -93,6 +94,17 @@ UNION ALL SELECT 'prepare_ratings', 'valid', (SELECT count(*) FROM v)::BIGINT
 UNION ALL SELECT 'prepare_ratings', 'pairs', (SELECT count(*) FROM (SELECT DISTINCT user_id, product_id FROM v))::BIGINT
 """
 
+# Both sources under numeric ids; each review triple and each valid feed row counts once.
+UNIFY_RATINGS_SQL = f"""
+SELECT user_id, product_id, avg(rating)::FLOAT AS rating,
+       count(*) FILTER (is_review)::BIGINT AS n_reviews, count(*) FILTER (NOT is_review)::BIGINT AS n_feed
+FROM (
+    SELECT u.user_id, p.product_id, s.overall AS rating, true AS is_review
+    FROM ({SUPPORT_FILTER_SQL}) s JOIN reviewer_users u USING (reviewer_id) JOIN asin_products p USING (asin)
+    UNION ALL SELECT user_id::BIGINT, product_id::BIGINT, rating::DOUBLE, false FROM ({VALID_RATINGS_SQL}) v)
+GROUP BY user_id, product_id
+"""
+
 APPROX_ENTITY_COUNTS_SQL = """
 SELECT count(DISTINCT reviewer_id)::BIGINT AS n_reviewers, count(DISTINCT asin)::BIGINT AS n_products,
        count(DISTINCT CASE WHEN reviewer_id IS NOT NULL AND asin IS NOT NULL THEN (reviewer_id, asin) END)::BIGINT
@@ -246,17 +258,20 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_rows(spark: SparkSession, data_dir: str, limit: int = 1_000_000) -> DataFrame:
-    """The first ``limit`` raw review rows in arrival order: the ingest bound.
+    """The first ``limit`` raw review rows in arrival order: the ingest bound."""
+    return prep.cap_rows(_reviews(spark, data_dir), limit)
 
-    Positions come from a distributed ordering on ``loaded_at`` (no single
-    task holds the rows); rows arriving at the same instant are interchangeable.
-    """
-    # The scan-order tie-break spreads rows sharing one arrival instant (or
-    # repeated copies) over the range partitions.
-    return prep.cap_rows(_reviews(spark, data_dir), limit, ["loaded_at"])
+
+def unify_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and ratings feed as one rating matrix under the served numeric ids."""
+    keys = [tables.read_table(spark, data_dir, name) for name in ("reviewer_users", "asin_products")]
+    feed = tables.ratings_feed(spark, data_dir)
+    return jobs.unify_sources(_reviews(spark, data_dir), feed, *keys, new_run_dir(spark, "unified")).matrix
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reviews, train, recommend five unseen products per user, publish."""
-    published, _, _ = jobs.run_end_to_end(_reviews(spark, data_dir), new_run_dir(spark, "end_to_end"))
+    published, _, _ = jobs.run_end_to_end(
+        _reviews(spark, data_dir), new_run_dir(spark, "end_to_end"), root=served_root(spark)
+    )
     return published.select(F.col("user_id").cast("int").alias("user_id"), "recommendations")

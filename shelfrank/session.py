@@ -40,6 +40,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def served_root(spark: SparkSession) -> str:
+    """Where the served recommendations table lies; every publication replaces the one before."""
+    return f"{shared_dir(spark)}/served-recommendations"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably (survives lost executors) and cut its lineage.
 

@@ -24,6 +24,8 @@ TABLES = [
     "rec_documents",
     "user_requests",
     "als_grid",
+    "reviewer_users",
+    "asin_products",
 ]
 
 

@@ -60,6 +60,11 @@ WITH_SQL = [
     (rq.history_length_distribution, rq.HISTORY_LENGTH_DISTRIBUTION_SQL),
     (vq.monthly_review_activity, vq.MONTHLY_REVIEW_ACTIVITY_SQL),
     (dq.recommendation_coverage, dq.RECOMMENDATION_COVERAGE_SQL),
+    (dq.refresh_stale_documents, dq.REFRESH_STALE_DOCUMENTS_SQL),
+    (dq.lookup_served_table, dq.LOOKUP_SERVED_TABLE_SQL),
+    (dq.rank_drift, dq.RANK_DRIFT_SQL),
+    (vq.unify_ratings, vq.UNIFY_RATINGS_SQL),
+    (rq.similar_products, rq.SIMILAR_PRODUCTS_SQL),
 ]
 
 
