@@ -12,6 +12,10 @@ items of one length, since an item may begin in the middle of words that other
 items share.  An edit spoils at most three sequences, so a window within the
 allowed distance keeps enough of them; an item of five words can lose all with its
 middle word, and is then known by the two words on either side.
+
+Two walks that meet many edits drift apart, so long items are looked for in
+pieces.  An item within the allowed distance has a piece that is, too; from
+there the comparison goes on to both ends of the item.
 """
 
 from __future__ import annotations
@@ -38,6 +42,11 @@ MEETINGS = 5
 # Items sent to every task at a time; more items are searched for in further passes.
 ITEMS_PER_PASS = 20_000
 
+# Items of two pieces or more are looked for piece by piece.
+PIECE = 24
+# Cells of the edit distance worked on at once.
+CELLS = 400_000
+
 # A triple that occurred so few words before doesn't count again.
 NEAR = 8
 # Stands for the end of a document; no word has it.
@@ -122,12 +131,32 @@ def edit_distances(items: np.ndarray, sizes: np.ndarray, windows: np.ndarray) ->
     return last.min(axis=1), last.argmin(axis=1)
 
 
+def compare(
+    padded: np.ndarray, items: list[np.ndarray], starts: np.ndarray, stops: np.ndarray, most: int, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Edits between each item and the words from its start on (``step`` 1) or back (-1), and how many words it takes up.
+
+    No window reaches the place in ``stops``; ``most`` is how many words longer than its item a match may be.
+    """
+    sizes = np.array([len(item) for item in items])
+    words = np.zeros((len(items), sizes.max()), np.uint64)
+    for row, item in enumerate(items):
+        words[row, : len(item)] = item
+    places = starts[:, None] + step * np.arange(sizes.max() + most)
+    inside = places * step < stops[:, None] * step
+    return edit_distances(words, sizes, np.where(inside, padded[np.where(inside, places, 0)], NO_WORD))
+
+
 @dataclass
 class ItemIndex:
-    """What a task needs to know of the items: their word triples and the keys of their walks."""
+    """What a task needs to know of the items: their word triples and the keys of their walks.
+
+    ``pieces`` has the item and the first word of each piece.
+    """
 
     ids: list[int]
     codes: list[np.ndarray]
+    pieces: list[tuple[int, int]] = field(default_factory=list)
     by_width: dict[int, dict[int, list[int]]] = field(default_factory=dict)
     least: dict[int, int] = field(default_factory=dict)
     span: dict[int, int] = field(default_factory=dict)
@@ -143,20 +172,24 @@ class ItemIndex:
             if len(codes) >= MIN_WORDS:
                 index.ids.append(item)
                 index.codes.append(codes)
-        by_width = defaultdict(list)
+        by_width, parts = defaultdict(list), []
         for k, codes in enumerate(index.codes):
-            by_width[len(codes) if len(codes) < 16 else len(codes) // 8 * 8].append(k)
+            whole = len(codes) < 2 * PIECE
+            for at in [0] if whole else [*range(0, len(codes) - PIECE, PIECE), len(codes) - PIECE]:
+                parts.append(codes if whole else codes[at : at + PIECE])
+                index.pieces.append((k, at))
+                by_width[len(parts[-1]) if len(parts[-1]) < 16 else len(parts[-1]) // 8 * 8].append(len(parts) - 1)
         for width, members in by_width.items():
-            sizes = [(len(np.unique(triples(index.codes[k]))), len(index.codes[k])) for k in members]
+            sizes = [(len(np.unique(triples(parts[p]))), len(parts[p])) for p in members]
             index.least[width] = max(1, min(different - 3 * int(MAX_EDITS * n) for different, n in sizes))
             index.span[width] = max(n + int(MAX_EDITS * n) for _, n in sizes)
-            index.known_by_width[width] = np.unique(np.concatenate([triples(index.codes[k]) for k in members]))
-            joined = np.concatenate([index.codes[k][:width] for k in members])
+            index.known_by_width[width] = np.unique(np.concatenate([triples(parts[p]) for p in members]))
+            joined = np.concatenate([parts[p][:width] for p in members])
             starts = np.arange(len(members)) * width
             found = index.by_width[width] = defaultdict(list)
             for row in keys(joined, starts, starts + width, width).tolist():
-                for k, key in zip(members, row):
-                    found[key].append(k)
+                for p, key in zip(members, row):
+                    found[key].append(p)
         index.known = np.unique(np.concatenate([*index.known_by_width.values()])) if index.codes else np.zeros(0, np.uint64)
         index.maybe = np.zeros(1 << 22, bool)
         index.maybe[index.known >> np.uint64(42)] = True
@@ -197,27 +230,31 @@ class ItemIndex:
                 for row in keys(padded, part, stops[np.searchsorted(stops, part)], width).tolist():
                     for s, key in zip(part.tolist(), row):
                         if key in found:
-                            met.update([(s, k) for k in found[key]])
+                            met.update([(s, p) for p in found[key]])
                 pairs.update(pair for pair, n in met.items() if n >= MEETINGS)
         return self._verify(padded, stops, sorted(pairs))
 
     def _verify(self, padded: np.ndarray, stops: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
         good: list[tuple[int, int, int, int]] = []
-        for at in range(0, len(pairs), 5000):
+        # Pairs of items of about the same length share a comparison.
+        pairs = sorted(pairs, key=lambda pair: len(self.codes[self.pieces[pair[1]][0]]))
+        begins, at = np.append(0, stops + 1), 0
+        while at < len(pairs):
             part = pairs[at : at + 5000]
-            sizes = np.array([len(self.codes[k]) for _, k in part])
-            n = sizes.max()
-            items = np.zeros((len(part), n), np.uint64)
-            for row, (_, k) in enumerate(part):
-                items[row, : sizes[row]] = self.codes[k]
-            width = n + int(MAX_EDITS * n)
-            starts = np.array([s for s, _ in part])
-            places = starts[:, None] + np.arange(width)
-            windows = np.where(places < stops[np.searchsorted(stops, starts)][:, None], padded[places], NO_WORD)
-            edits, lengths = edit_distances(items, sizes, windows)
+            longest = len(self.codes[self.pieces[part[-1][1]][0]])
+            part = part[: max(1, CELLS // longest)]
+            at += len(part)
+            starts, where = np.array([s for s, _ in part]), [self.pieces[p] for _, p in part]
+            doc, most = np.searchsorted(stops, starts), int(MAX_EDITS * longest)
+            edits, after = compare(padded, [self.codes[k][first:] for k, first in where], starts, stops[doc], most, 1)
+            before = np.zeros(len(part), np.int64)
+            if any(first for _, first in where):
+                more, before = compare(padded, [self.codes[k][:first][::-1] for k, first in where], starts - 1, begins[doc] - 1, most, -1)
+                edits = edits + more
+            sizes = np.array([len(self.codes[k]) for k, _ in where])
             for row in np.flatnonzero(edits <= MAX_EDITS * sizes).tolist():
-                s, k = part[row]
-                good.append((int(edits[row]), s, s + int(lengths[row]), k))
+                s, k = part[row][0], where[row][0]
+                good.append((int(edits[row]), s - int(before[row]), s + int(after[row]), k))
         taken: dict[int, list[tuple[int, int]]] = defaultdict(list)
         out = []
         for edits, s, e, k in sorted(good):
