@@ -186,11 +186,28 @@ class ClassModel:
         return self.__dict__ | {"counts": None}
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The ``SENT_WORDS`` most frequent words and few others.
+
+    A limit alone would have every task send as many words to the driver.
+    """
+    level = F.floor(8 * F.log2("n"))
+    above = 0
+    for at, n in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if above + n > SENT_WORDS:
+            # Of the last level, about as many as are wanted, by chance.
+            share = min(1.0, 1.1 * (SENT_WORDS - above) / n + 1_000 / n)
+            chosen = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))
+            return counts.where((level > at) | ((level == at) & chosen))
+        above += n
+    return counts
+
+
 def fit(texts: DataFrame) -> ClassModel:
     """Train on ``texts (text)``, UTF-8 bytes; every token counts."""
     counts = written(count_words(texts), "word-counts")
     total, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
+    top = frequent_words(counts.where(F.col("word") != END)).orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     words = [END, *map(bytes, top["word"])]
     n = np.array([ends, *top["n"]], np.float64)

@@ -181,9 +181,12 @@ def fit_forest(counts: DataFrame, labels: DataFrame, id_col: str = "doc_id") ->
     enough labelled good documents.
     """
     marks = labels.where(F.col("quality").isNotNull()).groupBy(id_col).agg(F.min("quality").alias("_quality"))
+    # Only a share of many labels is looked at, so that what tasks send to the driver has a bound, too.
+    share = min(1.0, 2 * MAX_LABELLED / max(1, marks.count()))
+    marks = marks.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = (
         counts.where(~base_failed()).join(marks, id_col)
-        .orderBy(F.xxhash64(id_col), id_col).limit(MAX_LABELLED)
+        .orderBy(F.xxhash64(id_col, F.lit(1)), id_col).limit(MAX_LABELLED)
         .select(*COUNTS, "_quality").toPandas()
     )
     x, good = features(rows), rows["_quality"].to_numpy() > 0

@@ -259,6 +259,25 @@ def test_archives_round_trip(spark, scratch):
     assert [(r["page_id"], r["refers_to"], r["payload_bytes"]) for r in again] == [(3, 1, 5)]
 
 
+@pytest.mark.parametrize("n", [5, 20, 47, 48, 100, 400])
+def test_edited_items_are_found(n):
+    """Items with a fifth of their words changed, dropped or added, inside other text."""
+    rng = random.Random(n)
+    items = [[f"i{rng.randrange(3_000)}" for _ in range(n)] for _ in range(40)]
+    index = benchmark_leaks.ItemIndex.build([(k, " ".join(item).encode()) for k, item in enumerate(items)])
+    found = 0
+    for k, item in enumerate(items):
+        new = list(item)
+        for _ in range(n // 5):
+            at = rng.randrange(len(new))
+            new[at : at + 1] = rng.choice([["other"], [], [new[at], "more"]])
+        text = [*words(200, k), *new, *words(200, k + 1_000)]
+        hits = index.search(np.array(benchmark_leaks.word_codes(" ".join(text).encode()), np.uint64))
+        found += any(item == k and start < 200 + len(new) and end > 200 for start, end, item, _ in hits)
+        assert {hit[2] for hit in hits} <= {k}
+    assert found >= 0.95 * len(items)
+
+
 def test_archive_without_pages(spark, scratch):
     warc.register(spark)
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
