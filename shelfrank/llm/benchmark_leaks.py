@@ -47,6 +47,9 @@ PIECE = 24
 # Cells of the edit distance worked on at once.
 CELLS = 400_000
 
+# Bytes of text searched in a row.
+TEXT_BYTES = 2 << 20
+
 # A triple that occurred so few words before doesn't count again.
 NEAR = 8
 # Stands for the end of a document; no word has it.
@@ -282,14 +285,19 @@ class Searcher:
         """``(number of the text, item, start word, end word, edits)`` of all passages."""
         if self.index is None:
             self.index = ItemIndex.build(self.sent.value)
-        codes, firsts = [], [0]
-        for text in texts:
-            codes += [*word_codes(text), int(NO_WORD)]
-            firsts.append(len(codes))
-        rows = []
-        for start, end, item, edits in self.index.search(np.array(codes, np.uint64)):
-            doc = int(np.searchsorted(firsts, start, "right")) - 1
-            rows.append((doc, item, start - firsts[doc], end - firsts[doc], edits))
+        rows, first = [], 0
+        while first < len(texts):
+            # Some texts at a time, so that their words don't fill the memory.
+            codes, firsts, size, following = [], [0], 0, first
+            while following < len(texts) and size < TEXT_BYTES:
+                codes += [*word_codes(texts[following]), int(NO_WORD)]
+                firsts.append(len(codes))
+                size += len(texts[following])
+                following += 1
+            for start, end, item, edits in self.index.search(np.array(codes, np.uint64)):
+                doc = int(np.searchsorted(firsts, start, "right")) - 1
+                rows.append((first + doc, item, start - firsts[doc], end - firsts[doc], edits))
+            first = following
         return rows
 
 
