@@ -16,6 +16,8 @@ from shelfrank.session import new_run_dir
 
 # Memory for one Arrow batch of texts handed to a Python worker.
 BATCH_BYTES = "16m"
+# Bits of a bitmap of keys that is sent to every task; 16 MB.
+MAX_BITS = 1 << 27
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,6 +56,29 @@ def filter_batches(df: DataFrame, keep: Callable[[pa.RecordBatch], Sequence[bool
     return df.mapInArrow(run, df.schema)
 
 
+def divide_by_key(df: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose 64-bit ``key`` may be in ``keys``, and those whose key is not.
+
+    A bitmap of bounded size goes to every task, so that rows which a later
+    join would only pass on need not move.  The larger ``keys``, the more other
+    rows are among the first; none is missing there.
+    """
+    keys = keys.select(F.col(keys.columns[0]).alias("key"))
+    bits = min(MAX_BITS, max(1 << 16, 1 << (8 * keys.count()).bit_length()))
+    place = F.pmod("key", F.lit(bits))
+    mark = F.expr(f"shiftleft(1, cast(pmod(key, {bits}) % 8 AS int))")
+    bitmap = np.zeros(bits // 8, np.uint8)
+    for at, bit in keys.groupBy(F.floor(place / 8)).agg(F.bit_or(mark)).toLocalIterator():
+        bitmap[at] = bit
+    sent = df.sparkSession.sparkContext.broadcast(bitmap)
+
+    def marked(batch: pa.RecordBatch) -> np.ndarray:
+        where = batch.column(key).to_numpy() % bits
+        return (sent.value[where // 8] >> (where % 8)) & 1 == 1
+
+    return filter_batches(df, marked), filter_batches(df, lambda batch: ~marked(batch))
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """Texts as UTF-8; null ones are empty."""
     return [(text or "").encode() for text in column.to_pylist()]

@@ -14,11 +14,10 @@ from __future__ import annotations
 from itertools import permutations
 from math import factorial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import filter_batches, read_table, written
+from shelfrank.llm.common import divide_by_key, read_table, written
 
 FILTERS = "ABCDE"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,8 +25,6 @@ MIN_WORDS = 200
 MIN_DISTINCT_PERCENT = 50
 MAX_CAPITALS_PERCENT = 3
 MARKUP = r"[#$%&*|]"
-# Bits of the bitmap that keeps texts without a copy at home; 16 MB at most.
-MAX_BITS = 1 << 27
 
 # One row for each part, order of the filters and step; views ``documents`` and ``labels``.
 FILTER_AUDIT_SQL = r"""
@@ -83,28 +80,6 @@ def text_failures(text: Column) -> Column:
     return sum(((test.cast("int") * (1 << k)) for k, test in enumerate(tests)), F.lit(0))
 
 
-def texts_with_copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose ``hash`` may occur in ``hashes``.
-
-    A bitmap of bounded size goes to every task.  It lets some other rows
-    pass, the more the larger the corpus, but never holds one back.
-    """
-    bits = min(MAX_BITS, max(1 << 16, 1 << (8 * hashes.count()).bit_length()))
-    place = F.pmod("hash", F.lit(bits))
-    mark = F.expr(f"shiftleft(1, cast(pmod(hash, {bits}) % 8 AS int))")
-    marks = hashes.select(F.floor(place / 8).alias("at"), mark.alias("bit"))
-    bitmap = np.zeros(bits // 8, np.uint8)
-    for at, bit in marks.groupBy("at").agg(F.bit_or("bit")).toLocalIterator():
-        bitmap[at] = bit
-    sent = texts.sparkSession.sparkContext.broadcast(bitmap)
-
-    def keep(batch) -> np.ndarray:
-        where = batch.column("hash").to_numpy() % bits
-        return (sent.value[where // 8] >> (where % 8)) & 1 == 1
-
-    return filter_batches(texts, keep)
-
-
 def later_copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     """``(id, part, hash)`` of the rows of ``texts (id, part, hash, text)`` whose text a smaller id has.
 
@@ -113,7 +88,7 @@ def later_copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     it moves; on the left, adaptive execution deals such a text's rows out to
     several tasks.
     """
-    shared = texts_with_copies(texts, hashes)
+    shared, _ = divide_by_key(texts, "hash", hashes)
     earlier = shared.groupBy(F.col("hash").alias("_hash"), F.col("text").alias("_text")).agg(F.min("id").alias("_first"))
     same = (F.col("hash") == F.col("_hash")) & (F.col("text") == F.col("_text")) & (F.col("_first") < F.col("id"))
     return shared.join(earlier, same, "left_semi").select("id", "part", "hash")

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import arrow_schema, bytes_of, map_batches, read_table, to_batch, written
+from shelfrank.llm.common import arrow_schema, bytes_of, divide_by_key, map_batches, read_table, to_batch, written
 from shelfrank.llm.graph import components
 
 WIDTH = 5
@@ -306,12 +306,14 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = nodes.join(groups, "node").select("id", "hash", (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("hash") == F.col("first.hash"))).alias("stays"))
     # Rows of a group; all others stay as they are.
     copies = written(rows.groupBy("id", "hash").agg(F.max("stays").alias("stays")), "copies")
-    here = docs.withColumn("_hash", text_hash(text_col))
+    key = lambda id_, hash_: F.xxhash64(F.col(id_).cast("string"), hash_)
+    hashed = docs.withColumn("_hash", text_hash(text_col)).withColumn("_key", key(id_col, "_hash"))
+    here, alone = divide_by_key(hashed, "_key", copies.select(key("id", "hash")))
     same = lambda some: here[id_col].eqNullSafe(some["id"]) & (here["_hash"] == some["hash"])
     staying = copies.where("stays")
-    alone = here.join(copies, same(copies), "left_anti")
+    others = here.join(copies, same(copies), "left_anti")
     chosen = here.join(staying, same(staying), "left_semi").dropDuplicates([id_col, "_hash"])
-    return alone.unionByName(chosen).drop("_hash")
+    return alone.unionByName(others).unionByName(chosen).drop("_hash", "_key")
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
