@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import prepare as prep
-from shelfrank.operators import ranking_quality, serving
+from shelfrank.operators import ranking_quality, serving, source_keys
 from shelfrank.operators.model import FactorModel
 from shelfrank.plans import jobs
 from shelfrank.plans.ratings_queries import RATING_MATRIX_SQL, RECOMMEND_UNSEEN_SQL
@@ -130,6 +130,16 @@ SELECT s.user_id, len(old)::INTEGER AS n_stored, coalesce(len(new), 0)::INTEGER
 FROM stored s LEFT JOIN new USING (user_id)
 """
 
+EXPORT_BY_SOURCE_KEY_SQL = """
+WITH d AS (SELECT user_id, unnest(range(1, len(recommendations) + 1)) AS place, recommendations
+           FROM (SELECT * FROM rec_documents QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY _id DESC) = 1)),
+k AS (SELECT product_id, list(asin ORDER BY asin) AS asins FROM asin_products GROUP BY product_id),
+l AS (SELECT user_id, list({'asins': asins, 'score': recommendations[place].score::DOUBLE} ORDER BY place) AS recommendations
+      FROM d JOIN k ON k.product_id = recommendations[place].product_id GROUP BY user_id)
+SELECT reviewer_id, coalesce(recommendations, []) AS recommendations
+FROM reviewer_users LEFT JOIN l USING (user_id) WHERE user_id IN (SELECT user_id FROM rec_documents)
+"""
+
 LOOKUP_USER_SQL = """
 WITH req AS (
   SELECT DISTINCT request_id, TRY_CAST(trim(user_id) AS BIGINT) AS user_id FROM user_requests
@@ -399,3 +409,13 @@ def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     run = jobs.train_and_recommend(prepared.matrix, new_run_dir(spark, "training"))
     prepared.matrix.unpersist()
     return run.documents
+
+
+def export_by_source_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served lists under the shop's own reviewer and product keys, written as JSON documents."""
+    keys = [tables.read_table(spark, data_dir, name) for name in ("reviewer_users", "asin_products")]
+    path = new_run_dir(spark, "by_source_key")
+    io_files.write_recommendations_json(
+        source_keys.with_source_keys(tables.rec_documents(spark, data_dir), *keys), path, key="reviewer_id"
+    )
+    return spark.read.schema(f"reviewer_id string, recommendations {source_keys.KEYED_ENTRIES}").json(path)

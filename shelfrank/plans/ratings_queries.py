@@ -166,6 +166,18 @@ SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarit
 FROM s QUALIFY rank <= 5
 """
 
+RATED_TOGETHER_SQL = f"""
+WITH m AS (SELECT user_id, product_id FROM ({RATING_MATRIX_SQL}) r),
+n AS (SELECT product_id, count(*) AS n FROM m GROUP BY product_id),
+b AS (SELECT a.product_id, b.product_id AS related_id, count(*)::BIGINT AS n_both
+      FROM m a JOIN m b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY 1, 2 HAVING count(*) >= 5),
+s AS (SELECT b.*, n_both / (x.n + y.n - n_both)::DOUBLE AS similarity
+      FROM b JOIN n x USING (product_id) JOIN n y ON y.product_id = related_id)
+SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, related_id))::INTEGER AS rank,
+       related_id, n_both, similarity
+FROM s QUALIFY rank <= 5
+"""
+
 MODEL_FACTORS_SQL = """
 SELECT 'user' AS side, count(*)::BIGINT AS n_rows, max(len(features))::INTEGER AS rank,
        count(DISTINCT id)::BIGINT AS n_ids FROM user_factors
@@ -369,6 +381,11 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_products(tables.item_factors(spark, data_dir))
 
 
+def rated_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products that share most of each product's raters: "customers who rated this also rated"."""
+    return similarity.rated_together(prep.seen_pairs(tables.ratings_feed(spark, data_dir)))
+
+
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's five best products after training without the held-out pairs, and how many of those they hit.
 

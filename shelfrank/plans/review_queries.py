@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import prepare as prep
-from shelfrank.operators import profile
+from shelfrank.operators import backtest, profile
 from shelfrank.plans import jobs
 from shelfrank.plans.ratings_queries import VALID_RATINGS_SQL
 from shelfrank.session import cut_lineage, new_run_dir, served_root
@@ -105,6 +105,27 @@ FROM (
 GROUP BY user_id, product_id
 """
 
+# Everything but the model's own error, which no SQL gives.
+BACKTEST_BY_YEAR_SQL = """
+WITH r AS (SELECT DISTINCT reviewer_id, asin, overall,
+             year(DATE '1970-01-01' + CAST(floor(unix_review_time / 86400) AS INTEGER))::INTEGER AS y
+           FROM reviews WHERE reviewer_id IS NOT NULL AND asin IS NOT NULL AND NOT isnan(overall) AND unix_review_time IS NOT NULL),
+years AS (SELECT DISTINCT y AS year FROM r WHERE y > (SELECT min(y) FROM r)),
+t AS (SELECT DISTINCT year, reviewer_id, asin, overall FROM years JOIN r ON y < year),
+u AS (SELECT * FROM t QUALIFY count(*) OVER (PARTITION BY year, reviewer_id) >= 5),
+k AS (SELECT * FROM u QUALIFY count(*) OVER (PARTITION BY year, asin) >= 5),
+train AS (SELECT year, reviewer_id, asin, avg(overall) AS rating FROM k GROUP BY ALL),
+test AS (SELECT y AS year, reviewer_id, asin, avg(overall) AS rating FROM r
+         WHERE NOT EXISTS (FROM r e WHERE e.reviewer_id = r.reviewer_id AND e.asin = r.asin AND e.y < r.y) GROUP BY ALL),
+means AS (SELECT year, asin, avg(rating) AS mean FROM train GROUP BY ALL),
+scored AS (SELECT year, count(*) AS n, sqrt(avg((rating - mean) ** 2)) AS error FROM test JOIN means USING (year, asin)
+           WHERE (year, reviewer_id) IN (SELECT (year, reviewer_id) FROM train) GROUP BY year)
+SELECT year, (SELECT count(*) FROM train WHERE train.year = years.year)::BIGINT AS n_train,
+       (SELECT count(*) FROM test WHERE test.year = years.year)::BIGINT AS n_test,
+       coalesce(n, 0)::BIGINT AS n_scored, error AS rmse_baseline
+FROM years LEFT JOIN scored USING (year)
+"""
+
 APPROX_ENTITY_COUNTS_SQL = """
 SELECT count(DISTINCT reviewer_id)::BIGINT AS n_reviewers, count(DISTINCT asin)::BIGINT AS n_products,
        count(DISTINCT CASE WHEN reviewer_id IS NOT NULL AND asin IS NOT NULL THEN (reviewer_id, asin) END)::BIGINT
@@ -269,6 +290,11 @@ def unify_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.unify_sources(_reviews(spark, data_dir), feed, *keys, new_run_dir(spark, "unified")).matrix
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each year's ratings were foreseeable from all earlier ones, by the model and by product averages."""
+    return backtest.backtest_by_year(_reviews(spark, data_dir))
+
+
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reviews, train, recommend five unseen products per user, publish."""
     published, _, _ = jobs.run_end_to_end(

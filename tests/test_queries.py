@@ -65,6 +65,8 @@ WITH_SQL = [
     (dq.rank_drift, dq.RANK_DRIFT_SQL),
     (vq.unify_ratings, vq.UNIFY_RATINGS_SQL),
     (rq.similar_products, rq.SIMILAR_PRODUCTS_SQL),
+    (rq.rated_together, rq.RATED_TOGETHER_SQL),
+    (dq.export_by_source_key, dq.EXPORT_BY_SOURCE_KEY_SQL),
 ]
 
 
@@ -137,3 +139,12 @@ def test_cap_rows_keeps_all_rows_under_the_cap(spark, sf001):
         "SELECT count(*) FROM reviews WHERE loaded_at < ?", [latest_kept]
     ).fetchone()[0]
     assert earlier < 100  # nothing that arrived before a kept row was dropped
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backtest_by_year(spark, data_root, folder):
+    got = vq.backtest_by_year(spark, f"{data_root}/{folder}").collect()
+    expected = duck(f"{data_root}/{folder}").execute(vq.BACKTEST_BY_YEAR_SQL).fetchall()
+    assert_same_rows([(r.year, r.n_train, r.n_test, r.n_scored, r.rmse_baseline) for r in got], expected)
+    # Ratings go from one to five, and a sensible model isn't far behind the averages.
+    assert all(r.rmse_model is None if r.n_scored == 0 else 0 < r.rmse_model < 2 * r.rmse_baseline + 1 for r in got)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from shelfrank.operators.similarity import similar_products
+from shelfrank.operators.similarity import rated_together, similar_products
 
 
 @pytest.mark.parametrize("block_rows", [None, 7, 1])
@@ -31,3 +31,21 @@ def test_few_products(spark):
     assert similar_products(one.limit(0)).count() == 0
     with pytest.raises(ValueError):
         similar_products(one, 0)
+
+
+@pytest.mark.parametrize("long_history,block_rows", [(1_000, None), (12, None), (12, 7), (1, 5)])
+def test_rated_together_equals_all_pairs(spark, long_history, block_rows):
+    rng = np.random.default_rng(8)
+    # Histories of very different lengths, many ties, repeated rows and rows without a product.
+    rated = {(u, int(p)) for u in range(30) for p in rng.choice(40, size=3 + u, replace=False)} | {(99, p) for p in range(40)}
+    rows = [*rated, *list(rated)[:20], (1, None)]
+    df = spark.createDataFrame(rows, "user_id int, product_id int")
+    raters = {p: {u for u, q in rated if q == p} for p in range(40)}
+    expected = []
+    for p, mine in raters.items():
+        both = {q: len(mine & other) for q, other in raters.items() if q != p and len(mine & other) >= 5}
+        best = sorted((-n / len(mine | raters[q]), q, n) for q, n in both.items())[:5]
+        expected += [(p, k + 1, q, n, -share) for k, (share, q, n) in enumerate(best)]
+    got = rated_together(df, long_history=long_history, block_rows=block_rows).collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
+    assert rated_together(df.limit(0)).count() == 0

@@ -116,3 +116,15 @@ def test_trained_model_round_trips_in_the_native_layout(spark, scratch):
     original = FactorModel.from_als(als)
     assert loaded.user_factors.exceptAll(original.user_factors).count() == 0
     assert loaded.item_factors.exceptAll(original.item_factors).count() == 0
+
+
+def test_review_batches_match_by_name(spark, scratch):
+    first = spark.createDataFrame([("007", " a\nb", 1.0), (None, "", None)], "reviewer_id string, asin string, overall double")
+    second = spark.createDataFrame([(2.0, "é"), (2.0, "é")], "overall double, asin string")
+    paths = [f"{scratch}/{k}" for k in range(3)]
+    for path, batch in zip(paths, (first, second, first.limit(0))):
+        batch.write.parquet(path)
+    expected = [("", None, None), (" a\nb", "007", 1.0), ("é", None, 2.0), ("é", None, 2.0)]
+    for order in (paths, paths[::-1]):
+        got = io_files.read_review_batches(spark, order, ["asin", "reviewer_id", "overall"])
+        assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == expected
