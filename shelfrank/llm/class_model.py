@@ -3,10 +3,12 @@
 Exchange clustering puts words into classes so that the class of a word tells
 as much as possible about the class of the next.  The probability of a word
 is then that of its class after the previous one, times that of the word
-within its class.  Frequent words are clustered one by one, all others
-together with the words that end alike.  Class transitions are smoothed with
-class frequencies and words with half a count, one unseen word for each ending
-included, so that all probabilities add up to one.
+within its class.  The most frequent words are clustered first, as what the
+others are next to: after that every word of some frequency chooses the
+class that suits its neighbours.  Only words rarer than that go by how they
+end.  Class transitions are smoothed with class frequencies and words with half
+a count, one unseen word in each class included, so that all probabilities add
+up to one.
 
 Words are cut at ASCII white space, A to Z count as lower case, and an end
 token follows every text.
@@ -30,12 +32,20 @@ from shelfrank.llm.common import arrow_schema, bytes_of, map_batches, read_table
 # Contains white space, so no word is equal to it.
 END = b"\n"
 CLASSES = 64
-# Words clustered one by one, and groups of endings for all others.
+# Words clustered first, and groups of endings for all others.
 SINGLE_WORDS = 1_000
+# Of all others, those that occur as often choose a class of their own.
+MIN_COUNT = 5
+# Places in the table of those choices, by hash; it has this size for any corpus.
+# Words at one place share the choice, which is rare up to some million words.
+PLACES = 1 << 24
+PAGE = 1 << 12
+NO_CHOICE, NOT_CHOSEN = 255, 254
 ENDINGS = 64
 # The most frequent words go to every task with their counts; the counts of others are joined.
 SENT_WORDS = 100_000
-EXCHANGES = 8
+# Times that all units are looked at; most are settled after two or three.
+SWEEPS = 10
 TRANSITION_SHARE = 0.9
 # Different words that a task counts before it passes them on.
 HELD_WORDS = 500_000
@@ -48,6 +58,11 @@ def ending(word: bytes) -> int:
 UNITS = SINGLE_WORDS + 1 + ENDINGS
 
 
+def place(word: bytes) -> int:
+    """Equal to ``pmod(xxhash64(word), PLACES)`` in Spark."""
+    return xxhash.xxh64_intdigest(word, 42) % PLACES
+
+
 class Units(dict):
     """The unit of each word: its own for frequent ones, else that of its ending."""
 
@@ -108,64 +123,220 @@ def x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def best_class(now: int, after: np.ndarray, before: np.ndarray, between: np.ndarray) -> int:
-    """The class in which a unit explains most, given how often classes follow it, precede it and each other."""
+def best_class(now: int, after: np.ndarray, before: np.ndarray, between: np.ndarray, price: float = 0) -> int:
+    """The class in which a unit explains most, given how often classes follow it, precede it and each other.
+
+    It stays where it is unless it gains more than ``price``, in natural logarithms of probability.
+    """
     rest = between.copy()
     rest[now] -= after
     rest[:, now] -= before
     rest = np.maximum(rest, 0)
-    gain = (x_log_x(rest + after) - x_log_x(rest)).sum(axis=1) + (x_log_x(rest + before[:, None]) - x_log_x(rest)).sum(axis=0)
+    # Classes that the unit is never next to make no difference.
+    a, b = np.flatnonzero(after), np.flatnonzero(before)
+    follow, lead = rest[:, a], rest[b]
+    gain = (x_log_x(follow + after[a]) - x_log_x(follow)).sum(axis=1) + (x_log_x(lead + before[b, None]) - x_log_x(lead)).sum(axis=0)
     for totals, n in ((rest.sum(axis=1), after.sum()), (rest.sum(axis=0), before.sum())):
         gain -= x_log_x(totals + n) - x_log_x(totals)
+    gain[now] += price
     return int(gain.argmax())
 
 
+def exchange(follow: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Move one unit after the other to the class in which it explains most, until none moves or ``SWEEPS`` are over.
+
+    ``follow`` holds how often each unit follows each other one.  Every move
+    counts at once: units that move at the same time chase each other and may all end in one class.
+    """
+    classes = classes.copy()
+    between = np.zeros((CLASSES, CLASSES))
+    np.add.at(between, (classes[:, None], classes[None, :]), follow)
+    for _ in range(SWEEPS):
+        moved = False
+        for unit, (after, before) in enumerate(zip(follow, follow.T)):
+            old, itself = classes[unit], follow[unit, unit]
+            after, before = (np.bincount(classes, n, CLASSES) for n in (after, before))
+            after[old] -= itself
+            before[old] -= itself
+            new = best_class(old, after, before, between)
+            if new != old:
+                for place, sign in ((old, -1), (new, 1)):
+                    between[place] += sign * after
+                    between[:, place] += sign * before
+                    between[place, place] += sign * itself
+                classes[unit], moved = new, True
+        if not moved:
+            break
+    return classes
+
+
 def cluster(pairs: DataFrame, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often classes follow each other.
 
-    In every round the units are looked at side by side, each with the classes
-    of the last round; half of them may move, so that two that would swap
-    places don't do so for ever.
+    One task works on ``pairs``: for any corpus they have no more rows than there are pairs of units.
+    """
+    start = np.zeros(UNITS, np.int64)
+    start[np.argsort(-frequency, kind="stable")] = np.arange(UNITS) % CLASSES
+
+    def run(group):
+        follow = np.zeros((UNITS, UNITS))
+        follow[group["a"], group["b"]] = group["n"]
+        classes = exchange(follow, start)
+        return group[:0].reindex(range(UNITS)).assign(unit=range(UNITS), **{"class": classes})[["unit", "class"]]
+
+    known = written(pairs.groupBy().applyInPandas(run, "unit int, class int"), "unit-classes")
+    classes = start.copy()
+    for unit, new in known.collect():
+        classes[unit] = new
+    side = lambda name: F.broadcast(known.select(F.col("unit").alias(name), F.col("class").alias(f"class_{name}")))
+    between = np.zeros((CLASSES, CLASSES))
+    for a, b, n in pairs.join(side("a"), "a").join(side("b"), "b").groupBy("class_a", "class_b").agg(F.sum("n")).collect():
+        between[a, b] = n
+    return classes, between
+
+
+@dataclass
+class WordClasses:
+    """The class of every possible word, in bounded memory."""
+
+    units: dict[bytes, int]
+    unit_class: np.ndarray
+    chosen: np.ndarray
+
+    def of(self, word: bytes) -> int:
+        unit = self.units.get(word)
+        if unit is None:
+            choice = int(self.chosen[place(word)])
+            if choice < CLASSES:
+                return choice
+            unit = ending(word)
+        return int(self.unit_class[unit])
+
+
+class KnownClasses(dict):
+    """For each word its class and, in the higher bits, one more than its place if it may choose there."""
+
+    def __init__(self, classes: WordClasses):
+        super().__init__()
+        self.classes = classes
+
+    def __missing__(self, word: bytes) -> int:
+        code = self.classes.of(word)
+        if word not in self.classes.units and self.classes.chosen[place(word)] != NO_CHOICE:
+            code |= (place(word) + 1) << 8
+        if len(self) < HELD_WORDS:
+            self[word] = code
+        return code
+
+    def row(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Codes of all texts, with an end token before, between and after them."""
+        codes = [self[END]]
+        for text in batch.column("text").to_pylist():
+            codes += [self[w] for w in text.lower().split()]
+            codes.append(codes[0])
+        return np.array(codes, np.int64)
+
+
+def table_of(values: DataFrame) -> np.ndarray:
+    """One byte for each place, from ``values (place, value)``; others are ``NO_CHOICE``.
+
+    Whole pages of the table are put together in the tasks, so that the driver gets no more than its size.
     """
-    spark = pairs.sparkSession
-    follow = pairs.groupBy(F.col("a").alias("unit")).agg(F.collect_list(F.struct("b", "n")).alias("after"))
-    lead = pairs.groupBy(F.col("b").alias("unit")).agg(F.collect_list(F.struct("a", "n")).alias("before"))
-    # One row for each unit, with UNITS entries at most.
-    units = written(follow.join(lead, "unit", "full").repartition(8), "word-units")
-    classes = np.zeros(UNITS, np.int64)
-    classes[np.argsort(-frequency, kind="stable")] = np.arange(UNITS) % CLASSES
-
-    def table() -> np.ndarray:
-        known = spark.createDataFrame([(u, int(c)) for u, c in enumerate(classes)], "unit int, class int")
-        side = lambda name: F.broadcast(known.select(F.col("unit").alias(name), F.col("class").alias(f"class_{name}")))
-        rows = pairs.join(side("a"), "a").join(side("b"), "b").groupBy("class_a", "class_b").agg(F.sum("n")).collect()
-        out = np.zeros((CLASSES, CLASSES))
-        for a, b, n in rows:
-            out[a, b] = n
+
+    def page(group):
+        out = np.full(PAGE, NO_CHOICE, np.uint8)
+        out[group["place"].to_numpy() % PAGE] = group["value"]
+        return group[:1].assign(page=group["place"].iloc[0] // PAGE, bytes=out.tobytes())[["page", "bytes"]]
+
+    table = np.full(PLACES, NO_CHOICE, np.uint8)
+    for at, cells in values.groupBy(F.floor(F.col("place") / PAGE)).applyInPandas(page, "page int, bytes binary").collect():
+        table[at * PAGE : (at + 1) * PAGE] = np.frombuffer(cells, np.uint8)
+    return table
+
+
+def count_neighbours(texts: DataFrame, classes: WordClasses) -> DataFrame:
+    """``(place, now, counts)`` for the words that may choose: how often each class follows them and comes before them."""
+    target = arrow_schema(texts.sparkSession, "key bigint, n bigint")
+    sent = texts.sparkSession.sparkContext.broadcast(classes)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, held = KnownClasses(sent.value), []
+
+        def told() -> Iterator[pa.RecordBatch]:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            for at in range(0, len(keys), 500_000):
+                yield to_batch({"key": keys[at : at + 500_000], "n": n[at : at + 500_000]}, target)
+
+        for batch in batches:
+            row = known.row(batch)
+            now, at = row & 255, np.flatnonzero(row >> 8)
+            own = (((row[at] >> 8) - 1) * CLASSES + now[at]) * 2 * CLASSES
+            held += [own + now[at + 1], own + CLASSES + now[at - 1]]
+            if sum(map(len, held)) > 4_000_000:
+                yield from told()
+        if held:
+            yield from told()
+
+    counts = texts.select("text").mapInArrow(scan, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    own = F.floor(F.col("key") / (2 * CLASSES))
+    return counts.groupBy(F.floor(own / CLASSES).alias("place")).agg(
+        F.max(own % CLASSES).alias("now"), F.collect_list(F.struct((F.col("key") % (2 * CLASSES)).alias("at"), "n")).alias("counts")
+    )
+
+
+def choose_classes(texts: DataFrame, counts: DataFrame, classes: WordClasses, between: np.ndarray) -> WordClasses:
+    """Let every word with at least ``MIN_COUNT`` tokens choose the class in which it explains most.
+
+    A choice has to gain what it takes to state it; else chance would move words that were seen a few times.
+    """
+    places = F.pmod(F.xxhash64("word"), F.lit(PLACES)).alias("place")
+    able = counts.where((F.col("n") >= MIN_COUNT) & ~F.col("word").isin(list(classes.units))).select(places).distinct()
+    classes = WordClasses(classes.units, classes.unit_class, table_of(able.withColumn("value", F.lit(NOT_CHOSEN))))
+
+    def choose(batch) -> dict:
+        out: dict = {"place": batch.column("place"), "value": []}
+        for now, row in zip(batch.column("now").to_pylist(), batch.column("counts")):
+            n = np.bincount(row.values.field("at").to_numpy(), row.values.field("n").to_numpy(), 2 * CLASSES)
+            out["value"].append(best_class(now, n[:CLASSES], n[CLASSES:], between, np.log(CLASSES)))
         return out
 
-    between = table()
-    for k in range(EXCHANGES):
-
-        def move(batch, k=k, classes=classes, between=between) -> dict:
-            out = {"unit": [], "class": []}
-            for unit, after, before in zip(batch.column("unit").to_pylist(), batch.column("after"), batch.column("before")):
-                new = int(classes[unit])
-                if zlib.crc32(f"{unit},{k}".encode()) % 2:
-                    count = lambda x, name: np.zeros(CLASSES) if not x.is_valid else np.bincount(
-                        classes[x.values.field(name).to_numpy()], x.values.field("n").to_numpy(), CLASSES
-                    )
-                    new = best_class(new, count(after, "b"), count(before, "a"), between)
-                out["unit"].append(unit)
-                out["class"].append(new)
-            return out
+    chosen = map_batches(count_neighbours(texts, classes), "place bigint, value int", choose)
+    return WordClasses(classes.units, classes.unit_class, table_of(chosen))
 
-        moved = map_batches(units, "unit int, class int", move).collect()
-        classes = classes.copy()
-        for unit, new in moved:
-            classes[unit] = new
-        between = table()
-    return classes, between
+
+def count_steps(texts: DataFrame, classes: WordClasses) -> np.ndarray:
+    """How often each class follows each other one."""
+    sent = texts.sparkSession.sparkContext.broadcast(classes)
+    target = arrow_schema(texts.sparkSession, "step int, n bigint")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = KnownClasses(sent.value), np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            row = known.row(batch) & 255
+            counts += np.bincount(row[:-1] * CLASSES + row[1:], minlength=len(counts))
+        seen = np.flatnonzero(counts)
+        yield to_batch({"step": seen, "n": counts[seen]}, target)
+
+    out = np.zeros(CLASSES * CLASSES)
+    for step, n in texts.select("text").mapInArrow(scan, "step int, n bigint").groupBy("step").agg(F.sum("n")).collect():
+        out[step] = n
+    return out.reshape(CLASSES, CLASSES)
+
+
+def class_masses(counts: DataFrame, classes: WordClasses) -> np.ndarray:
+    """The mass of each class: its words' counts, half a count each, and half a count for an unseen one."""
+    sent = counts.sparkSession.sparkContext.broadcast(classes)
+
+    def scan(batch) -> dict:
+        found = [sent.value.of(word) for word in batch.column("word").to_pylist()]
+        mass = np.bincount(found, batch.column("n").to_numpy() + 0.5, CLASSES)
+        return {"class": np.arange(CLASSES), "mass": mass}
+
+    out = np.full(CLASSES, 0.5)
+    for k, mass in map_batches(counts.select("word", "n"), "class int, mass double", scan).groupBy("class").agg(F.sum("mass")).collect():
+        out[k] += mass
+    return out
 
 
 @dataclass
@@ -175,7 +346,7 @@ class ClassModel:
     words: dict[bytes, int]
     log_count: np.ndarray
     word_class: np.ndarray
-    ending_class: np.ndarray
+    classes: WordClasses
     log_mass: np.ndarray
     log_step: np.ndarray
     n_tokens: int
@@ -212,25 +383,26 @@ def fit(texts: DataFrame) -> ClassModel:
     words = [END, *map(bytes, top["word"])]
     n = np.array([ends, *top["n"]], np.float64)
     single = {w: k for k, w in enumerate(words[: SINGLE_WORDS + 1])}
-    unit = np.array([*range(len(single)), *top["ending"][SINGLE_WORDS:]], np.int64)
 
-    # Mass of each unit: its words' counts, half a count each, and half a count for an unseen one.
+    # Counts of the units; each word of an ending adds half a count.
     mass = np.zeros(UNITS)
     for e, count, different in counts.where(F.col("word") != END).groupBy("ending").agg(F.sum("n"), F.count(F.lit(1))).collect():
         mass[e] = count + different / 2
-    mass[SINGLE_WORDS + 1 :] += 0.5
     np.subtract.at(mass, top["ending"].to_numpy(np.int64)[:SINGLE_WORDS], n[1 : SINGLE_WORDS + 1] + 0.5)
     mass[: len(single)] = n[: len(single)] + 0.5
 
     pairs = written(count_pairs(texts, single), "unit-pairs")
-    classes, between = cluster(pairs, mass)
-    class_mass = np.bincount(classes, mass, CLASSES)
+    unit_class, between = cluster(pairs, mass)
+    classes = WordClasses(single, unit_class, np.full(PLACES, NO_CHOICE, np.uint8))
+    classes = choose_classes(texts, counts, classes, between)
+    between = count_steps(texts, classes)
+    class_mass = class_masses(counts, classes)
     share = class_mass / class_mass.sum()
     seen = between.sum(axis=1, keepdims=True)
     step = np.where(seen > 0, TRANSITION_SHARE * between / np.maximum(seen, 1) + (1 - TRANSITION_SHARE) * share, share)
     with np.errstate(divide="ignore"):
         return ClassModel(
-            {w: k for k, w in enumerate(words)}, np.log10(n + 0.5), classes[unit], classes[SINGLE_WORDS + 1 :],
+            {w: k for k, w in enumerate(words)}, np.log10(n + 0.5), np.array([classes.of(w) for w in words]), classes,
             np.log10(class_mass), np.log10(step), int(total), int(n_words), counts,
         )
 
@@ -257,7 +429,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
             classes = m.word_class[code]
             rare = np.flatnonzero(~known).tolist()
             if rare:
-                classes[rare] = m.ending_class[[ending(words[k]) - SINGLE_WORDS - 1 for k in rare]]
+                classes[rare] = [m.classes.of(words[k]) for k in rare]
             counted = m.log_count[code[known]].sum()
             steps = m.log_step[np.concatenate([m.word_class[:1], classes[:-1]]), classes]
             out["n_tokens"].append(len(words))

@@ -245,6 +245,20 @@ def test_class_model_counts_and_adds_up(docs, empty):
     assert class_model.score_documents(empty).count() == 0
 
 
+def test_class_model_finds_classes_of_less_frequent_words(spark):
+    # Four made-up kinds of words take turns; the names tell nothing, and most words aren't among the most frequent.
+    rng = np.random.default_rng(5)
+    names = [f"{k:x}" for k in rng.permutation(1 << 16)[:4000]]
+    share = 1 / (np.arange(1000) + 5)
+    drawn = rng.choice(1000, (1000, 200), p=share / share.sum())
+    rows = [(k, " ".join(names[4 * w + at % 4] for at, w in enumerate(words))) for k, words in enumerate(drawn)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    held_out = [r for r in class_model.score_documents(docs).collect() if r["held_out"]]
+    score, base = (sum(r[c] for r in held_out) / sum(r["n_tokens"] for r in held_out) for c in ("score", "base_score"))
+    # Knowing whose turn it is makes a word four times as likely.
+    assert 10 ** (base - score) < 0.4
+
+
 def test_archives_round_trip(spark, scratch):
     warc.register(spark)
     pages = spark.createDataFrame(
