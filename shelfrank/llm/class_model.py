@@ -123,11 +123,8 @@ def x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def best_class(now: int, after: np.ndarray, before: np.ndarray, between: np.ndarray, price: float = 0) -> int:
-    """The class in which a unit explains most, given how often classes follow it, precede it and each other.
-
-    It stays where it is unless it gains more than ``price``, in natural logarithms of probability.
-    """
+def best_class(now: int, after: np.ndarray, before: np.ndarray, between: np.ndarray) -> int:
+    """The class in which a unit explains most, given how often classes follow it, precede it and each other."""
     rest = between.copy()
     rest[now] -= after
     rest[:, now] -= before
@@ -138,7 +135,6 @@ def best_class(now: int, after: np.ndarray, before: np.ndarray, between: np.ndar
     gain = (x_log_x(follow + after[a]) - x_log_x(follow)).sum(axis=1) + (x_log_x(lead + before[b, None]) - x_log_x(lead)).sum(axis=0)
     for totals, n in ((rest.sum(axis=1), after.sum()), (rest.sum(axis=0), before.sum())):
         gain -= x_log_x(totals + n) - x_log_x(totals)
-    gain[now] += price
     return int(gain.argmax())
 
 
@@ -232,7 +228,7 @@ class KnownClasses(dict):
         """Codes of all texts, with an end token before, between and after them."""
         codes = [self[END]]
         for text in batch.column("text").to_pylist():
-            codes += [self[w] for w in text.lower().split()]
+            codes += map(self.__getitem__, text.lower().split())
             codes.append(codes[0])
         return np.array(codes, np.int64)
 
@@ -278,11 +274,12 @@ def count_neighbours(texts: DataFrame, classes: WordClasses) -> DataFrame:
         if held:
             yield from told()
 
-    counts = texts.select("text").mapInArrow(scan, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
     own = F.floor(F.col("key") / (2 * CLASSES))
-    return counts.groupBy(F.floor(own / CLASSES).alias("place")).agg(
-        F.max(own % CLASSES).alias("now"), F.collect_list(F.struct((F.col("key") % (2 * CLASSES)).alias("at"), "n")).alias("counts")
-    )
+    # Tasks have added up their own counts; all counts of a word meet in one partition.
+    counts = texts.select("text").mapInArrow(scan, "key bigint, n bigint").select(
+        F.floor(own / CLASSES).alias("place"), (own % CLASSES).alias("now"), (F.col("key") % (2 * CLASSES)).alias("at"), "n"
+    ).repartition("place").groupBy("place", "at").agg(F.sum("n").alias("n"), F.max("now").alias("now"))
+    return counts.groupBy("place").agg(F.max("now").alias("now"), F.collect_list(F.struct("at", "n")).alias("counts"))
 
 
 def choose_classes(texts: DataFrame, counts: DataFrame, classes: WordClasses, between: np.ndarray) -> WordClasses:
@@ -294,12 +291,18 @@ def choose_classes(texts: DataFrame, counts: DataFrame, classes: WordClasses, be
     able = counts.where((F.col("n") >= MIN_COUNT) & ~F.col("word").isin(list(classes.units))).select(places).distinct()
     classes = WordClasses(classes.units, classes.unit_class, table_of(able.withColumn("value", F.lit(NOT_CHOSEN))))
 
+    # What each class makes of a word's neighbours; a few words more or less don't change it.
+    seen = np.log(between + 0.5)
+    makes = np.vstack([(seen - np.log(between.sum(axis=1) + 0.5)[:, None]).T, seen - np.log(between.sum(axis=0) + 0.5)])
+
     def choose(batch) -> dict:
-        out: dict = {"place": batch.column("place"), "value": []}
-        for now, row in zip(batch.column("now").to_pylist(), batch.column("counts")):
-            n = np.bincount(row.values.field("at").to_numpy(), row.values.field("n").to_numpy(), 2 * CLASSES)
-            out["value"].append(best_class(now, n[:CLASSES], n[CLASSES:], between, np.log(CLASSES)))
-        return out
+        now, lists = batch.column("now").to_numpy(), batch.column("counts")
+        cells = lists.flatten()
+        word = np.repeat(np.arange(len(now)), lists.value_lengths().to_numpy())
+        n = np.bincount(word * 2 * CLASSES + cells.field("at").to_numpy(), cells.field("n").to_numpy(), len(now) * 2 * CLASSES)
+        gain = n.reshape(-1, 2 * CLASSES) @ makes
+        gain[np.arange(len(now)), now] += np.log(CLASSES)
+        return {"place": batch.column("place"), "value": gain.argmax(axis=1)}
 
     chosen = map_batches(count_neighbours(texts, classes), "place bigint, value int", choose)
     return WordClasses(classes.units, classes.unit_class, table_of(chosen))
