@@ -1,12 +1,11 @@
-"""Top-N for large catalogs: score products in decreasing-norm order and stop early.
+"""Top-N for large catalogs: skip products that are too short to enter a list.
 
 By Cauchy-Schwarz a product ``i`` can score at most ``|u| * |i|`` for user
-``u``.  Within each (user block, product block) task the products are visited
-in decreasing norm; once a user's current N-th best score strictly exceeds
-``|u|`` times the largest remaining product norm, no unvisited product can
-enter that user's list and the user is retired.  Non-negative factors (as the
-models here are trained) concentrate scores on high-norm products, so most
-users retire after a small share of the catalog.
+``u``.  Products lie in leaves of similar ones, and a user skips every leaf whose
+longest product can't reach the user's current N-th best score, or whose largest
+feature values can't.  Non-negative factors (as the models here are trained)
+concentrate scores on high-norm products, so most users look at a small share of
+the catalog.
 
 The result equals the exhaustive top-N, which is within any miss allowance of
 an approximate answer; only the work shrinks.
@@ -14,115 +13,25 @@ an approximate answer; only the work shrinks.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.scoring import top_k_products
-
-# Products scored per step before re-checking which users can retire.
-SLICE = 2048
-# Relative margin covering float32 rounding of a score against its bound.
-_MARGIN = 1e-6
-
-
-def _empty() -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "user_id": pd.Series([], dtype="int32"),
-            "rank": pd.Series([], dtype="int32"),
-            "product_id": pd.Series([], dtype="int32"),
-            "score": pd.Series([], dtype="float32"),
-        }
-    )
-
-
-def _merge_top(best_s, best_p, scores, pids, kk):
-    """Per row, the kk best of (current best, new slice) by score desc, then id asc."""
-    n_rows, width = scores.shape
-    if width > kk:
-        kth = np.partition(scores, width - kk, axis=1)[:, width - kk]
-    else:
-        kth = scores.min(axis=1)
-    # A slice cell can only enter a row's list if it reaches the row's current
-    # k-th best and the slice's own k-th best.
-    floor = np.maximum(kth, best_s[:, kk - 1])
-    rows, cols = np.nonzero(scores >= floor[:, None])
-    cand_rows = np.concatenate([np.repeat(np.arange(n_rows), kk), rows])
-    cand_s = np.concatenate([best_s.ravel(), scores[rows, cols]])
-    cand_p = np.concatenate([best_p.ravel(), pids[cols]])
-    order = np.lexsort((cand_p, -cand_s, cand_rows))
-    cand_rows, cand_s, cand_p = cand_rows[order], cand_s[order], cand_p[order]
-    first = np.r_[0, np.flatnonzero(np.diff(cand_rows)) + 1]
-    rank = np.arange(len(cand_rows)) - np.repeat(first, np.diff(np.r_[first, len(cand_rows)]))
-    take = rank < kk
-    new_s = np.full_like(best_s, -np.inf)
-    new_p = np.full_like(best_p, np.iinfo(np.int64).max)
-    new_s[cand_rows[take], rank[take]] = cand_s[take]
-    new_p[cand_rows[take], rank[take]] = cand_p[take]
-    return new_s, new_p
-
-
-def _top_k_block_pruned(key, users: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
-    if users.empty or others.empty:
-        return _empty()
-    is_item = others["features"].notna()
-    items = others[is_item]
-    if items.empty:
-        return _empty()
-    seen = others[~is_item]
-    item_ids = items["product_id"].to_numpy(dtype=np.int64)
-    item_matrix = np.stack([np.asarray(f, dtype=np.float64) for f in items["features"]])
-    item_norms = np.linalg.norm(item_matrix, axis=1)
-    order = np.lexsort((item_ids, -item_norms))
-    item_ids, item_matrix, item_norms = item_ids[order], item_matrix[order], item_norms[order]
+from shelfrank.functions.top_products import LEAF, Bounds, by_box
+from shelfrank.operators.scoring import _top_k_block, top_k_products
 
-    user_ids = users["user_id"].to_numpy(dtype=np.int64)
-    user_matrix = np.stack([np.asarray(f, dtype=np.float64) for f in users["features"]])
-    user_norms = np.linalg.norm(user_matrix, axis=1)
-    n_users, n_items = len(user_ids), len(item_ids)
-    kk = min(k, n_items)
 
-    seen_rows = seen_cols = None
-    if not seen.empty:
-        user_pos = pd.Series(np.arange(n_users), index=user_ids)
-        item_pos = pd.Series(np.arange(n_items), index=item_ids)
-        r = user_pos.reindex(seen["user_id"].to_numpy(dtype=np.int64)).to_numpy()
-        c = item_pos.reindex(seen["product_id"].to_numpy(dtype=np.int64)).to_numpy()
-        ok = ~(np.isnan(r) | np.isnan(c))
-        seen_rows, seen_cols = r[ok].astype(np.int64), c[ok].astype(np.int64)
+def by_length(features: np.ndarray) -> tuple[np.ndarray, Bounds]:
+    """Leaves of near products, bounded by the longest product in them as well."""
+    order, boxes = by_box(features)
+    lengths = np.linalg.norm(features[order].astype(np.float64), axis=1)
+    longest = np.maximum.reduceat(lengths, np.arange(0, len(order), LEAF))
+    return order, lambda users: np.minimum(boxes(users), np.outer(longest, np.linalg.norm(users, axis=1)))
 
-    best_s = np.full((n_users, kk), -np.inf, dtype=np.float32)
-    best_p = np.full((n_users, kk), np.iinfo(np.int64).max, dtype=np.int64)
-    active = np.arange(n_users)
-    for start in range(0, n_items, SLICE):
-        stop = min(start + SLICE, n_items)
-        scores = (user_matrix[active] @ item_matrix[start:stop].T).astype(np.float32)
-        if seen_rows is not None:
-            row_of = np.full(n_users, -1, dtype=np.int64)
-            row_of[active] = np.arange(len(active))
-            rr = row_of[seen_rows]
-            sel = (rr >= 0) & (seen_cols >= start) & (seen_cols < stop)
-            scores[rr[sel], seen_cols[sel] - start] = -np.inf
-        best_s[active], best_p[active] = _merge_top(
-            best_s[active], best_p[active], scores, item_ids[start:stop], kk
-        )
-        if stop < n_items:
-            bound = user_norms[active] * item_norms[stop] * (1 + _MARGIN)
-            active = active[~(best_s[active][:, kk - 1] > bound)]
-            if len(active) == 0:
-                break
 
-    rows, ranks = np.nonzero(np.isfinite(best_s))
-    return pd.DataFrame(
-        {
-            "user_id": user_ids[rows].astype("int32"),
-            "rank": (ranks + 1).astype("int32"),
-            "product_id": best_p[rows, ranks].astype("int32"),
-            "score": best_s[rows, ranks].astype("float32"),
-        }
-    )
+_top_k_block_pruned = partial(_top_k_block, arrange=by_length)
 
 
 def recommend_unseen_pruned(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from shelfrank.operators import recommend as rec
 from shelfrank.operators.approximate import _top_k_block_pruned, recommend_unseen_pruned
@@ -111,3 +112,35 @@ def test_block_plan_bounds_and_balance():
     balanced = users * n_ib + items * n_ub
     assert balanced < users * (2 * n_ib) + items * (n_ub / 2)
     assert balanced < users * (n_ib / 2) + items * (2 * n_ub)
+
+
+def _stream(users, items, seen, rows=100):
+    """Products, then each user before their seen products, as blocks get them."""
+    table = [(None, p, f) for p, f in items]
+    for u, f in users:
+        table += [(u, None, f), *((u, p, None) for p in sorted(seen.get(u, ())))]
+    names = ["user_id", "product_id", "features"]
+    types = [pa.int32(), pa.int32(), pa.list_(pa.float32())]
+    columns = [pa.array(c, t) for c, t in zip(zip(*table), types)]
+    yield from pa.Table.from_arrays(columns, names).to_batches(max_chunksize=rows)
+
+
+def test_long_lists_leave_a_block_before_all_users_arrived(monkeypatch):
+    from shelfrank.functions import top_products
+    from shelfrank.operators import scoring
+
+    monkeypatch.setattr(scoring, "_USERS_HELD", 50)
+    monkeypatch.setattr(top_products, "_ROWS", 2_000)
+    rng = np.random.default_rng(3)
+    users = [(u, rng.integers(-2, 3, size=4).astype(float).tolist()) for u in range(400)]
+    items = [(p, rng.integers(-2, 3, size=4).astype(float).tolist()) for p in range(150)]
+    # One user's seen products go on over several batches.
+    seen = {u: set(range(u % 7)) for u in range(400)} | {200: set(range(149))}
+    taken = []
+    batches = scoring._top_k_block((taken.append(1) or b for b in _stream(users, items, seen, rows=40)), k=140)
+    first = next(batches)
+    assert len(taken) < 20
+    found = [first, *batches]
+    assert max(map(len, found)) <= 2_000
+    expected = _brute_force(users, items, {(u, p) for u, ps in seen.items() for p in ps}, 140)
+    assert sorted(tuple(r.values()) for b in found for r in b.to_pylist()) == expected
