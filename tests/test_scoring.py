@@ -144,3 +144,29 @@ def test_long_lists_leave_a_block_before_all_users_arrived(monkeypatch):
     assert max(map(len, found)) <= 2_000
     expected = _brute_force(users, items, {(u, p) for u, ps in seen.items() for p in ps}, 140)
     assert sorted(tuple(r.values()) for b in found for r in b.to_pylist()) == expected
+
+
+class _Counted:
+    """Features of products that count how many of them are read."""
+
+    def __init__(self, features):
+        self.features, self.read = features, 0
+
+    def __getitem__(self, part):
+        self.read += len(self.features[part])
+        return self.features[part]
+
+
+def test_users_look_at_a_small_share_of_a_large_catalog():
+    from shelfrank.functions.top_products import Catalog
+
+    rng = np.random.default_rng(9)
+    features, users = rng.random((200_000, 6)).astype(np.float32), rng.random((3, 6)).astype(np.float32)
+    catalog = Catalog(np.arange(200_000, dtype=np.int32), features)
+    catalog.features = counted = _Counted(catalog.features)
+    none = np.zeros(0, np.int64)
+    for u in range(3):
+        (_, _, found, _), = catalog.best(users[u : u + 1], (none, none), 5)
+        scores = (features.astype(np.float64) @ users[u].astype(np.float64)).astype(np.float32)
+        assert found.tolist() == np.lexsort((np.arange(200_000), -scores))[:5].tolist()
+    assert counted.read < 3 * 200_000 / 10
