@@ -36,6 +36,6 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 def test_scoring_uses_batched_python_only(spark, sf001):
     plan = _plan(rq.recommend_unseen(spark, sf001))
-    assert "FlatMapCoGroupsInPandas" in plan
+    assert "MapInArrow" in plan
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan

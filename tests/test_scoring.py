@@ -170,3 +170,17 @@ def test_users_look_at_a_small_share_of_a_large_catalog():
         scores = (features.astype(np.float64) @ users[u].astype(np.float64)).astype(np.float32)
         assert found.tolist() == np.lexsort((np.arange(200_000), -scores))[:5].tolist()
     assert counted.read < 3 * 200_000 / 10
+
+
+def test_pruned_lists_leave_a_block_before_all_users_arrived(monkeypatch):
+    from shelfrank.operators import scoring
+
+    monkeypatch.setattr(scoring, "_USERS_HELD", 50)
+    rng = np.random.default_rng(4)
+    users = [(u, rng.random(4).astype(np.float32).tolist()) for u in range(400)]
+    items = [(p, rng.random(4).astype(np.float32).tolist()) for p in range(600)]
+    taken = []
+    batches = _top_k_block_pruned((taken.append(1) or b for b in _stream(users, items, {}, rows=40)), k=5)
+    first = next(batches)
+    assert len(taken) < 20
+    assert sorted(tuple(r.values()) for b in [first, *batches] for r in b.to_pylist()) == _brute_force(users, items, set(), 5)
