@@ -30,8 +30,8 @@ from shelfrank.session import cut_lineage
 BLOCK_ROWS = 50_000
 # Below this, more tasks cost more than they gain.
 MIN_BLOCK_ROWS = 500
-# Scores held at once.
-CHUNK_CELLS = 8_000_000
+# Scores held at once; choosing the best of them takes several times their memory.
+CHUNK_CELLS = 2_000_000
 
 SIMILAR = "product_id bigint, similar_id bigint, similarity double"
 
@@ -147,7 +147,7 @@ def _share_blocks(group: pd.DataFrame, top_n: int, min_both: int) -> pd.DataFram
         # Partners are in the order of their ids, which a stable sort keeps among equals.
         return np.argsort(-share, axis=1, kind="stable")[:, :top_n]
 
-    step, rows = max(1, CHUNK_CELLS // 4 // len(b)), []
+    step, rows = max(1, CHUNK_CELLS // len(b)), []
     # Best partners of the right side so far: share, id, common raters and sum of raters.
     held = [np.full((len(b), 0), kind) for kind in (0.0, 0, 0, 0)]
     for at in range(0, len(a), step):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from shelfrank.operators.similarity import rated_together, similar_products
+from shelfrank.operators.similarity import _score_blocks, rated_together, similar_products
 
 
 @pytest.mark.parametrize("block_rows", [None, 7, 1])
@@ -49,3 +52,19 @@ def test_rated_together_equals_all_pairs(spark, long_history, block_rows):
     got = rated_together(df, long_history=long_history, block_rows=block_rows).collect()
     assert sorted(map(tuple, got)) == sorted(expected)
     assert rated_together(df.limit(0)).count() == 0
+
+
+def test_memory_of_two_blocks_stays_small():
+    rng = np.random.default_rng(5)
+    n = 4_000
+    group = pd.DataFrame(
+        {"i": 0, "j": 1, "side": np.repeat([0, 1], n), "product_id": np.arange(2 * n), "unit": list(rng.random((2 * n, 10)))}
+    )
+    tracemalloc.start()
+    try:
+        found = _score_blocks(group, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(found["product_id"]) == set(range(2 * n))
+    assert peak < 150_000_000
