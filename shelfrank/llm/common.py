@@ -152,7 +152,7 @@ class WordEncoder:
     BYTE_LETTERS = _byte_letters()
     SPACE = chr(BYTE_LETTERS[ord(" ")])
 
-    def __init__(self, path: str, keep_space: bool, limit: int = 400_000):
+    def __init__(self, path: str, keep_space: bool, limit: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -183,7 +183,10 @@ class WordEncoder:
         """The ids of a word that a space comes before, without that space."""
         word = " " + word if self.keep_space else word
         plain = self.PLAIN.fullmatch(word)
-        return b"".join([self.parts[part] for part in plain.groups() if part]) if plain else self._whole(word)
+        if not plain:
+            return self._whole(word)
+        # Letters alone are remembered as a word, so not as a part too.
+        return self._part(word) if plain[1] == word else b"".join([self.parts[part] for part in plain.groups() if part])
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""

@@ -32,6 +32,8 @@ BLOCK = 1 << 16
 END_ID = 2
 # Rows of text that one file should hold; sets the number of files.
 DOCS_PER_FILE = 10_000
+# Texts, or ids read back, that a task holds at once beside its encoder.
+HELD_BYTES = 1 << 22
 
 
 def pack_block(ids: np.ndarray, bits: bool) -> list[bytes]:
@@ -166,6 +168,7 @@ def write_tokens(
             total = write_file(name, of_part(), bits)
             yield to_batch({"part": [now], "path": [name], "n_tokens": [total]}, wanted)
 
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", HELD_BYTES)
     store, folder = open_store(path)
     store.create_dir(folder, recursive=True)
     placed = texts_of(docs, id_col, text_col).withColumn("part", part).repartitionById(len(bounds) + 1, F.col("part"))
@@ -192,7 +195,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
                 for doc, start, ids in TokenFile(path).documents():
                     rows.append((doc, first + start, ids.tobytes()))
                     size += len(rows[-1][2])
-                    if size > 1 << 24:
+                    if size > HELD_BYTES:
                         yield to_batch(dict(zip(wanted.names, zip(*rows))), wanted)
                         rows, size = [], 0
                 if rows:

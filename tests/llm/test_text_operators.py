@@ -361,3 +361,10 @@ def test_encoder_equals_whole_text_encoding(name, keep_space):
     for text in [*ODD_TEXTS, *("Some words, " + t for t in ODD_TEXTS)] * 2:
         ids = np.frombuffer(ours.encode(text), "<u4").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_word_of_letters_is_remembered_once():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), True)
+    encoder.encode("one two three, four")
+    assert set(encoder.known) == {"two", "three,", "four"}
+    assert set(encoder.parts) == {" three", ","}
