@@ -44,14 +44,33 @@ def near_order(points: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate(done)
 
 
+def shell_order(features: np.ndarray) -> np.ndarray:
+    """Longest products first, in shells that double in size, with near products together in each.
+
+    Long products lead most lists, and few products are long: without shells
+    every leaf would hold some of them, and no user could skip it.
+    """
+    longest = np.argsort(-np.linalg.norm(features.astype(np.float64), axis=1), kind="stable")
+    ends = LEAF * (2 ** np.arange(1, max(2, (len(longest) // LEAF + 2).bit_length())) - 1)
+    return np.concatenate([rows[near_order(features[rows], LEAF)] for rows in np.split(longest, ends) if len(rows)])
+
+
 def by_box(features: np.ndarray) -> tuple[np.ndarray, Bounds]:
     """Leaves of near products; their bound comes from each feature's smallest and largest value."""
-    order = near_order(features, LEAF)
+    order = shell_order(features)
     starts = np.arange(0, len(order), LEAF)
     low, high = (f.reduceat(features[order], starts, axis=0).astype(np.float64) for f in (np.minimum, np.maximum))
     return order, lambda users: high @ np.maximum(users, 0).T + low @ np.minimum(users, 0).T
 
 
+def by_length(features: np.ndarray) -> tuple[np.ndarray, Bounds]:
+    """Leaves of near products, bounded by the longest product in them as well."""
+    order, boxes = by_box(features)
+    lengths = np.linalg.norm(features[order].astype(np.float64), axis=1)
+    longest = np.maximum.reduceat(lengths, np.arange(0, len(order), LEAF))
+    return order, lambda users: np.minimum(boxes(users), np.outer(longest, np.linalg.norm(users, axis=1)))
+
+
 def _keys(scores: np.ndarray, low: np.ndarray) -> np.ndarray:
     bits = (scores + np.float32(0)).view(np.uint32)
     ordered = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))
@@ -68,7 +87,7 @@ def _decode(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Catalog:
     """Products to search, in the leaves that ``arrange`` makes of their features."""
 
-    def __init__(self, ids: np.ndarray, features: np.ndarray, arrange: Callable[[np.ndarray], tuple[np.ndarray, Bounds]] = by_box):
+    def __init__(self, ids: np.ndarray, features: np.ndarray, arrange: Callable[[np.ndarray], tuple[np.ndarray, Bounds]] = by_length):
         order, self.bounds = arrange(features)
         self.features = features[order]
         self.low = _LOW - (ids[order].astype(np.int64) + 2**31).astype(np.uint64)

@@ -15,22 +15,13 @@ from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.top_products import LEAF, Bounds, by_box
+from shelfrank.functions.top_products import by_length
 from shelfrank.operators.scoring import _top_k_block, top_k_products
 
 
-def by_length(features: np.ndarray) -> tuple[np.ndarray, Bounds]:
-    """Leaves of near products, bounded by the longest product in them as well."""
-    order, boxes = by_box(features)
-    lengths = np.linalg.norm(features[order].astype(np.float64), axis=1)
-    longest = np.maximum.reduceat(lengths, np.arange(0, len(order), LEAF))
-    return order, lambda users: np.minimum(boxes(users), np.outer(longest, np.linalg.norm(users, axis=1)))
-
-
 _top_k_block_pruned = partial(_top_k_block, arrange=by_length)
 
 

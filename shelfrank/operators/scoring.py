@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfrank.functions.top_products import Catalog, by_box
+from shelfrank.functions.top_products import Catalog, by_length
 from shelfrank.schemas import RANKED
 
 # Users x products that meet in one task; most of their scores are never computed.
@@ -70,7 +70,7 @@ def _features(rows: pa.Table) -> np.ndarray:
     return values.reshape(len(rows), -1)
 
 
-def _top_k_block(batches: Iterator[pa.RecordBatch], k: int, arrange=by_box) -> Iterator[pa.RecordBatch]:
+def _top_k_block(batches: Iterator[pa.RecordBatch], k: int, arrange=by_length) -> Iterator[pa.RecordBatch]:
     """Each user's k best unseen products among one product block.
 
     Products come first (without ``user_id``), then for each user a row with

@@ -172,6 +172,22 @@ def test_users_look_at_a_small_share_of_a_large_catalog():
     assert counted.read < 3 * 200_000 / 10
 
 
+def test_users_skip_short_products_of_many_features():
+    from shelfrank.functions.top_products import Catalog
+
+    rng = np.random.default_rng(12)
+    # Features of a trained model: many, much alike on average, with few long products.
+    features, users = (rng.gamma(3, 0.2, (n, 10)).astype(np.float32) for n in (100_000, 40))
+    catalog = Catalog(np.arange(100_000, dtype=np.int32), features)
+    catalog.features = counted = _Counted(catalog.features)
+    none = np.zeros(0, np.int64)
+    for u in range(40):
+        (_, _, found, _), = catalog.best(users[u : u + 1], (none, none), 5)
+        scores = (features.astype(np.float64) @ users[u].astype(np.float64)).astype(np.float32)
+        assert found.tolist() == np.lexsort((np.arange(100_000), -scores))[:5].tolist()
+    assert counted.read < 40 * 100_000 / 10
+
+
 def test_pruned_lists_leave_a_block_before_all_users_arrived(monkeypatch):
     from shelfrank.operators import scoring
 
